@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.plans import boards, odds, schedule
+from slateworks.plans import boards, fantasy, odds, projections, rosters, schedule
+from slateworks.runtime import run_folder
+from slateworks.sources import html
 from slateworks.sources.landing import Archive
 
 
@@ -159,3 +161,180 @@ def scoreboard_teams(spark: SparkSession, root: str, dates=None) -> DataFrame:
     docs = Archive(spark, root).table("schedule_docs")
     slate = boards.slate_games(schedule.schedule_games(docs), dates)
     return boards.scoreboard_teams(schedule.schedule_matchups(docs), slate)
+
+
+# Rosters and depth charts ---------------------------------------------------
+
+
+def roster_json(spark: SparkSession, root: str) -> DataFrame:
+    """Players of every parsed roster fetch."""
+    return rosters.roster_json(Archive(spark, root).table("roster_docs"))
+
+
+def html_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every table row of every roster and depth page."""
+    a = Archive(spark, root)
+    pages = a.table("roster_pages").select("page_id", "html").unionByName(a.table("depth_pages").select("page_id", "html"))
+    return html.html_tables(pages)
+
+
+def roster_html(spark: SparkSession, root: str) -> DataFrame:
+    """Roster rows parsed from the HTML roster pages."""
+    a = Archive(spark, root)
+    return rosters.roster_html(a.table("roster_pages"), schedule.schedule_matchups(a.table("schedule_docs")))
+
+
+def _current_rosters(a: Archive) -> DataFrame:
+    return rosters.current_rosters(
+        a.table("roster_docs"), a.table("roster_pages"), schedule.schedule_matchups(a.table("schedule_docs"))
+    )
+
+
+def current_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Per team, the newest JSON roster or its HTML fallback."""
+    return _current_rosters(Archive(spark, root))
+
+
+def roster_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Roster fetches without a usable JSON roster and their HTML coverage."""
+    a = Archive(spark, root)
+    return rosters.roster_fetch_failures(a.table("roster_docs"), a.table("roster_pages"))
+
+
+def depth_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Depth-chart slots of every depth page."""
+    return rosters.depth_slots(Archive(spark, root).table("depth_pages"))
+
+
+def _depth_chart(a: Archive) -> DataFrame:
+    return rosters.depth_chart(a.table("depth_pages"), _current_rosters(a))
+
+
+def depth_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Newest depth chart matched to current roster players."""
+    return _depth_chart(Archive(spark, root))
+
+
+def active_rosters(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Rosters of the crosswalk-known teams playing on each date."""
+    a = Archive(spark, root)
+    docs = a.table("schedule_docs")
+    slate = boards.slate_games(schedule.schedule_games(docs), dates)
+    teams = boards.scoreboard_teams(schedule.schedule_matchups(docs), slate)
+    return rosters.active_rosters(teams, a.table("team_xref"), _current_rosters(a))
+
+
+# Fantasy lobby, salaries and matching ---------------------------------------
+
+
+def draft_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every draft group of every lobby fetch."""
+    return fantasy.draft_groups(Archive(spark, root).table("slate_docs"))
+
+
+def main_slate(spark: SparkSession, root: str) -> DataFrame:
+    """The main basketball classic draft group of each lobby fetch."""
+    return fantasy.main_slate(Archive(spark, root).table("slate_docs"))
+
+
+def draftables(spark: SparkSession, root: str) -> DataFrame:
+    """One flat row per listed player of every salary list."""
+    return fantasy.draftables(Archive(spark, root).table("salary_docs"))
+
+
+def competitions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per competition of every salary list."""
+    return fantasy.competitions(Archive(spark, root).table("salary_docs"))
+
+
+def salaries(spark: SparkSession, root: str) -> DataFrame:
+    """Listed players joined to their competition within the same list."""
+    return fantasy.salaries(Archive(spark, root).table("salary_docs"))
+
+
+def salary_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Main-slate salary lists stored as snapshots, read back."""
+    a = Archive(spark, root)
+    path = f"{run_folder(spark, 'salary_snapshots')}/salary_snapshots"
+    fantasy.store_salary_snapshots(a.table("salary_docs"), a.table("slate_docs"), path)
+    return fantasy.read_snapshots(spark, path)
+
+
+def _latest_snapshot(a: Archive) -> DataFrame:
+    return fantasy.latest_salary_snapshot(fantasy.salary_snapshots(a.table("salary_docs"), a.table("slate_docs")))
+
+
+def latest_salary_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct players of the newest salary snapshot."""
+    return _latest_snapshot(Archive(spark, root))
+
+
+def player_name_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Matching keys of every roster and salary name."""
+    a = Archive(spark, root)
+    return fantasy.player_name_keys(rosters.roster_json(a.table("roster_docs")), fantasy.draftables(a.table("salary_docs")))
+
+
+def _matched(a: Archive) -> DataFrame:
+    return fantasy.match_players(_current_rosters(a), a.table("team_xref"), _latest_snapshot(a))
+
+
+def player_match(spark: SparkSession, root: str) -> DataFrame:
+    """Current roster players matched to the newest salary snapshot."""
+    a = Archive(spark, root)
+    return fantasy.player_match(_current_rosters(a), a.table("team_xref"), _latest_snapshot(a))
+
+
+def roster_board(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """The roster board: players of each scheduled game with salary match and depth."""
+    a = Archive(spark, root)
+    slate = boards.slate_games(schedule.schedule_games(a.table("schedule_docs")), dates)
+    return fantasy.roster_board(slate, _matched(a), _depth_chart(a))
+
+
+# Projections and value ------------------------------------------------------
+
+
+def player_projections(spark: SparkSession, root: str) -> DataFrame:
+    """One row per player and own projected stat of every projection fetch."""
+    return projections.player_projections(Archive(spark, root).table("projection_docs"))
+
+
+def _points(a: Archive) -> DataFrame:
+    docs = projections.newest_team_fetches(a.table("projection_docs"))
+    return projections.fantasy_points(projections.player_projections(docs))
+
+
+def fantasy_points(spark: SparkSession, root: str) -> DataFrame:
+    """Projected fantasy points per player from each team's newest fetch."""
+    return _points(Archive(spark, root))
+
+
+def _value_board(a: Archive) -> DataFrame:
+    salary_rows = projections.value_salaries(fantasy.draftable_rows(a.table("salary_docs"), with_competition=True))
+    return projections.value_board(_points(a), salary_rows)
+
+
+def value_board(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled points against scaled salary within position."""
+    return _value_board(Archive(spark, root))
+
+
+def value_picks(spark: SparkSession, root: str) -> DataFrame:
+    """Bargains and overpriced players, ordered for display."""
+    return projections.value_picks(_value_board(Archive(spark, root)))
+
+
+def worst_values(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Up to k most overpriced players per position."""
+    return projections.worst_values(_value_board(Archive(spark, root)), k)
+
+
+def team_value_ranks(spark: SparkSession, root: str, team: str | None = None) -> DataFrame:
+    """Position ranks by value, kept for one team (default: all teams)."""
+    return projections.team_value_ranks(_value_board(Archive(spark, root)), team)
+
+
+def player_search(spark: SparkSession, root: str, pattern: str = "stone") -> DataFrame:
+    """Projection rows whose player name matches a pattern, ignoring case."""
+    return projections.player_search(projections.player_projections(Archive(spark, root).table("projection_docs")), pattern)

@@ -10,12 +10,19 @@ shuffle; :func:`html_tables` explodes it to one row per table row.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The page parser runs in the executors' Python workers.  Shipping this
+# module's code with the task (by value) means executors need only PySpark
+# and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_TABLES_TYPE = "array<struct<table_pos:int, rows:array<array<string>>>>"
 
 

@@ -48,13 +48,19 @@ def parse_json(docs: DataFrame, schema: str, body: str = "body", out: str = "doc
     """Add ``out``: the parsed document, NULL when the text is NULL or not valid JSON.
 
     With ``array=True`` the document must be a JSON array; ``from_json`` would
-    otherwise wrap a lone object into a one-element array.
-    A mistyped nested field parses to NULL while its siblings survive.
+    otherwise wrap a lone object into a one-element array, and it returns
+    NULL for a truncated array.  Otherwise the document must be a complete
+    JSON object: ``from_json`` keeps the fields it read before a truncation,
+    so the object is also checked with ``json_object_keys``, which is NULL
+    unless the whole object is well formed.  A mistyped nested field parses
+    to NULL while its siblings survive.
     """
     text = F.col(body)
     parsed = F.from_json(text, schema)
     if array:
         parsed = F.when(json_array_text(text), parsed)
+    else:
+        parsed = F.when(F.json_object_keys(text).isNotNull(), parsed)
     return docs.withColumn(out, parsed)
 
 
