@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.plans import boards, fantasy, odds, projections, rosters, schedule
+from slateworks.plans import boards, fantasy, odds, projections, reports, rosters, schedule
 from slateworks.runtime import run_folder
-from slateworks.sources import html
+from slateworks.sources import catalog, html
 from slateworks.sources.landing import Archive
+from slateworks.sources.schemas import SALARY_DOCS_TABLE
+from slateworks.streaming import odds_history as odds_stream
+from slateworks.streaming import salaries as salary_stream
 
 
 def _odds_polls(spark: SparkSession, root: str) -> DataFrame:
@@ -338,3 +341,79 @@ def team_value_ranks(spark: SparkSession, root: str, team: str | None = None) ->
 def player_search(spark: SparkSession, root: str, pattern: str = "stone") -> DataFrame:
     """Projection rows whose player name matches a pattern, ignoring case."""
     return projections.player_search(projections.player_projections(Archive(spark, root).table("projection_docs")), pattern)
+
+
+# History loads and streams --------------------------------------------------
+
+
+def odds_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """Odds history job over every landed poll: writes the quarantine and the
+    four history tables, then returns the stored outcomes."""
+    out = f"{run_folder(spark, 'odds_history')}/tables"
+    odds.load_odds_history(spark, _odds_polls(spark, root), out)
+    return odds.read_history(spark, out, "outcomes")
+
+
+def _run_history_stream(spark: SparkSession, root: str, run: str) -> str:
+    tables = f"{run}/tables"
+    polls = odds_stream.read_landed_stream(spark, Archive(spark, root).path("odds_polls"))
+    query = odds_stream.stream_history(polls, tables, f"{run}/checkpoints/history")
+    query.awaitTermination()
+    return tables
+
+
+def odds_stream_history(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming odds history over the landed polls, read back once the stream has caught up."""
+    run = run_folder(spark, "odds_stream_history")
+    tables = _run_history_stream(spark, root, run)
+    return odds.read_history(spark, tables, "outcomes").drop("path_id", "displayGroup_description", "period_abbreviation")
+
+
+def stream_latest_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming current price per outcome, fed by the streaming history."""
+    run = run_folder(spark, "stream_latest_prices")
+    tables = _run_history_stream(spark, root, run)
+    log = f"{run}/latest_log"
+    query = odds_stream.stream_latest(spark, f"{tables}/outcomes", log, f"{run}/checkpoints/latest")
+    query.awaitTermination()
+    return odds_stream.current_prices(spark.read.parquet(log))
+
+
+def salary_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming salary snapshots of main-slate lists, read back."""
+    a = Archive(spark, root)
+    run = run_folder(spark, "salary_snapshot_stream")
+    path = f"{run}/salary_snapshots"
+    docs = odds_stream.read_landed_stream(spark, a.path("salary_docs"), SALARY_DOCS_TABLE)
+    query = salary_stream.stream_salary_snapshots(docs, a.table("slate_docs"), path, f"{run}/checkpoints/salaries")
+    query.awaitTermination()
+    return fantasy.read_snapshots(spark, path).select(
+        "snapshot_id", "draftGroupId", "draftableId", "displayName", "playerId", "teamId", "salary"
+    )
+
+
+# Reports and catalogue ------------------------------------------------------
+
+
+def source_freshness(spark: SparkSession, root: str, as_of=None, ttl_days: float = 1.0, force: bool = False) -> DataFrame:
+    """Last fetch per source and staleness at ``as_of`` (default: the archive's newest fetch)."""
+    return reports.source_freshness(Archive(spark, root), as_of, ttl_days, force)
+
+
+def export_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Write the game board and roster board (all dates) as one timestamped report."""
+    a = Archive(spark, root)
+    when = reports.resolve_as_of(a, as_of)
+    out = run_folder(spark, "export_report")
+    return reports.write_report(spark, game_board(spark, root), roster_board(spark, root), out, when)
+
+
+def daily_boards_run(spark: SparkSession, root: str, as_of=None, dates=None, force: bool = False) -> DataFrame:
+    """The daily job: refresh stored tables, build both boards for the day and export them."""
+    run = run_folder(spark, "daily_boards_run")
+    return reports.daily_boards_run(spark, Archive(spark, root), f"{run}/store", f"{run}/reports", as_of, dates, force)
+
+
+def load_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The folder's stored tables as a catalogue: name, column count and row count."""
+    return catalog.catalog_summary(spark, root)

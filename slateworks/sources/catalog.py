@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -14,7 +14,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -23,7 +23,7 @@ def list_tables(spark: SparkSession, root: str, suffix: str = ".parquet") -> dic
 
     Hidden entries (``_`` or ``.`` prefixes, such as commit markers) are skipped.
     """
-    fs, hpath = _hadoop_fs(spark, root)
+    fs, hpath = hadoop_fs(spark, root)
     found: dict[str, str] = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()

@@ -17,13 +17,23 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The page parser runs in the executors' Python workers.  Shipping this
 # module's code with the task (by value) means executors need only PySpark
 # and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PAGE_TABLES_TYPE = "array<struct<table_pos:int, rows:array<array<string>>>>"
+# array<struct<table_pos:int, rows:array<array<string>>>>, built as a type
+# object so that importing the module needs no running session.
+PAGE_TABLES_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("table_pos", T.IntegerType()),
+            T.StructField("rows", T.ArrayType(T.ArrayType(T.StringType()))),
+        ]
+    )
+)
 
 
 class _TableCollector(HTMLParser):
