@@ -119,10 +119,8 @@ def fantasy_points(
 def value_salaries(salary_rows: DataFrame, sport: str = VALUE_SPORT) -> DataFrame:
     """Rows of the newest salary list that has ``sport`` players (``list_pos`` kept)."""
     rows = salary_rows.where(F.col("sport") == sport)
-    newest = rows.agg(F.max(F.struct("fetched_at", "payload_id")).alias("_n")).select(
-        F.col("_n.payload_id").alias("payload_id")
-    )
-    return rows.join(newest, "payload_id", "left_semi")
+    newest = rows.select(F.max(F.struct("fetched_at", "payload_id"))["payload_id"]).scalar()
+    return rows.where(F.col("payload_id") == newest)
 
 
 def value_board(points: DataFrame, salary_rows: DataFrame) -> DataFrame:

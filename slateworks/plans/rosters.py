@@ -208,9 +208,9 @@ def depth_slots(pages: DataFrame) -> DataFrame:
 
 
 def newest_page(pages: DataFrame) -> DataFrame:
-    """The page with the greatest ``fetched_at`` (ties: greatest page id)."""
-    newest = pages.agg(F.max(F.struct("fetched_at", "page_id")).alias("_n")).select(F.col("_n.page_id").alias("page_id"))
-    return pages.join(newest, "page_id", "left_semi")
+    """The page with the greatest ``fetched_at`` (ties: greatest page id), chosen by a scalar subquery."""
+    newest = pages.select(F.max(F.struct("fetched_at", "page_id"))["page_id"]).scalar()
+    return pages.where(F.col("page_id") == newest)
 
 
 def match_depth_slots(slots: DataFrame, rosters: DataFrame) -> DataFrame:

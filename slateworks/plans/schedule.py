@@ -31,12 +31,12 @@ def parsed_schedules(docs: DataFrame) -> DataFrame:
 def newest_schedule(docs: DataFrame) -> DataFrame:
     """The parsed schedule fetch with the greatest ``fetched_at`` (ties: greatest payload id).
 
-    Only the newest document's id is chosen on the parsed set; the fetch is
-    then re-read by a semi-join, so a single document is exploded.
+    The newest id is a scalar subquery over the parsed fetches, so only one
+    document is exploded and no join is planned.
     """
     parsed = parsed_schedules(docs)
-    newest = parsed.agg(F.max(F.struct("fetched_at", "payload_id")).alias("n")).select(F.col("n.payload_id").alias("payload_id"))
-    return parsed.join(newest, "payload_id", "left_semi")
+    newest = parsed.select(F.max(F.struct("fetched_at", "payload_id"))["payload_id"]).scalar()
+    return parsed.where(F.col("payload_id") == newest)
 
 
 def game_rows(parsed: DataFrame) -> DataFrame:

@@ -61,7 +61,20 @@ def parse_json(docs: DataFrame, schema: str, body: str = "body", out: str = "doc
         parsed = F.when(json_array_text(text), parsed)
     else:
         parsed = F.when(F.json_object_keys(text).isNotNull(), parsed)
-    return docs.withColumn(out, parsed)
+    return parse_once(docs.withColumn(out, parsed), out)
+
+
+def parse_once(df: DataFrame, col: str) -> DataFrame:
+    """Keep Catalyst from re-running the expression behind ``col``.
+
+    Filters on a projected column are pushed below the projection by
+    substituting its expression, so every later ``doc IS NOT NULL`` or
+    ``size(doc.x) > 0`` would parse the document again.  Passing the column
+    through a one-element generator makes it an attribute that predicates
+    cannot be pushed past, so each document is parsed exactly once.
+    """
+    rest = [F.col(f"`{c}`") for c in df.columns if c != col]
+    return df.select(*rest, F.inline_outer(F.array(F.struct(F.col(col).alias(col)))))
 
 
 def parse_status(body: str = "body", parsed: str = "doc") -> Column:
