@@ -17,6 +17,7 @@ from slateworks.functions.text import pair_key
 from slateworks.functions.time import business_date
 from slateworks.operators.relational import join_roles, translate_keys
 from slateworks.plans.odds import latest_prices
+from slateworks.plans.schedule import NEWEST_SCHEDULE_CTE
 
 SLATE_COLUMNS = ["gameId", "game_date", "home_teamId", "away_teamId", "self_gameId"]
 
@@ -203,3 +204,28 @@ def scoreboard_teams(matchups: DataFrame, slate: DataFrame) -> DataFrame:
     """Distinct teams playing on each game date, home and away together."""
     rows = matchups.join(slate.select("gameId", "game_date"), "gameId").where(F.col("teamId").isNotNull())
     return rows.select("game_date", "teamId", "teamTricode", "teamName", "teamCity").distinct()
+
+
+# DuckDB statement of the unmapped-teams check over ``schedule_docs`` and
+# ``team_xref``; used to check :func:`unmapped_teams`.
+UNMAPPED_TEAMS_SQL = (
+    "WITH"
+    + NEWEST_SCHEDULE_CTE
+    + """,
+sides AS (
+  SELECT g->'homeTeam'->>'teamId' AS teamId, g->'homeTeam'->>'teamTricode' AS teamTricode FROM games
+  UNION ALL
+  SELECT g->'awayTeam'->>'teamId', g->'awayTeam'->>'teamTricode' FROM games
+), teams AS (
+  SELECT teamId, max(teamTricode) AS teamTricode, count(*) AS games FROM sides GROUP BY teamId
+), known AS (
+  SELECT league_team_id, bool_or(book_team_id IS NOT NULL) AS has_book,
+         bool_or(fantasy_team_id IS NOT NULL) AS has_fantasy
+  FROM team_xref GROUP BY league_team_id
+)
+SELECT teamId, teamTricode, NOT coalesce(has_book, false) AS missing_book,
+       NOT coalesce(has_fantasy, false) AS missing_fantasy, games
+FROM teams LEFT JOIN known ON teams.teamId = known.league_team_id
+WHERE NOT coalesce(has_book, false) OR NOT coalesce(has_fantasy, false)
+"""
+)

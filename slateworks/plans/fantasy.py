@@ -275,3 +275,28 @@ def roster_board(slate: DataFrame, matched: DataFrame, depth: DataFrame) -> Data
         "gameId", "game_date", "teamId", "pid", "fn", "ln", "pos", "fantasy_team_id", "dk_playerId",
         "dk_salary", "dk_position", "match_status", "depth",
     )
+
+
+# DuckDB statements of the lobby views over ``slate_docs``; used to check
+# :func:`draft_groups` and :func:`main_slate`.
+DRAFT_GROUPS_SQL = """
+WITH docs AS (
+  SELECT payload_id, fetched_at, body FROM slate_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), groups AS (
+  SELECT payload_id, fetched_at, i + 1 AS position, json_extract(body, '$.draftGroups[' || i || ']') AS g
+  FROM docs, range(CAST(coalesce(json_array_length(body, '$.draftGroups'), 0) AS BIGINT)) AS r(i)
+)
+SELECT payload_id, fetched_at, CAST(position AS INTEGER) AS position, g->>'draftGroupId' AS draftGroupId,
+       g->'contestType'->>'sport' AS sport, g->'contestType'->>'contestTypeId' AS contestTypeId,
+       g->>'startTimeSuffix' AS startTimeSuffix,
+       CAST(coalesce(json_array_length(g, '$.games'), 0) AS INTEGER) AS game_count
+FROM groups
+"""
+
+MAIN_SLATE_SQL = f"""
+WITH groups AS ({DRAFT_GROUPS_SQL}), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY payload_id ORDER BY game_count DESC, position ASC) AS rn
+  FROM groups WHERE sport = '{MAIN_SPORT}' AND contestTypeId = '{MAIN_CONTEST_TYPE}'
+)
+SELECT payload_id, fetched_at, draftGroupId, game_count FROM ranked WHERE rn = 1
+"""

@@ -503,3 +503,31 @@ def load_odds_history(
 def read_history(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored history table without its partition column."""
     return spark.read.parquet(f"{root}/{name}").drop("seen_date")
+
+
+# DuckDB statement of the competitor history over ``odds_polls``; used to
+# check :func:`odds_competitors`.
+ODDS_COMPETITORS_SQL = f"""
+WITH polls AS (
+  SELECT DISTINCT payload_id, fetched_at, body FROM odds_polls
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), coupons AS (
+  SELECT fetched_at, unnest(CAST(body AS JSON[])) AS c FROM polls
+), events AS (
+  SELECT fetched_at, c->'path'->0->>'link' AS path_link, c->'path'->0->>'description' AS league,
+         unnest(CAST(c->'events' AS JSON[])) AS e
+  FROM coupons
+), competitors AS (
+  SELECT fetched_at, path_link, e->>'id' AS event_id, unnest(CAST(e->'competitors' AS JSON[])) AS cp
+  FROM events
+  WHERE league = '{LEAGUE}' AND (e->>'type') = '{EVENT_TYPE}' AND json_extract(e, '$.live') = 'false'::JSON
+), named AS (
+  SELECT path_link, replace(replace(cp->>'id', event_id, ''), '-', '') AS competitor_id,
+         trim(regexp_replace(trim(cp->>'name'), '\\(#[0-9]+\\)$', '')) AS competitor_name, fetched_at
+  FROM competitors WHERE cp->>'id' IS NOT NULL
+)
+SELECT path_link, competitor_id, competitor_name, min(fetched_at) AS timestamp
+FROM named
+WHERE path_link IS NOT NULL AND competitor_id IS NOT NULL AND competitor_name IS NOT NULL
+GROUP BY path_link, competitor_id, competitor_name
+"""

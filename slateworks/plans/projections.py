@@ -174,3 +174,39 @@ def player_search(projections: DataFrame, pattern: str = "stone") -> DataFrame:
     return projections.where(F.col("name").rlike(f"(?iu){pattern}")).select(
         "payload_id", "id", "name", "team_title", "stat_title", "calculated"
     )
+
+
+# DuckDB statement of the fantasy points over ``projection_docs``; used to
+# check :func:`fantasy_points` with the default rules.
+FANTASY_POINTS_SQL = """
+WITH newest AS (
+  SELECT payload_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY unit ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM projection_docs
+  ) WHERE rn = 1 AND json_valid(body) AND json_type(body) = 'OBJECT'
+), players AS (
+  SELECT unnest(CAST(json_extract(body, '$.data') AS JSON[])) AS p FROM newest
+), stats AS (
+  SELECT p, json_extract(p, '$.projection."' || k || '"') AS v
+  FROM (SELECT p, unnest(json_keys(p, '$.projection')) AS k FROM players)
+), own AS (
+  SELECT p->>'id' AS id, p->>'name' AS name, p->>'number' AS number, p->'team'->>'title' AS team_title,
+         p->'position'->>'title' AS position_title, v->'statistic'->>'title' AS title,
+         CAST(coalesce(TRY_CAST(v->'summary'->>'calculated' AS DOUBLE), 0) AS DECIMAL(18, 4)) AS calc
+  FROM stats
+  WHERE json_type(v) = 'OBJECT' AND (p->>'leagueId') = '142' AND (v->>'leagueId') = (p->>'leagueId')
+    AND (v->>'playerId') = (p->>'id') AND (v->>'teamId') = (p->'team'->>'id')
+)
+SELECT id, name, number, team_title, position_title,
+       CAST(sum(CASE title
+         WHEN 'Passing Yards' THEN calc * 0.04 + CASE WHEN calc > 300 THEN 3 ELSE 0 END
+         WHEN 'Passing TDs' THEN calc * 4
+         WHEN 'Rushing Yards' THEN calc * 0.1 + CASE WHEN calc > 100 THEN 3 ELSE 0 END
+         WHEN 'Receiving Yards' THEN calc * 0.1 + CASE WHEN calc > 100 THEN 3 ELSE 0 END
+         WHEN 'Receptions' THEN calc * 1
+         WHEN 'Touchdowns' THEN calc * 6
+       END) AS DECIMAL(18, 4)) AS points
+FROM own
+WHERE title IN ('Passing Yards', 'Passing TDs', 'Rushing Yards', 'Receiving Yards', 'Receptions', 'Touchdowns')
+GROUP BY id, name, number, team_title, position_title
+"""

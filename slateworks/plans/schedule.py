@@ -140,3 +140,28 @@ def scoreboard(docs: DataFrame) -> dict[str, DataFrame]:
         "teams": teams,
         "games": games.drop("_home", "_away"),
     }
+
+
+# DuckDB statement of the current games table, over the landed
+# ``schedule_docs`` table; used to check :func:`schedule_games`.
+NEWEST_SCHEDULE_CTE = """
+newest AS (
+  SELECT payload_id, body FROM schedule_docs
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  ORDER BY fetched_at DESC, payload_id DESC LIMIT 1
+), dates AS (
+  SELECT payload_id, unnest(CAST(json_extract(body, '$.leagueSchedule.gameDates') AS JSON[])) AS d FROM newest
+), games AS (
+  SELECT payload_id, d->>'gameDate' AS gameDate, unnest(CAST(d->'games' AS JSON[])) AS g FROM dates
+)"""
+
+SCHEDULE_GAMES_SQL = (
+    "WITH"
+    + NEWEST_SCHEDULE_CTE
+    + """
+SELECT g->>'gameId' AS gameId, g->>'gameCode' AS gameCode, CAST(g->>'gameStatus' AS BIGINT) AS gameStatus,
+       gameDate, CAST(try_strptime(split_part(gameDate, ' ', 1), '%m/%d/%Y') AS DATE) AS game_date,
+       g->'homeTeam'->>'teamId' AS home_teamId, g->'awayTeam'->>'teamId' AS away_teamId, payload_id
+FROM games
+"""
+)
