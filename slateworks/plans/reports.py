@@ -58,10 +58,11 @@ def archive_clock(archive: Archive) -> Column:
 def source_freshness(archive: Archive, as_of=None, ttl_days: float = 1.0, force: bool = False) -> DataFrame:
     """Last successful fetch per source and whether it is stale at ``as_of``.
 
-    ``as_of`` defaults to the archive's newest fetch.  A source is stale when
-    forced, older than ``ttl_days`` or never fetched.
+    ``as_of`` defaults to the archive's newest fetch (read once on the
+    driver).  A source is stale when forced, older than ``ttl_days`` or never
+    fetched.
     """
-    clock = archive_clock(archive) if as_of is None else _as_of_column(as_of)
+    clock = _as_of_column(resolve_as_of(archive, as_of))
     last = last_fetches(archive, clock)
     age = age_days("last_fetched_at", clock)
     return last.select(

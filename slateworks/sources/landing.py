@@ -8,6 +8,7 @@ with ``from_json`` and an explicit schema; nothing is collected.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,5 +84,28 @@ def parse_status(body: str = "body", parsed: str = "doc") -> Column:
 
 
 def distinct_payloads(docs: DataFrame, key: str = "payload_id") -> DataFrame:
-    """One row per payload id; landed copies of a document are identical."""
-    return docs.dropDuplicates([key])
+    """One row per payload id; landed copies of a document are identical.
+
+    For a table read from files, only the small key columns are shuffled:
+    each row is located by its file and row index, the extra copies of
+    repeated ids are found on those keys alone, and the documents are
+    anti-joined with that (rare) set, which adaptive execution broadcasts
+    when it is small.  The bodies themselves never cross the network.  Other
+    inputs fall back to ``dropDuplicates``.
+    """
+    try:
+        located = docs.select(
+            F.col(key), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        )
+    except AnalysisException:
+        return docs.dropDuplicates([key])
+    first = located.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min(F.struct("_file", "_row")).alias("_keep")
+    ).where(F.col("_copies") > 1)
+    extra = (
+        located.join(first, key)
+        .where(F.struct("_file", "_row") != F.col("_keep"))
+        .select("_file", "_row")
+    )
+    marked = docs.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+    return marked.join(extra, ["_file", "_row"], "left_anti").drop("_file", "_row")
