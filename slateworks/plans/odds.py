@@ -351,48 +351,55 @@ def outcome_rows(
     return rows.where(keep_row)
 
 
-def odds_history_tables(
-    polls: DataFrame, league: str | None = LEAGUE, landed_order: bool = False
-) -> dict[str, DataFrame]:
-    """The four history tables of a batch of polls: first-seen rows per key.
+def history_table(
+    polls: DataFrame, name: str, league: str | None = LEAGUE, landed_order: bool = False
+) -> DataFrame:
+    """One history table (``competitors``, ``events``, ``event_competitors``
+    or ``outcomes``) of a batch of polls: first-seen rows per key.
 
     With ``landed_order=True`` a key's first row is that of the first poll to
     land (``landed_at``), as in the streaming history.
     """
     ts = ("fetched_at", "landed_at") if landed_order else ("fetched_at",)
     keep = ("payload_id", *ts)
+    keys = HISTORY_KEYS[name]
+    if name == "outcomes":
+        rows = outcome_rows(polls, league, keep).drop("payload_id")
+    else:
+        events = event_competitor_rows(polls, league, keep)
+        build = {
+            "competitors": competitor_rows,
+            "events": event_rows,
+            "event_competitors": event_competitor_bridge_rows,
+        }[name]
+        rows = build(events, ts)
+    table = first_landed(rows, keys) if landed_order else first_seen(rows, keys)
+    return table.select(*OUTCOME_COLUMNS, "timestamp") if name == "outcomes" else table
 
-    def history(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if landed_order:
-            return first_landed(rows, keys)
-        return first_seen(rows, keys)
 
-    events = event_competitor_rows(polls, league, keep)
-    outcomes = outcome_rows(polls, league, keep).drop("payload_id") if "payload_id" in keep else outcome_rows(polls, league, keep)
-    return {
-        "competitors": history(competitor_rows(events, ts), COMPETITOR_KEY),
-        "events": history(event_rows(events, ts), EVENT_KEY),
-        "event_competitors": history(event_competitor_bridge_rows(events, ts), EVENT_COMPETITOR_KEY),
-        "outcomes": history(outcomes, OUTCOME_KEY).select(*OUTCOME_COLUMNS, "timestamp"),
-    }
+def odds_history_tables(
+    polls: DataFrame, league: str | None = LEAGUE, landed_order: bool = False
+) -> dict[str, DataFrame]:
+    """The four history tables of a batch of polls, by name."""
+    return {name: history_table(polls, name, league, landed_order) for name in HISTORY_TABLES}
 
 
 def odds_competitors(polls: DataFrame, league: str = LEAGUE) -> DataFrame:
-    return odds_history_tables(polls, league)["competitors"].select(*COMPETITOR_KEY, "timestamp")
+    return history_table(polls, "competitors", league).select(*COMPETITOR_KEY, "timestamp")
 
 
 def odds_events(polls: DataFrame, league: str = LEAGUE) -> DataFrame:
-    return odds_history_tables(polls, league)["events"].select(*EVENT_COLUMNS, "timestamp")
+    return history_table(polls, "events", league).select(*EVENT_COLUMNS, "timestamp")
 
 
 def odds_event_competitors(polls: DataFrame, league: str = LEAGUE) -> DataFrame:
-    return odds_history_tables(polls, league)["event_competitors"].select(
+    return history_table(polls, "event_competitors", league).select(
         "event_id", "competitor_id", "competitor_home", "timestamp"
     )
 
 
 def odds_outcomes(polls: DataFrame, league: str | None = LEAGUE) -> DataFrame:
-    return odds_history_tables(polls, league)["outcomes"]
+    return history_table(polls, "outcomes", league)
 
 
 def odds_outcomes_all_leagues(polls: DataFrame) -> DataFrame:
