@@ -99,7 +99,16 @@ def wide_lines(latest: DataFrame, links: DataFrame) -> DataFrame:
     with a moneyline row appear.  The cell choice is a window per
     (event, cell) and the pivot one grouped aggregate, both hash-based.
     """
-    rows = latest.join(links.select("event_id").distinct(), "event_id", "left_semi").where(
+    return event_lines(latest.join(links.select("event_id").distinct(), "event_id", "left_semi"))
+
+
+def event_lines(latest: DataFrame) -> DataFrame:
+    """The wide line row of every event in ``latest`` that has a moneyline row.
+
+    A row depends only on its own event's prices, so a board can left-join
+    these rows to its linked events without computing the links twice.
+    """
+    rows = latest.where(
         (F.col("period_description") == FULL_GAME) & F.col("market_description").isin(MONEYLINE, SPREAD, TOTAL)
     )
     t = F.col("outcome_type")
@@ -177,8 +186,7 @@ def build_game_board(
     """The game board from the normalised tables and the outcome history."""
     slate = slate_games(games, dates)
     links = event_game_links(event_competitors, events, xref, slate)
-    wide = wide_lines(latest_prices(outcomes), links)
-    return game_board(slate, matchups, links, events, wide)
+    return game_board(slate, matchups, links, events, event_lines(latest_prices(outcomes)))
 
 
 def unmapped_teams(matchups: DataFrame, xref: DataFrame) -> DataFrame:
