@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.plans import boards, fantasy, odds, projections, reports, rosters, schedule
+from slateworks.plans import boards, fantasy, markets, odds, projections, reports, rosters, schedule
 from slateworks.runtime import run_folder
 from slateworks.sources import catalog, html
 from slateworks.sources.landing import Archive
@@ -84,6 +84,16 @@ def line_movement(spark: SparkSession, root: str) -> DataFrame:
     return odds.line_movement(odds.odds_outcomes(_odds_polls(spark, root)))
 
 
+def league_odds_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Polls, rejected polls, events and outcomes per league and business day."""
+    return markets.league_odds_coverage(_odds_polls(spark, root))
+
+
+def line_movement_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """First and last price and price moves per outcome and business day."""
+    return markets.line_movement_by_day(odds.odds_price_changes(_odds_polls(spark, root)))
+
+
 # Schedule and game board ----------------------------------------------------
 
 
@@ -263,6 +273,12 @@ def salary_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return fantasy.read_snapshots(spark, path)
 
 
+def salary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Salary and status changes per player between consecutive main-slate snapshots."""
+    a = Archive(spark, root)
+    return fantasy.salary_changes(fantasy.salary_snapshots(a.table("salary_docs"), a.table("slate_docs")))
+
+
 def _latest_snapshot(a: Archive) -> DataFrame:
     return fantasy.latest_salary_snapshot(fantasy.salary_snapshots(a.table("salary_docs"), a.table("slate_docs")))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slateworks.functions.text import child_count, initial_key, normalize_name
@@ -195,6 +195,40 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
+SALARY_CHANGE_COLUMNS = [
+    "playerId", "displayName", "position", "teamId", "previous_snapshot_id", "snapshot_id", "draftGroupId",
+    "previous_salary", "salary", "salary_change", "previous_status", "status",
+]
+
+
+def salary_changes(snapshots: DataFrame) -> DataFrame:
+    """Per fantasy player, the snapshots whose salary or status differs from the
+    player's previous snapshot (the last earlier one that lists the player).
+
+    A player listed in several roster slots of one list counts with the
+    lowest salary of those slots.  Snapshots are ordered by name (fetch time),
+    then draft group; snapshot names that do not parse are ignored.  The
+    window is keyed by player, so a partition holds one player's snapshots:
+    at most one per list fetched.
+    """
+    named = snapshots.where(parse_snapshot_id("snapshot_id").isNotNull() & F.col("playerId").isNotNull())
+    listing = F.struct("salary", "status", "displayName", "position", "teamId")
+    per_list = named.groupBy("playerId", "snapshot_id", "draftGroupId").agg(F.min(listing).alias("_l"))
+    w = Window.partitionBy("playerId").orderBy("snapshot_id", "draftGroupId")
+    rows = per_list.select(
+        "playerId", "snapshot_id", "draftGroupId", F.inline(F.array("_l")),
+        F.lag("snapshot_id").over(w).alias("previous_snapshot_id"),
+        F.lag(F.col("_l")["salary"]).over(w).alias("previous_salary"),
+        F.lag(F.col("_l")["status"]).over(w).alias("previous_status"),
+    )
+    changed = F.col("previous_snapshot_id").isNotNull() & (
+        ~F.col("salary").eqNullSafe(F.col("previous_salary")) | ~F.col("status").eqNullSafe(F.col("previous_status"))
+    )
+    return rows.where(changed).withColumn("salary_change", F.col("salary") - F.col("previous_salary")).select(
+        *SALARY_CHANGE_COLUMNS
+    )
+
+
 def latest_salary_snapshot(snapshots: DataFrame) -> DataFrame:
     """Distinct players of the newest snapshot; snapshot names that do not parse are ignored.
 
