@@ -237,3 +237,38 @@ FROM teams LEFT JOIN known ON teams.teamId = known.league_team_id
 WHERE NOT coalesce(has_book, false) OR NOT coalesce(has_fantasy, false)
 """
 )
+
+
+# DuckDB statement of the slate games (every date) over ``schedule_docs``;
+# used to check :func:`slate_games`.
+SLATE_GAMES_SQL = (
+    "WITH"
+    + NEWEST_SCHEDULE_CTE
+    + """
+SELECT g->>'gameId' AS gameId, CAST(try_strptime(split_part(gameDate, ' ', 1), '%m/%d/%Y') AS DATE) AS game_date,
+       g->'homeTeam'->>'teamId' AS home_teamId, g->'awayTeam'->>'teamId' AS away_teamId,
+       (g->'homeTeam'->>'teamId') || '-' || (g->'awayTeam'->>'teamId') AS self_gameId
+FROM games
+"""
+)
+
+# DuckDB statement of the distinct teams per game date over ``schedule_docs``;
+# used to check :func:`scoreboard_teams`.
+SCOREBOARD_TEAMS_SQL = (
+    "WITH"
+    + NEWEST_SCHEDULE_CTE
+    + """,
+dated AS (
+  SELECT g->>'gameId' AS gameId, CAST(try_strptime(split_part(gameDate, ' ', 1), '%m/%d/%Y') AS DATE) AS game_date
+  FROM games
+), sides AS (
+  SELECT g->>'gameId' AS gameId, g->'homeTeam' AS t FROM games
+  UNION ALL
+  SELECT g->>'gameId', g->'awayTeam' FROM games
+)
+SELECT DISTINCT d.game_date, s.t->>'teamId' AS teamId, s.t->>'teamTricode' AS teamTricode,
+       s.t->>'teamName' AS teamName, s.t->>'teamCity' AS teamCity
+FROM sides s JOIN dated d ON s.gameId = d.gameId
+WHERE s.t->>'teamId' IS NOT NULL
+"""
+)

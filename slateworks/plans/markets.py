@@ -117,3 +117,35 @@ def line_movement_by_day(changes: DataFrame) -> DataFrame:
         (F.col("_polls") - first_day).alias("price_moves"),
     )
 
+
+
+# DuckDB statement of the feed coverage over ``odds_polls``: a poll is
+# rejected when its body is NULL, does not start as a JSON array or is not
+# valid JSON; used to check :func:`league_odds_coverage`.
+LEAGUE_ODDS_COVERAGE_SQL = r"""
+WITH polls AS (
+  SELECT unit AS league_link, CAST(fetched_at - INTERVAL 5 HOUR AS DATE) AS day, payload_id, body,
+         coalesce(regexp_matches(body, '^\s*\[') AND json_valid(body), false) AS ok
+  FROM odds_polls
+), ids AS (
+  SELECT league_link, day, 'poll' AS kind, payload_id AS id FROM polls
+  UNION ALL
+  SELECT league_link, day, 'rejected', payload_id FROM polls WHERE NOT ok
+  UNION ALL
+  SELECT league_link, day, 'event', unnest(json_extract_string(body, '$[*].events[*].id')) FROM polls WHERE ok
+  UNION ALL
+  SELECT league_link, day, 'outcome',
+         unnest(json_extract_string(body, '$[*].events[*].displayGroups[*].markets[*].outcomes[*].id'))
+  FROM polls WHERE ok
+), counts AS (
+  SELECT league_link, day,
+         count(DISTINCT id) FILTER (WHERE kind = 'poll') AS polls,
+         count(DISTINCT id) FILTER (WHERE kind = 'rejected') AS rejected_polls,
+         count(DISTINCT id) FILTER (WHERE kind = 'event') AS events,
+         count(DISTINCT id) FILTER (WHERE kind = 'outcome') AS outcomes
+  FROM ids GROUP BY league_link, day
+)
+SELECT league_link, day, polls, rejected_polls, CAST(rejected_polls AS DOUBLE) / polls AS rejected_share,
+       events, outcomes
+FROM counts
+"""

@@ -165,3 +165,22 @@ SELECT g->>'gameId' AS gameId, g->>'gameCode' AS gameCode, CAST(g->>'gameStatus'
 FROM games
 """
 )
+
+# DuckDB statement of the current matchups over ``schedule_docs``: the home
+# and away rows of every game of the newest fetch; used to check
+# :func:`schedule_matchups`.
+SCHEDULE_MATCHUPS_SQL = (
+    "WITH"
+    + NEWEST_SCHEDULE_CTE
+    + """,
+sides AS (
+  SELECT g->>'gameId' AS gameId, g->'homeTeam' AS t, 'home' AS home_away_flag, g->'awayTeam'->>'teamId' AS opponentId
+  FROM games
+  UNION ALL
+  SELECT g->>'gameId', g->'awayTeam', 'away', g->'homeTeam'->>'teamId' FROM games
+)
+SELECT gameId, t->>'teamId' AS teamId, t->>'teamName' AS teamName, t->>'teamCity' AS teamCity,
+       t->>'teamTricode' AS teamTricode, t->>'teamSlug' AS teamSlug, home_away_flag, opponentId
+FROM sides
+"""
+)

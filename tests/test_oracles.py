@@ -9,10 +9,14 @@ import duckdb
 import pytest
 
 from slateworks import jobs
-from slateworks.plans import boards, fantasy, odds, projections, schedule
+from slateworks.plans import boards, fantasy, markets, odds, projections, schedule
 
 ORACLES = {
     "schedule_games": (jobs.schedule_games, schedule.SCHEDULE_GAMES_SQL),
+    "schedule_matchups": (jobs.schedule_matchups, schedule.SCHEDULE_MATCHUPS_SQL),
+    "slate_games": (jobs.slate_games, boards.SLATE_GAMES_SQL),
+    "scoreboard_teams": (jobs.scoreboard_teams, boards.SCOREBOARD_TEAMS_SQL),
+    "league_odds_coverage": (jobs.league_odds_coverage, markets.LEAGUE_ODDS_COVERAGE_SQL),
     "unmapped_teams": (jobs.unmapped_teams, boards.UNMAPPED_TEAMS_SQL),
     "draft_groups": (jobs.draft_groups, fantasy.DRAFT_GROUPS_SQL),
     "main_slate": (jobs.main_slate, fantasy.MAIN_SLATE_SQL),
