@@ -75,21 +75,38 @@ def changes_between_polls(
     compare: Sequence[str],
     ts: str = "fetched_at",
     out: str = "timestamp",
+    bucket: str = "hour",
 ) -> DataFrame:
     """Rows of each identity at its first poll and at every poll whose set of
     ``compare`` values differs from the previous poll's set (NULL equals NULL).
 
     A move back to an earlier value counts as a change.  Rows are first
     reduced to one row per identity and poll (a small array of the poll's
-    distinct rows), so the ordered window only sees one entry per poll.
+    distinct rows).  The ordered window is keyed by identity *and* time
+    ``bucket`` (a ``date_trunc`` unit), so one identity polled for months is
+    spread over many tasks instead of one.  The first poll of a bucket is
+    compared with the last set of the identity's previous non-empty bucket:
+    the last rows of the buckets come from the same windowed rows (so the
+    shuffle is shared), and a window over those few rows per identity carries
+    each one forward.
     """
     other = [c for c in rows.columns if c not in identity and c != ts]
-    per_poll = rows.groupBy(*identity, ts).agg(F.array_sort(F.collect_set(F.struct(*other))).alias("_rows"))
+    key = F.struct(*identity).alias("_id")
+    per_poll = rows.groupBy(key, F.col(ts)).agg(F.array_sort(F.collect_set(F.struct(*other))).alias("_rows"))
     compare_set = F.array_sort(
         F.array_distinct(F.transform("_rows", lambda r: F.struct(*[r[c].alias(c) for c in compare])))
     )
-    per_poll = per_poll.withColumn("_set", compare_set)
-    prev = F.lag("_set").over(Window.partitionBy(*identity).orderBy(ts))
-    per_poll = per_poll.withColumn("_prev", prev)
-    kept = per_poll.where(F.col("_prev").isNull() | ~F.col("_set").eqNullSafe(F.col("_prev")))
-    return kept.select(*identity, F.col(ts).alias(out), F.inline("_rows")).select(*identity, *other, out)
+    per_poll = per_poll.select("_id", ts, "_rows", compare_set.alias("_set"), F.date_trunc(bucket, ts).alias("_bucket"))
+    in_bucket = Window.partitionBy("_id", "_bucket").orderBy(ts)
+    per_poll = per_poll.select(
+        "*", F.lag("_set").over(in_bucket).alias("_prev"), F.lead(ts).over(in_bucket).isNull().alias("_last")
+    )
+    carried = per_poll.where("_last").select(
+        "_id", "_bucket", F.lag("_set").over(Window.partitionBy("_id").orderBy("_bucket")).alias("_carried")
+    )
+    per_poll = per_poll.join(carried, ["_id", "_bucket"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carried"))
+    kept = per_poll.where(prev.isNull() | ~F.col("_set").eqNullSafe(prev))
+    return kept.select(
+        *[F.col("_id")[c].alias(c) for c in identity], F.col(ts).alias(out), F.inline("_rows")
+    ).select(*identity, *other, out)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import functions as F
 
 from coupons import POLL_SCHEMA, poll, price_coupon, worked_coupon
+from slateworks.operators.history import changes_between_polls
 from slateworks.plans import odds
 
 # One outcome polled five times with the same price id (prices made up).
@@ -79,3 +82,50 @@ def test_rejected_payloads_append_once(spark, scratch):
     odds.load_odds_history(spark, polls, scratch)
     rejected = spark.read.parquet(f"{scratch}/rejected_payloads")
     assert rows_of(rejected, ["payload_id", "reason"]) == [("poll-1", "missing"), ("poll-2", "unparseable")]
+
+
+def brute_force_changes(rows, identity, compare, ts="fetched_at"):
+    """(identity, ts) of every poll kept by the change rule, in plain Python."""
+    polls: dict = {}
+    for r in rows:
+        polls.setdefault(tuple(r[c] for c in identity), {}).setdefault(r[ts], set()).add(tuple(r[c] for c in compare))
+    kept = set()
+    for key, by_time in polls.items():
+        prev = None
+        for t in sorted(by_time):
+            if prev is None or by_time[t] != prev:
+                kept.add((key, t))
+            prev = by_time[t]
+    return kept
+
+
+def test_changes_across_hour_buckets_match_brute_force(spark):
+    base = datetime(2021, 1, 15, 10, 50, tzinfo=timezone.utc)
+    # Made-up prices of two lines; the second has a NULL identity field.
+    moves = [
+        ("a", "x", 0, "2.0"), ("a", "x", 5, "2.0"), ("a", "x", 12, "2.1"), ("a", "x", 70, "2.1"),
+        ("a", "x", 190, "2.0"), ("a", "x", 191, "2.0"), ("a", "x", 195, "2.1"),
+        ("b", None, 0, "1.5"), ("b", None, 0, "1.6"), ("b", None, 65, "1.6"), ("b", None, 66, "1.5"),
+        ("b", None, 125, "1.5"),
+    ]
+    rows = [(o, g, base + timedelta(minutes=m), d) for o, g, m, d in moves]
+    df = spark.createDataFrame(rows, "outcome string, grp string, fetched_at timestamp, price string")
+    got = {
+        ((r["outcome"], r["grp"]), r["timestamp"])
+        for r in changes_between_polls(df, ["outcome", "grp"], ["price"]).collect()
+    }
+    expected = brute_force_changes(df.collect(), ["outcome", "grp"], ["price"])
+    assert got == expected
+    assert len(expected) == 7
+
+
+def test_price_changes_match_brute_force(spark, data_dir):
+    polls = spark.read.parquet(f"{data_dir}/sf0.001/odds_polls.parquet")
+    compare = ["price_decimal", "price_handicap", "price_american", "price_id"]
+    rows = odds.outcome_rows(polls).select(*odds.CHANGE_IDENTITY, *compare, "fetched_at").collect()
+    expected = brute_force_changes(rows, odds.CHANGE_IDENTITY, compare)
+    got = {
+        (tuple(r[c] for c in odds.CHANGE_IDENTITY), r["timestamp"])
+        for r in odds.odds_price_changes(polls).collect()
+    }
+    assert got == expected
