@@ -334,3 +334,17 @@ WITH groups AS ({DRAFT_GROUPS_SQL}), ranked AS (
 )
 SELECT payload_id, fetched_at, draftGroupId, game_count FROM ranked WHERE rn = 1
 """
+
+
+# DuckDB statement of the competitions of every salary list over
+# ``salary_docs``; used to check :func:`competitions`.
+COMPETITIONS_SQL = """
+WITH docs AS (
+  SELECT payload_id, unnest(CAST(body->'competitions' AS JSON[])) AS c FROM salary_docs
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+)
+SELECT payload_id, c->>'competitionId' AS competitionId, c->>'name' AS name, c->>'startTime' AS startTime,
+       c->>'sport' AS sport, c->'homeTeam'->>'teamId' AS home_teamId, c->'homeTeam'->>'teamName' AS home_teamName,
+       c->'awayTeam'->>'teamId' AS away_teamId, c->'awayTeam'->>'teamName' AS away_teamName
+FROM docs
+"""

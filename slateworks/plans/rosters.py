@@ -260,3 +260,22 @@ def store_rosters(
     overwrite_table(depth_chart(depth_pages, stored), paths["depth_chart"])
     return paths
 
+
+
+# DuckDB statement of the JSON roster players over ``roster_docs``: complete
+# JSON objects whose ``t`` is an object, one row per entry of ``t.pl``; used
+# to check :func:`roster_json`.
+ROSTER_JSON_SQL = """
+WITH docs AS (
+  SELECT payload_id, fetched_at, body->'t' AS t FROM roster_docs
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.t') = 'OBJECT'
+), players AS (
+  SELECT payload_id, fetched_at, t, unnest(CAST(t->'pl' AS JSON[])) AS p FROM docs
+)
+SELECT payload_id, fetched_at, p->>'fn' AS fn, p->>'ln' AS ln, p->>'pid' AS pid, p->>'num' AS num,
+       p->>'pos' AS pos, p->>'dob' AS dob, p->>'ht' AS ht, p->>'wt' AS wt, p->>'y' AS y,
+       CAST(p->>'twc' AS INTEGER) AS twc, p->>'hcc' AS hcc,
+       t->>'tid' AS teamId, t->>'ta' AS teamTricode, t->>'tn' AS teamName, t->>'tc' AS teamCity,
+       'json' AS source
+FROM players
+"""

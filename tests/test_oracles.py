@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from slateworks import jobs
-from slateworks.plans import boards, fantasy, markets, odds, projections, schedule
+from slateworks.plans import boards, fantasy, markets, odds, projections, rosters, schedule
 
 ORACLES = {
     "schedule_games": (jobs.schedule_games, schedule.SCHEDULE_GAMES_SQL),
@@ -17,13 +17,15 @@ ORACLES = {
     "slate_games": (jobs.slate_games, boards.SLATE_GAMES_SQL),
     "scoreboard_teams": (jobs.scoreboard_teams, boards.SCOREBOARD_TEAMS_SQL),
     "league_odds_coverage": (jobs.league_odds_coverage, markets.LEAGUE_ODDS_COVERAGE_SQL),
+    "roster_json": (jobs.roster_json, rosters.ROSTER_JSON_SQL),
+    "competitions": (jobs.competitions, fantasy.COMPETITIONS_SQL),
     "unmapped_teams": (jobs.unmapped_teams, boards.UNMAPPED_TEAMS_SQL),
     "draft_groups": (jobs.draft_groups, fantasy.DRAFT_GROUPS_SQL),
     "main_slate": (jobs.main_slate, fantasy.MAIN_SLATE_SQL),
     "odds_competitors": (jobs.odds_competitors, odds.ODDS_COMPETITORS_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
 }
-TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs"]
+TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs"]
 
 
 def normal(value):
