@@ -348,3 +348,55 @@ SELECT payload_id, c->>'competitionId' AS competitionId, c->>'name' AS name, c->
        c->'awayTeam'->>'teamId' AS away_teamId, c->'awayTeam'->>'teamName' AS away_teamName
 FROM docs
 """
+
+# Listed players of every complete salary-list object with their 1-based
+# list position; shared by the draftables and salaries statements.
+_LISTED_CTE = """
+docs AS (
+  SELECT payload_id, unit AS draftGroupId, fetched_at, body FROM salary_docs
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), listed AS (
+  SELECT payload_id, draftGroupId, fetched_at, body,
+         unnest(CAST(body->'draftables' AS JSON[])) AS d,
+         generate_subscripts(CAST(body->'draftables' AS JSON[]), 1) AS list_pos
+  FROM docs
+)"""
+
+# DuckDB statement of the flat listed players over ``salary_docs``; used to
+# check :func:`draftables`.
+DRAFTABLES_SQL = (
+    "WITH"
+    + _LISTED_CTE
+    + """
+SELECT payload_id, draftGroupId, fetched_at, d->>'draftableId' AS draftableId, d->>'firstName' AS firstName,
+       d->>'lastName' AS lastName, d->>'displayName' AS displayName, d->>'shortName' AS shortName,
+       d->>'playerId' AS playerId, d->>'position' AS position, d->>'teamId' AS teamId, d->>'status' AS status,
+       CAST(d->>'salary' AS BIGINT) AS salary, CAST(d->>'rosterSlotId' AS BIGINT) AS rosterSlotId,
+       d->'competition'->>'competitionId' AS competitionId, d->'competition'->>'name' AS competitionName,
+       d->'competition'->>'startTime' AS competitionStartTime
+FROM listed
+"""
+)
+
+# DuckDB statement of the listed players with the first competition of the
+# same list that has their competition id; used to check :func:`salaries`.
+SALARIES_SQL = (
+    "WITH"
+    + _LISTED_CTE
+    + """,
+comps AS (
+  SELECT payload_id, unnest(CAST(body->'competitions' AS JSON[])) AS c,
+         generate_subscripts(CAST(body->'competitions' AS JSON[]), 1) AS comp_pos
+  FROM docs
+), matched AS (
+  SELECT l.*, c.c, row_number() OVER (PARTITION BY l.payload_id, l.list_pos ORDER BY c.comp_pos) AS rn
+  FROM listed l LEFT JOIN comps c
+    ON c.payload_id = l.payload_id AND (c.c->>'competitionId') = (l.d->'competition'->>'competitionId')
+)
+SELECT payload_id, draftGroupId, fetched_at, d->>'draftableId' AS draftableId, d->>'displayName' AS displayName,
+       d->>'playerId' AS playerId, d->>'position' AS position, d->>'teamId' AS teamId,
+       CAST(d->>'salary' AS BIGINT) AS salary, d->'competition'->>'competitionId' AS competitionId,
+       c->>'sport' AS sport, c->'homeTeam'->>'teamId' AS home_teamId, c->'awayTeam'->>'teamId' AS away_teamId
+FROM matched WHERE rn = 1
+"""
+)

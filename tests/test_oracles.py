@@ -19,6 +19,8 @@ ORACLES = {
     "league_odds_coverage": (jobs.league_odds_coverage, markets.LEAGUE_ODDS_COVERAGE_SQL),
     "roster_json": (jobs.roster_json, rosters.ROSTER_JSON_SQL),
     "competitions": (jobs.competitions, fantasy.COMPETITIONS_SQL),
+    "draftables": (jobs.draftables, fantasy.DRAFTABLES_SQL),
+    "salaries": (jobs.salaries, fantasy.SALARIES_SQL),
     "unmapped_teams": (jobs.unmapped_teams, boards.UNMAPPED_TEAMS_SQL),
     "draft_groups": (jobs.draft_groups, fantasy.DRAFT_GROUPS_SQL),
     "main_slate": (jobs.main_slate, fantasy.MAIN_SLATE_SQL),
