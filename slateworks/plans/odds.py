@@ -538,3 +538,33 @@ FROM named
 WHERE path_link IS NOT NULL AND competitor_id IS NOT NULL AND competitor_name IS NOT NULL
 GROUP BY path_link, competitor_id, competitor_name
 """
+
+# DuckDB statement of the event-to-competitor bridge history over
+# ``odds_polls``: each (event, competitor) keeps the home flags of its first
+# poll; used to check :func:`odds_event_competitors`.
+ODDS_EVENT_COMPETITORS_SQL = f"""
+WITH polls AS (
+  SELECT DISTINCT payload_id, fetched_at, body FROM odds_polls
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), coupons AS (
+  SELECT fetched_at, unnest(CAST(body AS JSON[])) AS c FROM polls
+), events AS (
+  SELECT fetched_at, c->'path'->0->>'description' AS league, unnest(CAST(c->'events' AS JSON[])) AS e
+  FROM coupons
+), competitors AS (
+  SELECT fetched_at, e->>'id' AS event_id, unnest(CAST(e->'competitors' AS JSON[])) AS cp
+  FROM events
+  WHERE league = '{LEAGUE}' AND (e->>'type') = '{EVENT_TYPE}' AND json_extract(e, '$.live') = 'false'::JSON
+), bridge AS (
+  SELECT event_id, replace(replace(cp->>'id', event_id, ''), '-', '') AS competitor_id,
+         CASE WHEN json_type(cp, '$.home') = 'BOOLEAN' THEN CAST(cp->>'home' AS BOOLEAN) END AS competitor_home,
+         fetched_at
+  FROM competitors WHERE cp->>'id' IS NOT NULL
+), versions AS (
+  SELECT event_id, competitor_id, competitor_home, min(fetched_at) AS timestamp FROM bridge
+  WHERE event_id IS NOT NULL AND competitor_id IS NOT NULL AND competitor_home IS NOT NULL
+  GROUP BY event_id, competitor_id, competitor_home
+)
+SELECT event_id, competitor_id, competitor_home, timestamp FROM versions
+QUALIFY timestamp = min(timestamp) OVER (PARTITION BY event_id, competitor_id)
+"""
