@@ -568,3 +568,87 @@ WITH polls AS (
 SELECT event_id, competitor_id, competitor_home, timestamp FROM versions
 QUALIFY timestamp = min(timestamp) OVER (PARTITION BY event_id, competitor_id)
 """
+
+# DuckDB text functions matching the Column ones: Unicode white space at the
+# ends (the RE2 class equal to Java's ``(?U)\s``), and the rank-tag strip.
+_SQL_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+_SQL_UTRIM = "regexp_replace({x}, '^" + _SQL_SPACE + "+|" + _SQL_SPACE + "+$', '', 'g')"
+
+
+def _sql_utrim(x: str) -> str:
+    return _SQL_UTRIM.replace("{x}", x)
+
+
+def _sql_strip_rank(x: str) -> str:
+    return _sql_utrim("regexp_replace(" + _sql_utrim(x) + r", '\(#[0-9]+\)$', '')")
+
+
+def _sql_list(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+# DuckDB statement of the priced-outcome history over ``odds_polls`` under the
+# selection rules of :func:`outcome_rows`; each key keeps the rows of its first
+# poll.  Used to check :func:`odds_outcomes`.
+ODDS_OUTCOMES_SQL = (
+    """
+WITH polls AS (
+  SELECT fetched_at, body FROM odds_polls WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), coupons AS (
+  SELECT fetched_at, unnest(CAST(body AS JSON[])) AS c FROM polls
+), events AS (
+  SELECT fetched_at, c->'path'->0 AS p, unnest(CAST(c->'events' AS JSON[])) AS e FROM coupons
+  WHERE (c->'path'->0->>'description') = '__LEAGUE__'
+), games AS (
+  SELECT * FROM events WHERE (e->>'type') = '__EVENT_TYPE__' AND json_extract(e, '$.live') = 'false'::JSON
+), groups AS (
+  SELECT *, unnest(CAST(e->'displayGroups' AS JSON[])) AS g FROM games
+), markets AS (
+  SELECT *, unnest(CAST(g->'markets' AS JSON[])) AS m FROM groups WHERE (g->>'id') IN (__GROUPS__)
+), outcomes AS (
+  SELECT *, unnest(CAST(m->'outcomes' AS JSON[])) AS o FROM markets WHERE (m->>'key') IN (__MARKETS__)
+), lines AS (
+  SELECT *, unnest(CAST(e->'competitors' AS JSON[])) AS cp FROM outcomes WHERE (o->>'id') IS NOT NULL
+), named AS (
+  SELECT p->>'id' AS path_id, p->>'link' AS path_link, e->>'id' AS event_id,
+         replace(replace(cp->>'id', e->>'id', ''), '-', '') AS competitor_id,
+         CASE WHEN starts_with(o->>'competitorId', (e->>'id') || '-')
+              THEN substr(o->>'competitorId', length((e->>'id') || '-') + 1) ELSE o->>'competitorId' END AS own_id,
+         g->>'id' AS displayGroup_id, g->>'description' AS displayGroup_description, m->>'key' AS market_key,
+         replace(m->>'description', '__TEAM_TOTAL_LABEL__', '') AS market_description,
+         m->'period'->>'description' AS period_description, m->'period'->>'abbreviation' AS period_abbreviation,
+         o->>'id' AS outcome_id, __OUTCOME_DESCRIPTION__ AS outcome_description, o->>'type' AS outcome_type,
+         o->'price'->>'id' AS price_id, o->'price'->>'handicap' AS price_handicap,
+         o->'price'->>'american' AS price_american, o->'price'->>'decimal' AS price_decimal, fetched_at
+  FROM lines WHERE (cp->>'id') IS NOT NULL
+), flagged AS (
+  SELECT *, coalesce(market_key = '__TEAM_TOTAL_MARKET__' AND displayGroup_description IN (__TEAM_TOTAL_GROUPS__)
+                     AND own_id = competitor_id, false) AS team_total_flag
+  FROM named
+), versions AS (
+  SELECT path_id, path_link, event_id, competitor_id, displayGroup_id, displayGroup_description, market_key,
+         market_description, period_description, period_abbreviation, outcome_id, outcome_description,
+         outcome_type, price_id, price_handicap, price_american, price_decimal, team_total_flag,
+         CASE WHEN team_total_flag THEN __DETAIL__ END AS market_competitor_detail,
+         min(fetched_at) AS timestamp
+  FROM flagged
+  WHERE (displayGroup_description IS NOT NULL AND NOT contains(displayGroup_description, '__ALTERNATE__'))
+        OR team_total_flag
+  GROUP BY ALL
+)
+SELECT * FROM versions
+QUALIFY timestamp = min(timestamp) OVER (PARTITION BY path_link, event_id, competitor_id, displayGroup_id,
+                                         market_key, period_description, outcome_id, outcome_description,
+                                         price_id, price_decimal)
+"""
+    .replace("__LEAGUE__", LEAGUE)
+    .replace("__EVENT_TYPE__", EVENT_TYPE)
+    .replace("__GROUPS__", _sql_list(DISPLAY_GROUPS))
+    .replace("__MARKETS__", _sql_list(MARKET_KEYS))
+    .replace("__TEAM_TOTAL_LABEL__", TEAM_TOTAL_LABEL)
+    .replace("__TEAM_TOTAL_MARKET__", TEAM_TOTAL_MARKET)
+    .replace("__TEAM_TOTAL_GROUPS__", _sql_list(TEAM_TOTAL_GROUPS))
+    .replace("__ALTERNATE__", ALTERNATE_TEXT)
+    .replace("__OUTCOME_DESCRIPTION__", _sql_strip_rank("regexp_replace(o->>'description', '" + PERIOD_TAGS + "', '', 'g')"))
+    .replace("__DETAIL__", _sql_utrim("market_description"))
+)

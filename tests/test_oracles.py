@@ -26,6 +26,7 @@ ORACLES = {
     "main_slate": (jobs.main_slate, fantasy.MAIN_SLATE_SQL),
     "odds_competitors": (jobs.odds_competitors, odds.ODDS_COMPETITORS_SQL),
     "odds_event_competitors": (jobs.odds_event_competitors, odds.ODDS_EVENT_COMPETITORS_SQL),
+    "odds_outcomes": (jobs.odds_outcomes, odds.ODDS_OUTCOMES_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
 }
 TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs"]
