@@ -652,3 +652,39 @@ QUALIFY timestamp = min(timestamp) OVER (PARTITION BY path_link, event_id, compe
     .replace("__OUTCOME_DESCRIPTION__", _sql_strip_rank("regexp_replace(o->>'description', '" + PERIOD_TAGS + "', '', 'g')"))
     .replace("__DETAIL__", _sql_utrim("market_description"))
 )
+
+_SQL_IDENTITY = ", ".join(PRICE_IDENTITY)
+
+# DuckDB statement of the current prices over the outcome-history statement:
+# the newest row per outcome identity under the tie rules of
+# :func:`latest_prices`; used to check it.
+LATEST_PRICES_SQL = (
+    "WITH outcomes AS (" + ODDS_OUTCOMES_SQL + ")\nSELECT " + ", ".join(LATEST_PRICE_COLUMNS) + "\nFROM outcomes\n"
+    "QUALIFY row_number() OVER (PARTITION BY " + _SQL_IDENTITY + " ORDER BY timestamp DESC NULLS LAST, "
+    "price_id DESC NULLS LAST, price_decimal DESC NULLS LAST, price_handicap DESC NULLS LAST) = 1\n"
+)
+
+# DuckDB statement of the line movement over the outcome-history statement:
+# opening row by (time, price id, decimal, handicap) ascending with NULL ids
+# and decimals last, latest row as in :func:`latest_prices`; used to check
+# :func:`line_movement`.
+LINE_MOVEMENT_SQL = (
+    "WITH outcomes AS (" + ODDS_OUTCOMES_SQL + "), ranked AS (\n  SELECT *,\n"
+    "    row_number() OVER (PARTITION BY " + _SQL_IDENTITY + " ORDER BY timestamp, price_id IS NULL, price_id, "
+    "price_decimal IS NULL, price_decimal, price_handicap NULLS FIRST) AS open_rn,\n"
+    "    row_number() OVER (PARTITION BY " + _SQL_IDENTITY + " ORDER BY timestamp DESC, price_id IS NOT NULL DESC, "
+    "price_id DESC, price_decimal IS NOT NULL DESC, price_decimal DESC, price_handicap IS NOT NULL DESC, "
+    "price_handicap DESC) AS latest_rn\n  FROM outcomes\n)\n"
+    """SELECT event_id, competitor_id, displayGroup_id, market_key, period_description, outcome_id, outcome_description,
+       max(price_decimal) FILTER (WHERE open_rn = 1) AS open_price_decimal,
+       max(price_handicap) FILTER (WHERE open_rn = 1) AS open_price_handicap,
+       max(timestamp) FILTER (WHERE open_rn = 1) AS open_timestamp,
+       max(price_decimal) FILTER (WHERE latest_rn = 1) AS latest_price_decimal,
+       max(price_handicap) FILTER (WHERE latest_rn = 1) AS latest_price_handicap,
+       max(timestamp) FILTER (WHERE latest_rn = 1) AS latest_timestamp,
+       count(*) AS stored_rows
+FROM ranked
+GROUP BY """
+    + _SQL_IDENTITY
+    + "\n"
+)

@@ -27,6 +27,8 @@ ORACLES = {
     "odds_competitors": (jobs.odds_competitors, odds.ODDS_COMPETITORS_SQL),
     "odds_event_competitors": (jobs.odds_event_competitors, odds.ODDS_EVENT_COMPETITORS_SQL),
     "odds_outcomes": (jobs.odds_outcomes, odds.ODDS_OUTCOMES_SQL),
+    "latest_prices": (jobs.latest_prices, odds.LATEST_PRICES_SQL),
+    "line_movement": (jobs.line_movement, odds.LINE_MOVEMENT_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
 }
 TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs"]
