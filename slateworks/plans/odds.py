@@ -688,3 +688,61 @@ GROUP BY """
     + _SQL_IDENTITY
     + "\n"
 )
+
+
+def _sql_outer(x: str) -> str:
+    """Unnest a JSON list; an empty, NULL, missing or non-list value gives one NULL element."""
+    return f"unnest(CASE WHEN json_array_length({x}) > 0 THEN CAST({x} AS JSON[]) ELSE [NULL::JSON] END)"
+
+
+def _sql_typed(x: str, path: str, types: str, cast: str) -> str:
+    return f"CASE WHEN json_type({x}, '{path}') IN ({types}) THEN CAST({x}->>'{path[2:]}' AS {cast}) END"
+
+
+# DuckDB statement of the pre-game league lines over ``odds_polls``: one row
+# per event x competitor x outcome of each distinct payload, with the outer
+# rule of :func:`flatten_lines`; used to check :func:`pregame_lines`.
+PREGAME_LINES_SQL = (
+    """
+WITH polls AS (
+  SELECT DISTINCT payload_id, fetched_at, body FROM odds_polls WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), coupons AS (
+  SELECT payload_id, fetched_at, unnest(CAST(body AS JSON[])) AS c FROM polls
+), events AS (
+  SELECT payload_id, fetched_at, c->'path'->0 AS p, unnest(CAST(c->'events' AS JSON[])) AS e FROM coupons
+  WHERE (c->'path'->0->>'description') = '__LEAGUE__'
+), games AS (
+  SELECT * FROM events WHERE (e->>'type') = '__EVENT_TYPE__' AND json_extract(e, '$.live') = 'false'::JSON
+), groups AS (
+  SELECT *, __OUTER_GROUPS__ AS g FROM games
+), markets AS (
+  SELECT *, __OUTER_MARKETS__ AS m FROM groups
+), outcomes AS (
+  SELECT *, __OUTER_OUTCOMES__ AS o FROM markets
+), lines AS (
+  SELECT *, __OUTER_COMPETITORS__ AS cp FROM outcomes
+)
+SELECT payload_id, fetched_at, p->>'id' AS path_id, p->>'link' AS path_link, p->>'description' AS path_description,
+       e->>'id' AS events_id, e->>'description' AS events_description,
+       __AWAY_FIRST__ AS events_awayTeamFirst,
+       epoch_ms(__START__) AS events_startTime,
+       cp->>'id' AS competitors_id, cp->>'name' AS competitors_name, __HOME__ AS competitors_home,
+       g->>'id' AS displayGroups_id, g->>'description' AS displayGroups_description,
+       m->>'key' AS markets_key, m->>'description' AS markets_description,
+       m->'period'->>'description' AS period_description, m->'period'->>'abbreviation' AS period_abbreviation,
+       o->>'id' AS outcomes_id, o->>'description' AS outcomes_description, o->>'type' AS outcomes_type,
+       o->>'competitorId' AS outcomes_competitorId, o->'price'->>'id' AS price_id,
+       o->'price'->>'handicap' AS price_handicap, o->'price'->>'american' AS price_american,
+       o->'price'->>'decimal' AS price_decimal
+FROM lines
+"""
+    .replace("__LEAGUE__", LEAGUE)
+    .replace("__EVENT_TYPE__", EVENT_TYPE)
+    .replace("__OUTER_GROUPS__", _sql_outer("e->'displayGroups'"))
+    .replace("__OUTER_MARKETS__", _sql_outer("g->'markets'"))
+    .replace("__OUTER_OUTCOMES__", _sql_outer("m->'outcomes'"))
+    .replace("__OUTER_COMPETITORS__", _sql_outer("e->'competitors'"))
+    .replace("__AWAY_FIRST__", _sql_typed("e", "$.awayTeamFirst", "'BOOLEAN'", "BOOLEAN"))
+    .replace("__START__", _sql_typed("e", "$.startTime", "'BIGINT', 'UBIGINT'", "BIGINT"))
+    .replace("__HOME__", _sql_typed("cp", "$.home", "'BOOLEAN'", "BOOLEAN"))
+)

@@ -27,6 +27,7 @@ ORACLES = {
     "odds_competitors": (jobs.odds_competitors, odds.ODDS_COMPETITORS_SQL),
     "odds_event_competitors": (jobs.odds_event_competitors, odds.ODDS_EVENT_COMPETITORS_SQL),
     "odds_outcomes": (jobs.odds_outcomes, odds.ODDS_OUTCOMES_SQL),
+    "pregame_lines": (jobs.pregame_lines, odds.PREGAME_LINES_SQL),
     "latest_prices": (jobs.latest_prices, odds.LATEST_PRICES_SQL),
     "line_movement": (jobs.line_movement, odds.LINE_MOVEMENT_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
