@@ -746,3 +746,49 @@ FROM lines
     .replace("__START__", _sql_typed("e", "$.startTime", "'BIGINT', 'UBIGINT'", "BIGINT"))
     .replace("__HOME__", _sql_typed("cp", "$.home", "'BOOLEAN'", "BOOLEAN"))
 )
+
+# DuckDB statement of the flat lines of every coupon over ``odds_polls``: the
+# outer rule applies at every level, coupons and events included; used to
+# check :func:`odds_lines_flat`.
+ODDS_LINES_FLAT_SQL = (
+    """
+WITH polls AS (
+  SELECT DISTINCT payload_id, fetched_at, body FROM odds_polls WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), coupons AS (
+  SELECT payload_id, fetched_at, __OUTER_COUPONS__ AS c FROM polls
+), events AS (
+  SELECT payload_id, fetched_at, c->'path'->0 AS p, __OUTER_EVENTS__ AS e FROM coupons
+), groups AS (
+  SELECT *, __OUTER_GROUPS__ AS g FROM events
+), markets AS (
+  SELECT *, __OUTER_MARKETS__ AS m FROM groups
+), outcomes AS (
+  SELECT *, __OUTER_OUTCOMES__ AS o FROM markets
+), lines AS (
+  SELECT *, __OUTER_COMPETITORS__ AS cp FROM outcomes
+)
+SELECT payload_id, fetched_at, p->>'id' AS path_id, p->>'link' AS path_link, p->>'description' AS path_description,
+       p->>'sportCode' AS path_sportCode, e->>'id' AS events_id, e->>'description' AS events_description,
+       e->>'type' AS events_type, __LIVE__ AS events_live, __AWAY_FIRST__ AS events_awayTeamFirst,
+       epoch_ms(__START__) AS events_startTime,
+       cp->>'id' AS competitors_id, cp->>'name' AS competitors_name, __HOME__ AS competitors_home,
+       g->>'id' AS displayGroups_id, g->>'description' AS displayGroups_description,
+       m->>'key' AS markets_key, m->>'description' AS markets_description,
+       m->'period'->>'description' AS period_description, m->'period'->>'abbreviation' AS period_abbreviation,
+       o->>'id' AS outcomes_id, o->>'description' AS outcomes_description, o->>'type' AS outcomes_type,
+       o->>'competitorId' AS outcomes_competitorId, o->'price'->>'id' AS price_id,
+       o->'price'->>'handicap' AS price_handicap, o->'price'->>'american' AS price_american,
+       o->'price'->>'decimal' AS price_decimal
+FROM lines
+"""
+    .replace("__OUTER_COUPONS__", _sql_outer("body"))
+    .replace("__OUTER_EVENTS__", _sql_outer("c->'events'"))
+    .replace("__OUTER_GROUPS__", _sql_outer("e->'displayGroups'"))
+    .replace("__OUTER_MARKETS__", _sql_outer("g->'markets'"))
+    .replace("__OUTER_OUTCOMES__", _sql_outer("m->'outcomes'"))
+    .replace("__OUTER_COMPETITORS__", _sql_outer("e->'competitors'"))
+    .replace("__LIVE__", _sql_typed("e", "$.live", "'BOOLEAN'", "BOOLEAN"))
+    .replace("__AWAY_FIRST__", _sql_typed("e", "$.awayTeamFirst", "'BOOLEAN'", "BOOLEAN"))
+    .replace("__START__", _sql_typed("e", "$.startTime", "'BIGINT', 'UBIGINT'", "BIGINT"))
+    .replace("__HOME__", _sql_typed("cp", "$.home", "'BOOLEAN'", "BOOLEAN"))
+)

@@ -28,6 +28,7 @@ ORACLES = {
     "odds_event_competitors": (jobs.odds_event_competitors, odds.ODDS_EVENT_COMPETITORS_SQL),
     "odds_outcomes": (jobs.odds_outcomes, odds.ODDS_OUTCOMES_SQL),
     "pregame_lines": (jobs.pregame_lines, odds.PREGAME_LINES_SQL),
+    "odds_lines_flat": (jobs.odds_lines_flat, odds.ODDS_LINES_FLAT_SQL),
     "latest_prices": (jobs.latest_prices, odds.LATEST_PRICES_SQL),
     "line_movement": (jobs.line_movement, odds.LINE_MOVEMENT_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
