@@ -792,3 +792,48 @@ FROM lines
     .replace("__START__", _sql_typed("e", "$.startTime", "'BIGINT', 'UBIGINT'", "BIGINT"))
     .replace("__HOME__", _sql_typed("cp", "$.home", "'BOOLEAN'", "BOOLEAN"))
 )
+
+# DuckDB statement of the event history over ``odds_polls``: complete
+# pre-game league events that list a competitor, with the canonical
+# ``away @ home`` text; each key keeps the rows of its first poll.  Used to
+# check :func:`odds_events`.
+ODDS_EVENTS_SQL = (
+    """
+WITH polls AS (
+  SELECT DISTINCT payload_id, fetched_at, body FROM odds_polls WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+), coupons AS (
+  SELECT fetched_at, unnest(CAST(body AS JSON[])) AS c FROM polls
+), events AS (
+  SELECT fetched_at, c->'path'->0 AS p, unnest(CAST(c->'events' AS JSON[])) AS e FROM coupons
+  WHERE (c->'path'->0->>'description') = '__LEAGUE__'
+), games AS (
+  SELECT * FROM events WHERE (e->>'type') = '__EVENT_TYPE__' AND json_extract(e, '$.live') = 'false'::JSON
+), listed AS (
+  SELECT *, unnest(CAST(e->'competitors' AS JSON[])) AS cp FROM games
+), named AS (
+  SELECT p->>'id' AS path_id, p->>'link' AS path_link, p->>'description' AS path_description,
+         p->>'sportCode' AS path_sportCode, e->>'id' AS event_id, epoch_ms(__START__) AS event_startTime,
+         e->>'description' AS event_description, __AWAY_FIRST__ AS event_awayTeamFirst, fetched_at
+  FROM listed WHERE (cp->>'id') IS NOT NULL
+), complete AS (
+  SELECT *, string_split(event_description, '@') AS parts FROM named
+  WHERE path_id IS NOT NULL AND path_link IS NOT NULL AND path_description IS NOT NULL
+    AND path_sportCode IS NOT NULL AND event_id IS NOT NULL AND event_startTime IS NOT NULL
+    AND event_description IS NOT NULL AND event_awayTeamFirst IS NOT NULL
+), versions AS (
+  SELECT path_id, path_link, path_description, path_sportCode, event_id, event_startTime, event_description,
+         event_awayTeamFirst,
+         CASE WHEN event_awayTeamFirst THEN __FIRST__ || ' @ ' || __LAST__
+              ELSE __LAST__ || ' @ ' || __FIRST__ END AS normalized_event_description,
+         min(fetched_at) AS timestamp
+  FROM complete GROUP BY ALL
+)
+SELECT * FROM versions QUALIFY timestamp = min(timestamp) OVER (PARTITION BY path_link, event_id)
+"""
+    .replace("__LEAGUE__", LEAGUE)
+    .replace("__EVENT_TYPE__", EVENT_TYPE)
+    .replace("__START__", _sql_typed("e", "$.startTime", "'BIGINT', 'UBIGINT'", "BIGINT"))
+    .replace("__AWAY_FIRST__", _sql_typed("e", "$.awayTeamFirst", "'BOOLEAN'", "BOOLEAN"))
+    .replace("__FIRST__", _sql_strip_rank("parts[1]"))
+    .replace("__LAST__", _sql_strip_rank("parts[-1]"))
+)

@@ -26,6 +26,7 @@ ORACLES = {
     "main_slate": (jobs.main_slate, fantasy.MAIN_SLATE_SQL),
     "odds_competitors": (jobs.odds_competitors, odds.ODDS_COMPETITORS_SQL),
     "odds_event_competitors": (jobs.odds_event_competitors, odds.ODDS_EVENT_COMPETITORS_SQL),
+    "odds_events": (jobs.odds_events, odds.ODDS_EVENTS_SQL),
     "odds_outcomes": (jobs.odds_outcomes, odds.ODDS_OUTCOMES_SQL),
     "pregame_lines": (jobs.pregame_lines, odds.PREGAME_LINES_SQL),
     "odds_lines_flat": (jobs.odds_lines_flat, odds.ODDS_LINES_FLAT_SQL),
