@@ -587,18 +587,18 @@ def _sql_list(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
-# DuckDB statement of the priced-outcome history over ``odds_polls`` under the
-# selection rules of :func:`outcome_rows`; each key keeps the rows of its first
-# poll.  Used to check :func:`odds_outcomes`.
-ODDS_OUTCOMES_SQL = (
-    """
-WITH polls AS (
+def _outcome_rows_sql(league: str | None) -> str:
+    """DuckDB CTEs ending in ``kept``: the priced outcome rows of :func:`outcome_rows`, one per poll."""
+    league_filter = "" if league is None else f"WHERE (c->'path'->0->>'description') = '{league}'"
+    return (
+        """
+polls AS (
   SELECT fetched_at, body FROM odds_polls WHERE json_valid(body) AND json_type(body) = 'ARRAY'
 ), coupons AS (
   SELECT fetched_at, unnest(CAST(body AS JSON[])) AS c FROM polls
 ), events AS (
   SELECT fetched_at, c->'path'->0 AS p, unnest(CAST(c->'events' AS JSON[])) AS e FROM coupons
-  WHERE (c->'path'->0->>'description') = '__LEAGUE__'
+  __LEAGUE_FILTER__
 ), games AS (
   SELECT * FROM events WHERE (e->>'type') = '__EVENT_TYPE__' AND json_extract(e, '$.live') = 'false'::JSON
 ), groups AS (
@@ -625,32 +625,83 @@ WITH polls AS (
   SELECT *, coalesce(market_key = '__TEAM_TOTAL_MARKET__' AND displayGroup_description IN (__TEAM_TOTAL_GROUPS__)
                      AND own_id = competitor_id, false) AS team_total_flag
   FROM named
-), versions AS (
+), kept AS (
   SELECT path_id, path_link, event_id, competitor_id, displayGroup_id, displayGroup_description, market_key,
          market_description, period_description, period_abbreviation, outcome_id, outcome_description,
          outcome_type, price_id, price_handicap, price_american, price_decimal, team_total_flag,
-         CASE WHEN team_total_flag THEN __DETAIL__ END AS market_competitor_detail,
-         min(fetched_at) AS timestamp
+         CASE WHEN team_total_flag THEN __DETAIL__ END AS market_competitor_detail, fetched_at
   FROM flagged
   WHERE (displayGroup_description IS NOT NULL AND NOT contains(displayGroup_description, '__ALTERNATE__'))
         OR team_total_flag
-  GROUP BY ALL
+)"""
+        .replace("__LEAGUE_FILTER__", league_filter)
+        .replace("__EVENT_TYPE__", EVENT_TYPE)
+        .replace("__GROUPS__", _sql_list(DISPLAY_GROUPS))
+        .replace("__MARKETS__", _sql_list(MARKET_KEYS))
+        .replace("__TEAM_TOTAL_LABEL__", TEAM_TOTAL_LABEL)
+        .replace("__TEAM_TOTAL_MARKET__", TEAM_TOTAL_MARKET)
+        .replace("__TEAM_TOTAL_GROUPS__", _sql_list(TEAM_TOTAL_GROUPS))
+        .replace("__ALTERNATE__", ALTERNATE_TEXT)
+        .replace(
+            "__OUTCOME_DESCRIPTION__",
+            _sql_strip_rank("regexp_replace(o->>'description', '" + PERIOD_TAGS + "', '', 'g')"),
+        )
+        .replace("__DETAIL__", _sql_utrim("market_description"))
+    )
+
+
+def _outcome_history_sql(league: str | None) -> str:
+    """DuckDB history of the outcome rows: each key keeps the rows of its first poll."""
+    return (
+        "WITH"
+        + _outcome_rows_sql(league)
+        + """, versions AS (
+  SELECT * EXCLUDE (fetched_at), min(fetched_at) AS timestamp FROM kept GROUP BY ALL
 )
 SELECT * FROM versions
-QUALIFY timestamp = min(timestamp) OVER (PARTITION BY path_link, event_id, competitor_id, displayGroup_id,
-                                         market_key, period_description, outcome_id, outcome_description,
-                                         price_id, price_decimal)
+QUALIFY timestamp = min(timestamp) OVER (PARTITION BY """
+        + ", ".join(OUTCOME_KEY)
+        + ")\n"
+    )
+
+
+# DuckDB statement of the priced-outcome history over ``odds_polls`` under the
+# selection rules of :func:`outcome_rows`; each key keeps the rows of its first
+# poll.  Used to check :func:`odds_outcomes`.
+ODDS_OUTCOMES_SQL = _outcome_history_sql(LEAGUE)
+
+# DuckDB statement of the outcome history of every league; used to check
+# :func:`odds_outcomes_all_leagues`.
+ODDS_OUTCOMES_ALL_LEAGUES_SQL = (
+    "SELECT * EXCLUDE (path_id, displayGroup_description, period_abbreviation) FROM ("
+    + _outcome_history_sql(None)
+    + ")\n"
+)
+
+# DuckDB statement of the price changes over ``odds_polls``: per line
+# identity, the rows of its first poll and of every poll whose set of prices
+# differs from the previous poll's (NULL equals NULL), with one ordered window
+# over all polls of an identity.  Used to check :func:`odds_price_changes`.
+ODDS_PRICE_CHANGES_SQL = (
+    "WITH"
+    + _outcome_rows_sql(LEAGUE)
+    + """, per_poll AS (
+  SELECT __IDENTITY__, fetched_at,
+         list_sort(list_distinct(list({'d': price_decimal, 'h': price_handicap, 'a': price_american, 'i': price_id})))
+           AS price_set
+  FROM kept GROUP BY ALL
+), marked AS (
+  SELECT *, lag(price_set) OVER (PARTITION BY __IDENTITY__ ORDER BY fetched_at) AS previous_set FROM per_poll
+), changed AS (
+  SELECT __IDENTITY__, fetched_at FROM marked WHERE previous_set IS NULL OR price_set IS DISTINCT FROM previous_set
+)
+SELECT DISTINCT __K_IDENTITY__, k.outcome_type, k.price_id, k.price_handicap, k.price_american, k.price_decimal,
+       k.team_total_flag, k.fetched_at AS timestamp
+FROM kept k JOIN changed c ON k.fetched_at = c.fetched_at AND __ON__
 """
-    .replace("__LEAGUE__", LEAGUE)
-    .replace("__EVENT_TYPE__", EVENT_TYPE)
-    .replace("__GROUPS__", _sql_list(DISPLAY_GROUPS))
-    .replace("__MARKETS__", _sql_list(MARKET_KEYS))
-    .replace("__TEAM_TOTAL_LABEL__", TEAM_TOTAL_LABEL)
-    .replace("__TEAM_TOTAL_MARKET__", TEAM_TOTAL_MARKET)
-    .replace("__TEAM_TOTAL_GROUPS__", _sql_list(TEAM_TOTAL_GROUPS))
-    .replace("__ALTERNATE__", ALTERNATE_TEXT)
-    .replace("__OUTCOME_DESCRIPTION__", _sql_strip_rank("regexp_replace(o->>'description', '" + PERIOD_TAGS + "', '', 'g')"))
-    .replace("__DETAIL__", _sql_utrim("market_description"))
+    .replace("__IDENTITY__", ", ".join(CHANGE_IDENTITY))
+    .replace("__K_IDENTITY__", ", ".join(f"k.{c}" for c in CHANGE_IDENTITY))
+    .replace("__ON__", " AND ".join(f"k.{c} IS NOT DISTINCT FROM c.{c}" for c in CHANGE_IDENTITY))
 )
 
 _SQL_IDENTITY = ", ".join(PRICE_IDENTITY)

@@ -28,6 +28,8 @@ ORACLES = {
     "odds_event_competitors": (jobs.odds_event_competitors, odds.ODDS_EVENT_COMPETITORS_SQL),
     "odds_events": (jobs.odds_events, odds.ODDS_EVENTS_SQL),
     "odds_outcomes": (jobs.odds_outcomes, odds.ODDS_OUTCOMES_SQL),
+    "odds_outcomes_all_leagues": (jobs.odds_outcomes_all_leagues, odds.ODDS_OUTCOMES_ALL_LEAGUES_SQL),
+    "odds_price_changes": (jobs.odds_price_changes, odds.ODDS_PRICE_CHANGES_SQL),
     "pregame_lines": (jobs.pregame_lines, odds.PREGAME_LINES_SQL),
     "odds_lines_flat": (jobs.odds_lines_flat, odds.ODDS_LINES_FLAT_SQL),
     "latest_prices": (jobs.latest_prices, odds.LATEST_PRICES_SQL),
