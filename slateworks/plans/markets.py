@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slateworks.functions.time import business_date
-from slateworks.plans.odds import CHANGE_IDENTITY
+from slateworks.plans.odds import CHANGE_IDENTITY, ODDS_PRICE_CHANGES_SQL
 from slateworks.sources.landing import parse_json, parse_status
 
 # Only the ids of a coupon: events, and outcomes under groups and markets.
@@ -149,3 +149,34 @@ SELECT league_link, day, polls, rejected_polls, CAST(rejected_polls AS DOUBLE) /
        events, outcomes
 FROM counts
 """
+
+_SQL_IDENTITY = ", ".join(CHANGE_IDENTITY)
+_SQL_PRICE_ORDER = "price_decimal {d}, price_handicap {d}, price_american {d}, price_id {d}"
+
+# DuckDB statement of the daily movement over the price-change statement:
+# opening and closing rows by time, then prices (NULL first, as in a struct
+# minimum); used to check :func:`line_movement_by_day`.
+LINE_MOVEMENT_BY_DAY_SQL = (
+    "WITH changes AS (" + ODDS_PRICE_CHANGES_SQL + """), dated AS (
+  SELECT *, CAST(timestamp - INTERVAL 5 HOUR AS DATE) AS day,
+         row_number() OVER (PARTITION BY __ID__, CAST(timestamp - INTERVAL 5 HOUR AS DATE)
+                            ORDER BY timestamp, __ASC__) AS open_rn,
+         row_number() OVER (PARTITION BY __ID__, CAST(timestamp - INTERVAL 5 HOUR AS DATE)
+                            ORDER BY timestamp DESC, __DESC__) AS close_rn,
+         min(timestamp) OVER (PARTITION BY __ID__) AS listed_at
+  FROM changes
+)
+SELECT __ID__, day,
+       min(timestamp) AS first_change_at, max(timestamp) AS last_change_at,
+       max(price_decimal) FILTER (WHERE open_rn = 1) AS opening_decimal,
+       max(price_handicap) FILTER (WHERE open_rn = 1) AS opening_handicap,
+       max(price_decimal) FILTER (WHERE close_rn = 1) AS closing_decimal,
+       max(price_handicap) FILTER (WHERE close_rn = 1) AS closing_handicap,
+       count(DISTINCT timestamp) - CAST(min(timestamp) = min(listed_at) AS INTEGER) AS price_moves
+FROM dated
+GROUP BY __ID__, day
+"""
+    .replace("__ID__", _SQL_IDENTITY)
+    .replace("__ASC__", _SQL_PRICE_ORDER.format(d="ASC NULLS FIRST"))
+    .replace("__DESC__", _SQL_PRICE_ORDER.format(d="DESC NULLS LAST"))
+)

@@ -17,6 +17,7 @@ ORACLES = {
     "slate_games": (jobs.slate_games, boards.SLATE_GAMES_SQL),
     "scoreboard_teams": (jobs.scoreboard_teams, boards.SCOREBOARD_TEAMS_SQL),
     "league_odds_coverage": (jobs.league_odds_coverage, markets.LEAGUE_ODDS_COVERAGE_SQL),
+    "line_movement_by_day": (jobs.line_movement_by_day, markets.LINE_MOVEMENT_BY_DAY_SQL),
     "roster_json": (jobs.roster_json, rosters.ROSTER_JSON_SQL),
     "competitions": (jobs.competitions, fantasy.COMPETITIONS_SQL),
     "draftables": (jobs.draftables, fantasy.DRAFTABLES_SQL),
