@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from slateworks.functions.text import pair_key
 from slateworks.functions.time import business_date
 from slateworks.operators.relational import join_roles, translate_keys
-from slateworks.plans.odds import latest_prices
+from slateworks.plans.odds import (
+    LATEST_PRICES_SQL,
+    ODDS_EVENT_COMPETITORS_SQL,
+    ODDS_EVENTS_SQL,
+    latest_prices,
+)
 from slateworks.plans.schedule import NEWEST_SCHEDULE_CTE
 
 SLATE_COLUMNS = ["gameId", "game_date", "home_teamId", "away_teamId", "self_gameId"]
@@ -272,3 +277,111 @@ FROM sides s JOIN dated d ON s.gameId = d.gameId
 WHERE s.t->>'teamId' IS NOT NULL
 """
 )
+
+
+def _side(market: str, yes: str, no: str) -> str:
+    return f"CASE WHEN outcome_type = '{market}' THEN '{yes}' WHEN outcome_type IS NOT NULL THEN '{no}' END"
+
+
+# DuckDB CTEs shared by the link, wide-line and board statements: the newest
+# schedule's games and sides, the bridge and event histories, the links, the
+# current prices and the wide line row of every event with a moneyline.
+_BOARD_CTES = (
+    NEWEST_SCHEDULE_CTE
+    + ", bridge AS ("
+    + ODDS_EVENT_COMPETITORS_SQL
+    + "), book_events AS ("
+    + ODDS_EVENTS_SQL
+    + "), latest AS ("
+    + LATEST_PRICES_SQL
+    + """),
+slate AS (
+  SELECT g->>'gameId' AS gameId, CAST(try_strptime(split_part(gameDate, ' ', 1), '%m/%d/%Y') AS DATE) AS game_date,
+         g->'homeTeam'->>'teamId' AS home_teamId, g->'awayTeam'->>'teamId' AS away_teamId
+  FROM games
+), matchups AS (
+  SELECT g->>'gameId' AS gameId, g->'homeTeam' AS t, 'home' AS home_away_flag FROM games
+  UNION ALL
+  SELECT g->>'gameId', g->'awayTeam', 'away' FROM games
+), teams AS (
+  SELECT b.event_id, b.competitor_home, x.league_team_id AS teamId
+  FROM bridge b JOIN team_xref x ON b.competitor_id = x.book_team_id
+  WHERE x.book_team_id IS NOT NULL AND x.league_team_id IS NOT NULL
+), sides AS (
+  SELECT event_id, max(teamId) FILTER (WHERE competitor_home) AS ev_home,
+         max(teamId) FILTER (WHERE NOT competitor_home) AS ev_away
+  FROM teams GROUP BY event_id
+  HAVING count(*) FILTER (WHERE competitor_home) = 1 AND count(*) FILTER (WHERE NOT competitor_home) = 1
+), dated AS (
+  SELECT DISTINCT event_id, CAST(event_startTime - INTERVAL 5 HOUR AS DATE) AS event_date FROM book_events
+), links AS (
+  SELECT DISTINCT s.event_id, g.gameId
+  FROM sides s JOIN dated d ON s.event_id = d.event_id
+  JOIN slate g ON s.ev_home = g.home_teamId AND s.ev_away = g.away_teamId AND d.event_date = g.game_date
+), cells AS (
+  SELECT event_id, market_description AS market,
+         CASE WHEN market_description = '__MONEYLINE__' THEN __HA__ || '_moneyline'
+              WHEN market_description = '__SPREAD__' THEN __HA__ || '_point_spread'
+              WHEN market_description = '__TOTAL__' THEN 'totals_' || __OU__ END AS cell,
+         timestamp, outcome_id, price_id,
+         TRY_CAST(price_decimal AS DOUBLE) AS odds, TRY_CAST(price_handicap AS DOUBLE) AS handicap
+  FROM latest
+  WHERE period_description = '__FULL_GAME__' AND market_description IN ('__MONEYLINE__', '__SPREAD__', '__TOTAL__')
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id, cell ORDER BY timestamp DESC NULLS LAST,
+                               outcome_id DESC NULLS LAST, price_id DESC NULLS LAST) AS rn
+  FROM cells
+), wide AS (
+  SELECT event_id,
+         max(odds) FILTER (WHERE rn = 1 AND cell = 'home_moneyline') AS home_moneyline_odds,
+         max(odds) FILTER (WHERE rn = 1 AND cell = 'away_moneyline') AS away_moneyline_odds,
+         max(odds) FILTER (WHERE rn = 1 AND cell = 'home_point_spread') AS home_point_spread_odds,
+         max(odds) FILTER (WHERE rn = 1 AND cell = 'away_point_spread') AS away_point_spread_odds,
+         max(handicap) FILTER (WHERE rn = 1 AND cell = 'home_point_spread') AS home_point_spread_handicap,
+         max(handicap) FILTER (WHERE rn = 1 AND cell = 'away_point_spread') AS away_point_spread_handicap,
+         max(odds) FILTER (WHERE rn = 1 AND cell = 'totals_over') AS totals_over_odds,
+         max(odds) FILTER (WHERE rn = 1 AND cell = 'totals_under') AS totals_under_odds,
+         max(handicap) FILTER (WHERE rn = 1 AND cell = 'totals_over') AS totals_over_handicap,
+         max(handicap) FILTER (WHERE rn = 1 AND cell = 'totals_under') AS totals_under_handicap
+  FROM ranked GROUP BY event_id
+  HAVING max(CAST(market = '__MONEYLINE__' AS INTEGER)) = 1
+)"""
+    .replace("__MONEYLINE__", MONEYLINE)
+    .replace("__SPREAD__", SPREAD)
+    .replace("__TOTAL__", TOTAL)
+    .replace("__FULL_GAME__", FULL_GAME)
+    .replace("__HA__", _side("H", "home", "away"))
+    .replace("__OU__", _side("O", "over", "under"))
+)
+
+# DuckDB statement of the event-to-game links (every date); used to check
+# :func:`event_game_links`.
+EVENT_GAME_LINKS_SQL = "WITH" + _BOARD_CTES + "\nSELECT event_id, gameId FROM links\n"
+
+# DuckDB statement of the wide lines of linked events; used to check
+# :func:`wide_lines`.
+WIDE_LINES_SQL = (
+    "WITH" + _BOARD_CTES + "\nSELECT " + ", ".join(WIDE_COLUMNS)
+    + " FROM wide WHERE event_id IN (SELECT event_id FROM links)\n"
+)
+
+# DuckDB statement of the game board (every date); used to check
+# :func:`game_board`.
+GAME_BOARD_SQL = (
+    "WITH"
+    + _BOARD_CTES
+    + """
+SELECT s.gameId, s.game_date, l.event_id, e.normalized_event_description, e.event_startTime,
+       h.t->>'teamTricode' AS home_teamTricode, h.t->>'teamName' AS home_teamName,
+       a.t->>'teamTricode' AS away_teamTricode, a.t->>'teamName' AS away_teamName,
+       w.home_moneyline_odds, w.away_moneyline_odds, w.home_point_spread_handicap, w.away_point_spread_handicap,
+       w.home_point_spread_odds, w.away_point_spread_odds, w.totals_over_handicap, w.totals_over_odds,
+       w.totals_under_handicap, w.totals_under_odds
+FROM slate s
+LEFT JOIN links l ON s.gameId = l.gameId
+LEFT JOIN book_events e ON l.event_id = e.event_id
+LEFT JOIN matchups h ON s.gameId = h.gameId AND h.home_away_flag = 'home'
+LEFT JOIN matchups a ON s.gameId = a.gameId AND a.home_away_flag = 'away'
+LEFT JOIN wide w ON l.event_id = w.event_id
+"""
+)

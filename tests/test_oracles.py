@@ -15,6 +15,9 @@ ORACLES = {
     "schedule_games": (jobs.schedule_games, schedule.SCHEDULE_GAMES_SQL),
     "schedule_matchups": (jobs.schedule_matchups, schedule.SCHEDULE_MATCHUPS_SQL),
     "slate_games": (jobs.slate_games, boards.SLATE_GAMES_SQL),
+    "event_game_links": (jobs.event_game_links, boards.EVENT_GAME_LINKS_SQL),
+    "wide_lines": (jobs.wide_lines, boards.WIDE_LINES_SQL),
+    "game_board": (jobs.game_board, boards.GAME_BOARD_SQL),
     "scoreboard_teams": (jobs.scoreboard_teams, boards.SCOREBOARD_TEAMS_SQL),
     "league_odds_coverage": (jobs.league_odds_coverage, markets.LEAGUE_ODDS_COVERAGE_SQL),
     "line_movement_by_day": (jobs.line_movement_by_day, markets.LINE_MOVEMENT_BY_DAY_SQL),
