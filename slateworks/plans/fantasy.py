@@ -400,3 +400,57 @@ SELECT payload_id, draftGroupId, fetched_at, d->>'draftableId' AS draftableId, d
 FROM matched WHERE rn = 1
 """
 )
+
+# DuckDB statement of the main-slate salary snapshots over ``slate_docs`` and
+# ``salary_docs``: lists of any draft group chosen as a main slate, named by
+# their UTC fetch time; used to check :func:`salary_snapshots`.
+SALARY_SNAPSHOTS_SQL = (
+    "WITH main AS ("
+    + MAIN_SLATE_SQL
+    + "),"
+    + _LISTED_CTE
+    + """
+SELECT strftime(fetched_at, '%Y%m%d%H%M%S') AS snapshot_id, draftGroupId, d->>'firstName' AS firstName,
+       d->>'lastName' AS lastName, d->>'displayName' AS displayName, d->>'shortName' AS shortName,
+       d->>'playerId' AS playerId, d->>'position' AS position, d->>'teamId' AS teamId, d->>'status' AS status,
+       CAST(d->>'salary' AS BIGINT) AS salary, d->>'draftableId' AS draftableId
+FROM listed WHERE draftGroupId IN (SELECT draftGroupId FROM main)
+"""
+)
+
+# DuckDB statement of the distinct players of the newest snapshot; used to
+# check :func:`latest_salary_snapshot`.
+LATEST_SALARY_SNAPSHOT_SQL = (
+    "WITH snaps AS ("
+    + SALARY_SNAPSHOTS_SQL
+    + ")\nSELECT DISTINCT "
+    + ", ".join(CANDIDATE_COLUMNS)
+    + " FROM snaps WHERE snapshot_id = (SELECT max(snapshot_id) FROM snaps)\n"
+)
+
+# DuckDB statement of the salary changes between a player's consecutive
+# snapshots; a player's listing in one list is its smallest (salary, status,
+# ...) with NULL first, as in a struct minimum.  Used to check
+# :func:`salary_changes`.
+SALARY_CHANGES_SQL = (
+    "WITH snaps AS ("
+    + SALARY_SNAPSHOTS_SQL
+    + """), per_list AS (
+  SELECT playerId, snapshot_id, draftGroupId, salary, status, displayName, position, teamId,
+         row_number() OVER (PARTITION BY playerId, snapshot_id, draftGroupId
+                            ORDER BY salary NULLS FIRST, status NULLS FIRST, displayName NULLS FIRST,
+                                     position NULLS FIRST, teamId NULLS FIRST) AS rn
+  FROM snaps WHERE playerId IS NOT NULL
+), lagged AS (
+  SELECT *, lag(snapshot_id) OVER w AS previous_snapshot_id, lag(salary) OVER w AS previous_salary,
+         lag(status) OVER w AS previous_status
+  FROM per_list WHERE rn = 1
+  WINDOW w AS (PARTITION BY playerId ORDER BY snapshot_id, draftGroupId)
+)
+SELECT playerId, displayName, position, teamId, previous_snapshot_id, snapshot_id, draftGroupId, previous_salary,
+       salary, salary - previous_salary AS salary_change, previous_status, status
+FROM lagged
+WHERE previous_snapshot_id IS NOT NULL
+  AND (salary IS DISTINCT FROM previous_salary OR status IS DISTINCT FROM previous_status)
+"""
+)

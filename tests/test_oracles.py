@@ -25,6 +25,9 @@ ORACLES = {
     "competitions": (jobs.competitions, fantasy.COMPETITIONS_SQL),
     "draftables": (jobs.draftables, fantasy.DRAFTABLES_SQL),
     "salaries": (jobs.salaries, fantasy.SALARIES_SQL),
+    "salary_snapshots": (jobs.salary_snapshots, fantasy.SALARY_SNAPSHOTS_SQL),
+    "latest_salary_snapshot": (jobs.latest_salary_snapshot, fantasy.LATEST_SALARY_SNAPSHOT_SQL),
+    "salary_changes": (jobs.salary_changes, fantasy.SALARY_CHANGES_SQL),
     "unmapped_teams": (jobs.unmapped_teams, boards.UNMAPPED_TEAMS_SQL),
     "draft_groups": (jobs.draft_groups, fantasy.DRAFT_GROUPS_SQL),
     "main_slate": (jobs.main_slate, fantasy.MAIN_SLATE_SQL),
