@@ -888,3 +888,12 @@ SELECT * FROM versions QUALIFY timestamp = min(timestamp) OVER (PARTITION BY pat
     .replace("__FIRST__", _sql_strip_rank("parts[1]"))
     .replace("__LAST__", _sql_strip_rank("parts[-1]"))
 )
+
+# DuckDB statement of the rejected coupons over ``odds_polls``: a NULL body is
+# missing; a body that is not a complete JSON array is unparseable.  One row
+# per payload.  Used to check :func:`rejected_payloads`.
+ODDS_REJECTED_PAYLOADS_SQL = r"""
+SELECT DISTINCT payload_id, unit, fetched_at, CASE WHEN body IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+FROM odds_polls
+WHERE body IS NULL OR NOT coalesce(regexp_matches(body, '^\s*\[') AND json_valid(body), false)
+"""

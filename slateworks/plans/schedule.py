@@ -184,3 +184,38 @@ SELECT gameId, t->>'teamId' AS teamId, t->>'teamName' AS teamName, t->>'teamCity
 FROM sides
 """
 )
+
+# DuckDB statement of the games of every parsed schedule fetch with the
+# date-move flag: NULL without an earlier listing fetch, else whether any of
+# that fetch's (non-NULL) dates differs from this row's date, NULL when that
+# comparison is unknown.  Used to check :func:`schedule_all_fetches`.
+SCHEDULE_ALL_FETCHES_SQL = """
+WITH docs AS (
+  SELECT payload_id, fetched_at, body FROM schedule_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), dates AS (
+  SELECT payload_id, fetched_at, unnest(CAST(json_extract(body, '$.leagueSchedule.gameDates') AS JSON[])) AS d FROM docs
+), games AS (
+  SELECT payload_id, fetched_at, d->>'gameDate' AS gameDate, unnest(CAST(d->'games' AS JSON[])) AS g FROM dates
+), game_rows AS (
+  SELECT payload_id, fetched_at, g->>'gameId' AS gameId,
+         CAST(try_strptime(split_part(gameDate, ' ', 1), '%m/%d/%Y') AS DATE) AS game_date,
+         g->'homeTeam'->>'teamId' AS home_teamId, g->'awayTeam'->>'teamId' AS away_teamId,
+         CAST(g->>'gameStatus' AS BIGINT) AS gameStatus
+  FROM games
+), per_fetch AS (
+  SELECT gameId, payload_id, fetched_at,
+         coalesce(list(DISTINCT game_date) FILTER (WHERE game_date IS NOT NULL), []) AS fetch_dates
+  FROM game_rows GROUP BY gameId, payload_id, fetched_at
+), previous AS (
+  SELECT gameId, payload_id, fetched_at,
+         lag(fetch_dates) OVER (PARTITION BY gameId ORDER BY fetched_at, payload_id) AS previous_dates
+  FROM per_fetch
+)
+SELECT r.payload_id, r.fetched_at, r.gameId, r.game_date, r.home_teamId, r.away_teamId, r.gameStatus,
+       CASE WHEN p.previous_dates IS NULL THEN NULL
+            WHEN len(list_filter(p.previous_dates, lambda x: x != r.game_date)) > 0 THEN true
+            WHEN r.game_date IS NULL AND len(p.previous_dates) > 0 THEN NULL
+            ELSE false END AS moved
+FROM game_rows r LEFT JOIN previous p
+  ON r.gameId = p.gameId AND r.payload_id = p.payload_id AND r.fetched_at = p.fetched_at
+"""

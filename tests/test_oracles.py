@@ -13,6 +13,8 @@ from slateworks.plans import boards, fantasy, markets, odds, projections, roster
 
 ORACLES = {
     "schedule_games": (jobs.schedule_games, schedule.SCHEDULE_GAMES_SQL),
+    "schedule_all_fetches": (jobs.schedule_all_fetches, schedule.SCHEDULE_ALL_FETCHES_SQL),
+    "odds_rejected_payloads": (jobs.odds_rejected_payloads, odds.ODDS_REJECTED_PAYLOADS_SQL),
     "schedule_matchups": (jobs.schedule_matchups, schedule.SCHEDULE_MATCHUPS_SQL),
     "slate_games": (jobs.slate_games, boards.SLATE_GAMES_SQL),
     "event_game_links": (jobs.event_game_links, boards.EVENT_GAME_LINKS_SQL),
