@@ -378,12 +378,9 @@ FROM listed
 """
 )
 
-# DuckDB statement of the listed players with the first competition of the
-# same list that has their competition id; used to check :func:`salaries`.
-SALARIES_SQL = (
-    "WITH"
-    + _LISTED_CTE
-    + """,
+# The first competition of the same list with each listed player's
+# competition id (``rn = 1``; ``c`` NULL when there is none).
+_MATCHED_CTE = """,
 comps AS (
   SELECT payload_id, unnest(CAST(body->'competitions' AS JSON[])) AS c,
          generate_subscripts(CAST(body->'competitions' AS JSON[]), 1) AS comp_pos
@@ -392,7 +389,15 @@ comps AS (
   SELECT l.*, c.c, row_number() OVER (PARTITION BY l.payload_id, l.list_pos ORDER BY c.comp_pos) AS rn
   FROM listed l LEFT JOIN comps c
     ON c.payload_id = l.payload_id AND (c.c->>'competitionId') = (l.d->'competition'->>'competitionId')
-)
+)"""
+
+# DuckDB statement of the listed players with the first competition of the
+# same list that has their competition id; used to check :func:`salaries`.
+SALARIES_SQL = (
+    "WITH"
+    + _LISTED_CTE
+    + _MATCHED_CTE
+    + """
 SELECT payload_id, draftGroupId, fetched_at, d->>'draftableId' AS draftableId, d->>'displayName' AS displayName,
        d->>'playerId' AS playerId, d->>'position' AS position, d->>'teamId' AS teamId,
        CAST(d->>'salary' AS BIGINT) AS salary, d->'competition'->>'competitionId' AS competitionId,
@@ -401,6 +406,17 @@ FROM matched WHERE rn = 1
 """
 )
 
+# Salary rows with list position, fetch time and sport, for the value board.
+SALARY_ROWS_CTES = (
+    _LISTED_CTE
+    + _MATCHED_CTE
+    + """, salary_rows AS (
+  SELECT payload_id, fetched_at, list_pos, d->>'displayName' AS displayName, CAST(d->>'salary' AS BIGINT) AS salary,
+         c->>'sport' AS sport
+  FROM matched WHERE rn = 1
+)"""
+)
+
 # DuckDB statement of the main-slate salary snapshots over ``slate_docs`` and
 # ``salary_docs``: lists of any draft group chosen as a main slate, named by
 # their UTC fetch time; used to check :func:`salary_snapshots`.

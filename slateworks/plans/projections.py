@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from slateworks.operators.history import first_per_key
 from slateworks.operators.nested import keyed_values
 from slateworks.operators.ranking import minmax_scale, rank_within, top_k_per_group
+from slateworks.plans.fantasy import SALARY_ROWS_CTES
 from slateworks.plans.rosters import newest_per_unit
 from slateworks.sources.landing import parse_json
 from slateworks.sources.schemas import PROJECTION_SCHEMA
@@ -210,3 +211,74 @@ FROM own
 WHERE title IN ('Passing Yards', 'Passing TDs', 'Rushing Yards', 'Receiving Yards', 'Receptions', 'Touchdowns')
 GROUP BY id, name, number, team_title, position_title
 """
+
+
+def _scaled(x: str) -> str:
+    low = f"min({x}) OVER (PARTITION BY position_title)"
+    high = f"max({x}) OVER (PARTITION BY position_title)"
+    return f"CASE WHEN {high} = {low} THEN NULL ELSE CAST({x} - {low} AS DOUBLE) / ({high} - {low}) END"
+
+
+# DuckDB statement of the value board: fantasy points joined to the first
+# listed salary of the player's name in the newest salary list with
+# ``VALUE_SPORT`` players, then both scaled within position.  Used to check
+# :func:`value_board`.
+VALUE_BOARD_SQL = (
+    "WITH points AS ("
+    + FANTASY_POINTS_SQL
+    + "),"
+    + SALARY_ROWS_CTES
+    + """, sport_rows AS (
+  SELECT * FROM salary_rows WHERE sport = '__SPORT__'
+), newest AS (
+  SELECT * FROM sport_rows
+  WHERE payload_id = (SELECT payload_id FROM sport_rows ORDER BY fetched_at DESC, payload_id DESC LIMIT 1)
+), first_listed AS (
+  SELECT displayName, salary FROM newest WHERE displayName IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY displayName ORDER BY list_pos) = 1
+), priced AS (
+  SELECT p.id, p.name, p.team_title, p.position_title, CAST(p.points AS DOUBLE) AS points, f.salary
+  FROM points p JOIN first_listed f ON p.name = f.displayName
+), scaled AS (
+  SELECT *, __SCALED_POINTS__ AS scaled_points, __SCALED_SALARY__ AS scaled_salary FROM priced
+)
+SELECT id, name, team_title, position_title, points, salary, scaled_points, scaled_salary,
+       scaled_points - scaled_salary AS value
+FROM scaled
+"""
+    .replace("__SPORT__", VALUE_SPORT)
+    .replace("__SCALED_POINTS__", _scaled("points"))
+    .replace("__SCALED_SALARY__", _scaled("salary"))
+)
+
+# DuckDB statements of the three value reports over the value-board
+# statement; used to check :func:`value_picks`, :func:`worst_values` and
+# :func:`team_value_ranks` (every team).
+VALUE_PICKS_SQL = (
+    "WITH board AS (" + VALUE_BOARD_SQL + """), sided AS (
+  SELECT *, CASE WHEN value > 0 THEN '__BARGAIN__' ELSE '__OVERPRICED__' END AS side FROM board WHERE value != 0
+)
+SELECT side, CAST(row_number() OVER (PARTITION BY side ORDER BY CASE WHEN side = '__BARGAIN__' THEN -value ELSE value END,
+                                     id) AS INTEGER) AS pick_rank,
+       id, name, position_title, value
+FROM sided
+""".replace("__BARGAIN__", BARGAIN).replace("__OVERPRICED__", OVERPRICED)
+)
+
+WORST_VALUES_SQL = (
+    "WITH board AS (" + VALUE_BOARD_SQL + """)
+SELECT position_title, CAST(position_rank AS INTEGER) AS position_rank, id, name, team_title, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY position_title ORDER BY value, id) AS position_rank
+  FROM board WHERE value < 0
+) WHERE position_rank <= 5
+"""
+)
+
+TEAM_VALUE_RANKS_SQL = (
+    "WITH board AS (" + VALUE_BOARD_SQL + """)
+SELECT team_title, position_title,
+       CAST(row_number() OVER (PARTITION BY position_title ORDER BY value NULLS LAST, id) AS INTEGER) AS value_rank,
+       id, name, value
+FROM board
+"""
+)

@@ -44,6 +44,10 @@ ORACLES = {
     "latest_prices": (jobs.latest_prices, odds.LATEST_PRICES_SQL),
     "line_movement": (jobs.line_movement, odds.LINE_MOVEMENT_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
+    "value_board": (jobs.value_board, projections.VALUE_BOARD_SQL),
+    "value_picks": (jobs.value_picks, projections.VALUE_PICKS_SQL),
+    "worst_values": (jobs.worst_values, projections.WORST_VALUES_SQL),
+    "team_value_ranks": (jobs.team_value_ranks, projections.TEAM_VALUE_RANKS_SQL),
 }
 TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs"]
 
