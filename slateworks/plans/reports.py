@@ -176,3 +176,24 @@ __all__ = [
     "source_freshness",
     "write_report",
 ]
+
+
+# DuckDB statement of the freshness report at the archive's newest fetch with
+# the default one-day limit; used to check :func:`source_freshness`.
+SOURCE_FRESHNESS_SQL = (
+    "WITH last AS (\n"
+    + "\n  UNION ALL\n".join(
+        f"  SELECT '{name}' AS source, max(fetched_at) AS last_fetched_at FROM {name} WHERE {text} IS NOT NULL"
+        for name, text in FRESHNESS_SOURCES.items()
+    )
+    + """
+), clock AS (
+  SELECT max(last_fetched_at) AS as_of FROM last
+)
+SELECT source, last_fetched_at,
+       (epoch_us(as_of) - epoch_us(last_fetched_at)) / 86400000000.0 AS age_days,
+       last_fetched_at IS NULL OR (epoch_us(as_of) - epoch_us(last_fetched_at)) / 86400000000.0 > 1.0 AS stale,
+       strftime(last_fetched_at, '%I:%M') AS fetch_time
+FROM last, clock
+"""
+)

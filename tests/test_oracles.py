@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from slateworks import jobs
-from slateworks.plans import boards, fantasy, markets, odds, projections, rosters, schedule
+from slateworks.plans import boards, fantasy, markets, odds, projections, reports, rosters, schedule
 
 ORACLES = {
     "schedule_games": (jobs.schedule_games, schedule.SCHEDULE_GAMES_SQL),
@@ -44,12 +44,13 @@ ORACLES = {
     "latest_prices": (jobs.latest_prices, odds.LATEST_PRICES_SQL),
     "line_movement": (jobs.line_movement, odds.LINE_MOVEMENT_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
+    "source_freshness": (jobs.source_freshness, reports.SOURCE_FRESHNESS_SQL),
     "value_board": (jobs.value_board, projections.VALUE_BOARD_SQL),
     "value_picks": (jobs.value_picks, projections.VALUE_PICKS_SQL),
     "worst_values": (jobs.worst_values, projections.WORST_VALUES_SQL),
     "team_value_ranks": (jobs.team_value_ranks, projections.TEAM_VALUE_RANKS_SQL),
 }
-TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs"]
+TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs", "depth_pages"]
 
 
 def normal(value):
