@@ -385,3 +385,27 @@ LEFT JOIN matchups a ON s.gameId = a.gameId AND a.home_away_flag = 'away'
 LEFT JOIN wide w ON l.event_id = w.event_id
 """
 )
+
+# DuckDB statement of the team rows of every date's games with the sportsbook
+# team id where the crosswalk maps it (a team mapped twice gives two rows);
+# used to check :func:`slate_competitors`.
+SLATE_COMPETITORS_SQL = (
+    "WITH"
+    + NEWEST_SCHEDULE_CTE
+    + """,
+dated AS (
+  SELECT g->>'gameId' AS gameId, CAST(try_strptime(split_part(gameDate, ' ', 1), '%m/%d/%Y') AS DATE) AS game_date
+  FROM games
+), sides AS (
+  SELECT g->>'gameId' AS gameId, g->'homeTeam'->>'teamId' AS teamId, 'home' AS home_away_flag,
+         g->'awayTeam'->>'teamId' AS opponentId FROM games
+  UNION ALL
+  SELECT g->>'gameId', g->'awayTeam'->>'teamId', 'away', g->'homeTeam'->>'teamId' FROM games
+), xref AS (
+  SELECT league_team_id, book_team_id FROM team_xref WHERE league_team_id IS NOT NULL AND book_team_id IS NOT NULL
+)
+SELECT s.gameId, d.game_date, s.teamId, s.home_away_flag, s.opponentId, x.book_team_id AS competitor_id
+FROM sides s JOIN dated d ON s.gameId = d.gameId
+LEFT JOIN xref x ON s.teamId = x.league_team_id
+"""
+)

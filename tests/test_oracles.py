@@ -17,6 +17,7 @@ ORACLES = {
     "odds_rejected_payloads": (jobs.odds_rejected_payloads, odds.ODDS_REJECTED_PAYLOADS_SQL),
     "schedule_matchups": (jobs.schedule_matchups, schedule.SCHEDULE_MATCHUPS_SQL),
     "slate_games": (jobs.slate_games, boards.SLATE_GAMES_SQL),
+    "slate_competitors": (jobs.slate_competitors, boards.SLATE_COMPETITORS_SQL),
     "event_game_links": (jobs.event_game_links, boards.EVENT_GAME_LINKS_SQL),
     "wide_lines": (jobs.wide_lines, boards.WIDE_LINES_SQL),
     "game_board": (jobs.game_board, boards.GAME_BOARD_SQL),
