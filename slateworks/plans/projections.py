@@ -282,3 +282,54 @@ SELECT team_title, position_title,
 FROM board
 """
 )
+
+
+def _sql_double(v: str, path: str) -> str:
+    return (
+        f"CASE WHEN json_type({v}, '{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"THEN CAST(json_extract_string({v}, '{path}') AS DOUBLE) END"
+    )
+
+
+# DuckDB statement of the player projections over ``projection_docs``: every
+# player of every complete fetch with each of its own stat rows (same league,
+# player and team ids), or one row of NULL stats; used to check
+# :func:`player_projections`.
+PLAYER_PROJECTIONS_SQL = (
+    """
+WITH docs AS (
+  SELECT payload_id, fetched_at, body FROM projection_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), players AS (
+  SELECT payload_id, fetched_at, unnest(CAST(body->'data' AS JSON[])) AS p,
+         generate_subscripts(CAST(body->'data' AS JSON[]), 1) AS player_pos
+  FROM docs
+), stats AS (
+  SELECT payload_id, player_pos, p, json_extract(p, '$.projection."' || k || '"') AS v
+  FROM (SELECT payload_id, player_pos, p, unnest(json_keys(p, '$.projection')) AS k
+        FROM players WHERE json_type(p) = 'OBJECT')
+), own AS (
+  SELECT payload_id, player_pos, v FROM stats
+  WHERE json_type(v) = 'OBJECT' AND (v->>'leagueId') = (p->>'leagueId') AND (v->>'playerId') = (p->>'id')
+    AND (v->>'teamId') = (p->'team'->>'id')
+)
+SELECT pl.payload_id, pl.fetched_at, p->>'id' AS id, p->>'name' AS name, p->>'number' AS number,
+       p->>'leagueId' AS leagueId, p->'position'->>'title' AS position_title, p->'team'->>'id' AS team_id,
+       p->'team'->>'title' AS team_title, o.v->'statistic'->>'valueId' AS stat_valueId,
+       o.v->'statistic'->>'title' AS stat_title, __CALCULATED__ AS calculated, __MANUAL_OU__ AS manualOU
+FROM players pl LEFT JOIN own o ON pl.payload_id = o.payload_id AND pl.player_pos = o.player_pos
+WHERE json_type(pl.p) = 'OBJECT'
+"""
+    .replace("__CALCULATED__", _sql_double("o.v", "$.summary.calculated"))
+    .replace("__MANUAL_OU__", _sql_double("o.v", "$.summary.manualOU"))
+)
+
+# DuckDB statement of the default player search (names containing "stone",
+# any case); used to check :func:`player_search`.
+PLAYER_SEARCH_SQL = (
+    "WITH projections AS ("
+    + PLAYER_PROJECTIONS_SQL
+    + """)
+SELECT payload_id, id, name, team_title, stat_title, calculated FROM projections
+WHERE regexp_matches(name, 'stone', 'i')
+"""
+)

@@ -45,6 +45,8 @@ ORACLES = {
     "latest_prices": (jobs.latest_prices, odds.LATEST_PRICES_SQL),
     "line_movement": (jobs.line_movement, odds.LINE_MOVEMENT_SQL),
     "fantasy_points": (jobs.fantasy_points, projections.FANTASY_POINTS_SQL),
+    "player_projections": (jobs.player_projections, projections.PLAYER_PROJECTIONS_SQL),
+    "player_search": (jobs.player_search, projections.PLAYER_SEARCH_SQL),
     "source_freshness": (jobs.source_freshness, reports.SOURCE_FRESHNESS_SQL),
     "value_board": (jobs.value_board, projections.VALUE_BOARD_SQL),
     "value_picks": (jobs.value_picks, projections.VALUE_PICKS_SQL),
