@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from slateworks.functions.text import child_count, initial_key, normalize_name
 from slateworks.functions.time import SNAPSHOT_ID, parse_snapshot_id, utc_format
 from slateworks.operators.matching import FULL, SHORT, match_cascade
+from slateworks.plans.rosters import ROSTER_JSON_SQL
 from slateworks.sources.landing import parse_json
 from slateworks.sources.schemas import SALARY_SCHEMA, SLATE_SCHEMA
 from slateworks.sources.sinks import write_snapshot
@@ -470,3 +471,26 @@ WHERE previous_snapshot_id IS NOT NULL
   AND (salary IS DISTINCT FROM previous_salary OR status IS DISTINCT FROM previous_status)
 """
 )
+
+
+def _sql_normalize_name(x: str) -> str:
+    return f"regexp_replace(regexp_replace(lower({x}), '\\p{{P}}', '', 'g'), ' (i|ii|iii)$', '')"
+
+
+# DuckDB statement of the matching keys of every distinct roster name (JSON
+# rosters) and salary name (listed players); used to check
+# :func:`player_name_keys`.
+PLAYER_NAME_KEYS_SQL = (
+    """
+WITH roster AS (__ROSTER__), listed_players AS (__DRAFTABLES__), names AS (
+  SELECT 'roster' AS side, fn AS first, ln AS last FROM roster
+  UNION
+  SELECT 'salary', firstName, lastName FROM listed_players
+)
+SELECT side, first, last, __FULL__ AS full_key, __INITIAL__ AS initial_key FROM names
+"""
+    .replace("__ROSTER__", ROSTER_JSON_SQL)
+    .replace("__DRAFTABLES__", DRAFTABLES_SQL)
+    .replace("__FULL__", _sql_normalize_name("first || ' ' || last"))
+    .replace("__INITIAL__", _sql_normalize_name("substr(first, 1, 1) || ' ' || last"))
+)

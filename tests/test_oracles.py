@@ -28,6 +28,7 @@ ORACLES = {
     "competitions": (jobs.competitions, fantasy.COMPETITIONS_SQL),
     "draftables": (jobs.draftables, fantasy.DRAFTABLES_SQL),
     "salaries": (jobs.salaries, fantasy.SALARIES_SQL),
+    "player_name_keys": (jobs.player_name_keys, fantasy.PLAYER_NAME_KEYS_SQL),
     "salary_snapshots": (jobs.salary_snapshots, fantasy.SALARY_SNAPSHOTS_SQL),
     "latest_salary_snapshot": (jobs.latest_salary_snapshot, fantasy.LATEST_SALARY_SNAPSHOT_SQL),
     "salary_changes": (jobs.salary_changes, fantasy.SALARY_CHANGES_SQL),
