@@ -102,9 +102,11 @@ def wide_lines(latest: DataFrame, links: DataFrame) -> DataFrame:
     Each cell takes the newest row (then greatest ``outcome_id``, then
     ``price_id``); odds and handicap come from that same row.  Only events
     with a moneyline row appear.  The cell choice is a window per
-    (event, cell) and the pivot one grouped aggregate, both hash-based.
+    (event, cell) and the pivot one grouped aggregate, both hash-based.  The
+    links filter the one-row-per-event result, so the price rows are not
+    shuffled for the filter.
     """
-    return event_lines(latest.join(links.select("event_id").distinct(), "event_id", "left_semi"))
+    return event_lines(latest).join(links.select("event_id").distinct(), "event_id", "left_semi")
 
 
 def event_lines(latest: DataFrame) -> DataFrame:
