@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from slateworks.functions.text import PERIOD_TAGS, canonical_matchup, local_id, strip_prefix, strip_rank, utrim
 from slateworks.functions.time import epoch_ms, utc_format
 from slateworks.operators.history import changes_between_polls, first_landed, first_seen, latest_per_key
+from slateworks.sources.catalog import path_exists
 from slateworks.sources.landing import distinct_payloads, parse_json, parse_status
 from slateworks.sources.schemas import COUPON_EVENTS_SCHEMA, COUPON_SCHEMA
 from slateworks.sources.sinks import append_new
@@ -507,6 +508,38 @@ def load_odds_history(
     return paths
 
 
+# Folder (under the history root) that records how far earlier loads read.
+LOAD_LOG = "load_log"
+
+
+def loaded_through(spark: SparkSession, root: str) -> int | None:
+    """The newest ``landed_at`` (epoch microseconds) of the polls loaded by
+    :func:`load_new_polls` into the history at ``root``; None before the first load."""
+    log = f"{root}/{LOAD_LOG}"
+    if not path_exists(spark, log):
+        return None
+    return spark.read.parquet(log).agg(F.max(F.unix_micros("landed_through"))).first()[0]
+
+
+def load_new_polls(spark: SparkSession, polls: DataFrame, root: str, league: str | None = LEAGUE) -> dict[str, str]:
+    """Incremental odds history job: load only the polls that landed at or after
+    the newest ``landed_at`` of earlier loads, then record this batch's newest.
+
+    Landed polls are stored in landing order, so the ``landed_at`` filter is
+    pushed to the Parquet scan and skips whole row groups: a daily run reads
+    what landed since the previous run, not the archive.  Polls at the
+    boundary time are read again; the appends are idempotent, so they add
+    nothing.  The log is written after the history, so a run that fails in
+    between is simply repeated.
+    """
+    since = loaded_through(spark, root)
+    batch = polls if since is None else polls.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
+    paths = load_odds_history(spark, batch, root, league)
+    newest = batch.agg(F.max("landed_at").alias("landed_through")).where(F.col("landed_through").isNotNull())
+    newest.write.mode("append").parquet(f"{root}/{LOAD_LOG}")
+    return {**paths, LOAD_LOG: f"{root}/{LOAD_LOG}"}
+
+
 def read_history(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored history table without its partition column."""
     return spark.read.parquet(f"{root}/{name}").drop("seen_date")

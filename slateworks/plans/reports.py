@@ -2,9 +2,9 @@
 
 The daily run reproduces a data team's morning job on a cluster: it checks
 which sources are stale, refreshes the stored tables (schedule and rosters
-when stale, odds history and salary snapshots always), builds the game board
-and the roster board for a date from the stored tables, and exports both as
-one timestamped report.
+when stale; the odds history from the polls landed since the previous run and
+the salary snapshots always), builds the game board and the roster board for
+a date from the stored tables, and exports both as one timestamped report.
 """
 
 from __future__ import annotations
@@ -147,7 +147,7 @@ def daily_boards_run(
         rosters.store_rosters(
             spark, archive.table("roster_docs"), archive.table("roster_pages"), archive.table("depth_pages"), matchups, store
         )
-    odds.load_odds_history(spark, archive.table("odds_polls"), f"{store}/odds")
+    odds.load_new_polls(spark, archive.table("odds_polls"), f"{store}/odds")
     snapshots = f"{store}/salary_snapshots"
     fantasy.store_salary_snapshots(archive.table("salary_docs"), archive.table("slate_docs"), snapshots)
 

@@ -129,3 +129,25 @@ def test_price_changes_match_brute_force(spark, data_dir):
         for r in odds.odds_price_changes(polls).collect()
     }
     assert got == expected
+
+
+def test_incremental_load_reads_only_polls_landed_since_the_last_load(spark, scratch):
+    # Made-up polls; each lands when fetched.
+    first = [poll(1, price_coupon("1.90", None)), poll(2, price_coupon("1.80", None)), poll(3, price_coupon("1.70", None))]
+    path = f"{scratch}/landed"
+    spark.createDataFrame(first, POLL_SCHEMA).write.parquet(f"{path}/1")
+    odds.load_new_polls(spark, spark.read.parquet(f"{path}/1"), f"{scratch}/odds")
+    assert odds.read_history(spark, f"{scratch}/odds", "outcomes").count() == 3
+
+    # Poll 2 reappears changed but landed before the last load; poll 4 is new.
+    again = [first[0], poll(2, price_coupon("9.99", None)), first[2], poll(4, price_coupon("1.60", None))]
+    spark.createDataFrame(again, POLL_SCHEMA).write.parquet(f"{path}/2")
+    landed = spark.read.parquet(f"{path}/2")
+    since = odds.loaded_through(spark, f"{scratch}/odds")
+    batch = landed.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(landed_at" in plan
+    odds.load_new_polls(spark, landed, f"{scratch}/odds")
+    prices = {r["price_decimal"] for r in odds.read_history(spark, f"{scratch}/odds", "outcomes").collect()}
+    assert prices == {"1.90", "1.80", "1.70", "1.60"}
+    assert spark.read.parquet(f"{scratch}/odds/load_log").count() == 2
