@@ -17,6 +17,7 @@ from slateworks.functions.text import child_count, initial_key, normalize_name
 from slateworks.functions.time import SNAPSHOT_ID, parse_snapshot_id, utc_format
 from slateworks.operators.matching import FULL, SHORT, match_cascade
 from slateworks.plans.rosters import ROSTER_JSON_SQL
+from slateworks.sources.catalog import path_exists
 from slateworks.sources.landing import parse_json
 from slateworks.sources.schemas import SALARY_SCHEMA, SLATE_SCHEMA
 from slateworks.sources.sinks import write_snapshot
@@ -191,6 +192,23 @@ def store_salary_snapshots(salary_docs: DataFrame, slates: DataFrame, path: str)
     write_snapshot(salary_snapshots(salary_docs, slates), path, partition_by=("snapshot_id", "draftGroupId"))
 
 
+def store_new_salary_snapshots(spark: SparkSession, salary_docs: DataFrame, slates: DataFrame, path: str) -> None:
+    """Incremental salary job: store only the main-slate lists whose snapshot
+    partition (fetch time, draft group) is not stored yet.
+
+    The stored partition values are read without data columns and
+    anti-joined with the candidate lists before any body is parsed, so a
+    daily run parses the day's new lists, not every list of the archive.
+    """
+    lists = main_slate_lists(salary_docs, slates).withColumn("_sid", utc_format("fetched_at", SNAPSHOT_ID))
+    if path_exists(spark, path):
+        stored = read_snapshots(spark, path).select(
+            F.col("snapshot_id").alias("_sid"), F.col("draftGroupId").alias("unit")
+        ).distinct()
+        lists = lists.join(stored, ["_sid", "unit"], "left_anti")
+    write_snapshot(snapshot_rows(lists.drop("_sid")), path, partition_by=("snapshot_id", "draftGroupId"))
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Stored salary snapshots with their partition columns read as text."""
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)

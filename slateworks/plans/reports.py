@@ -149,7 +149,7 @@ def daily_boards_run(
         )
     odds.load_new_polls(spark, archive.table("odds_polls"), f"{store}/odds")
     snapshots = f"{store}/salary_snapshots"
-    fantasy.store_salary_snapshots(archive.table("salary_docs"), archive.table("slate_docs"), snapshots)
+    fantasy.store_new_salary_snapshots(spark, archive.table("salary_docs"), archive.table("slate_docs"), snapshots)
 
     xref = archive.table("team_xref")
     history = {name: odds.read_history(spark, f"{store}/odds", name) for name in odds.HISTORY_TABLES}
