@@ -39,15 +39,50 @@ def _as_of_column(as_of) -> Column:
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
+# A source's newest fetch with content is first looked for within this span
+# (one day, in microseconds) before its newest fetch of any kind.
+RECENT_SPAN_MICROS = 86_400_000_000
+
+
+def _newest_micros(parts: dict[str, DataFrame]) -> dict[str, int | None]:
+    """Per named table, the greatest ``fetched_at`` in epoch microseconds, in one job."""
+    aggs = [
+        df.agg(F.max(F.unix_micros("fetched_at")).alias("micros")).select(F.lit(name).alias("source"), "micros")
+        for name, df in parts.items()
+    ]
+    return {r["source"]: r["micros"] for r in union_all(aggs).collect()}
+
+
 def last_fetches(archive: Archive, as_of=None) -> DataFrame:
-    """Per source, the greatest ``fetched_at`` with content, not after ``as_of``."""
-    parts = []
-    for name, text in FRESHNESS_SOURCES.items():
-        rows = archive.table(name).where(F.col(text).isNotNull())
-        if as_of is not None:
-            rows = rows.where(F.col("fetched_at") <= _as_of_column(as_of))
-        parts.append(rows.agg(F.max("fetched_at").alias("last_fetched_at")).select(F.lit(name).alias("source"), "last_fetched_at"))
-    return union_all(parts)
+    """Per source, the greatest ``fetched_at`` with content, not after ``as_of``.
+
+    Content lives in the document column, which holds nearly all of an
+    archive's bytes, so it is read as little as possible: the newest fetch of
+    any kind comes from ``fetched_at`` alone; content is then looked for only
+    in the day before it (the ``fetched_at`` filter is pushed to the Parquet
+    scan); the whole column is read only for a source with no content in that
+    day.  Each step is one small job whose few values come back to the driver.
+    """
+    tables = {}
+    for name in FRESHNESS_SOURCES:
+        t = archive.table(name)
+        tables[name] = t if as_of is None else t.where(F.col("fetched_at") <= _as_of_column(as_of))
+    newest = _newest_micros(tables)
+    recent = {
+        name: t.where(F.col(FRESHNESS_SOURCES[name]).isNotNull())
+        .where(F.col("fetched_at") >= F.timestamp_micros(F.lit(newest[name] - RECENT_SPAN_MICROS)))
+        for name, t in tables.items()
+        if newest[name] is not None
+    }
+    last = _newest_micros(recent) if recent else {}
+    missing = {name: t.where(F.col(FRESHNESS_SOURCES[name]).isNotNull()) for name, t in tables.items()
+               if newest[name] is not None and last.get(name) is None}
+    if missing:
+        last.update(_newest_micros(missing))
+    rows = [(name, last.get(name)) for name in FRESHNESS_SOURCES]
+    return archive.spark.createDataFrame(rows, "source string, micros long").select(
+        "source", F.timestamp_micros("micros").alias("last_fetched_at")
+    )
 
 
 def archive_clock(archive: Archive) -> Column:
