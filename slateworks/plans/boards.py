@@ -193,7 +193,8 @@ def build_game_board(
     """The game board from the normalised tables and the outcome history."""
     slate = slate_games(games, dates)
     links = event_game_links(event_competitors, events, xref, slate)
-    return game_board(slate, matchups, links, events, event_lines(latest_prices(outcomes)))
+    linked = outcomes.join(links.select("event_id").distinct(), "event_id", "left_semi")
+    return game_board(slate, matchups, links, events, event_lines(latest_prices(linked)))
 
 
 def unmapped_teams(matchups: DataFrame, xref: DataFrame) -> DataFrame:
