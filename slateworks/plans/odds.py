@@ -87,6 +87,13 @@ CHANGE_IDENTITY = [
 ]
 
 HISTORY_TABLES = ("competitors", "events", "event_competitors", "outcomes")
+# The key column with many values that narrows the stored keys an append compares.
+HISTORY_NARROW_KEYS = {
+    "competitors": "competitor_id",
+    "events": "event_id",
+    "event_competitors": "event_id",
+    "outcomes": "event_id",
+}
 HISTORY_KEYS = {
     "competitors": COMPETITOR_KEY,
     "events": EVENT_KEY,
@@ -504,6 +511,7 @@ def load_odds_history(
             paths[name],
             HISTORY_KEYS[name],
             partition_by=["seen_date"],
+            narrow_by=HISTORY_NARROW_KEYS[name],
         )
     return paths
 

@@ -46,11 +46,24 @@ def null_safe_anti_join(batch: DataFrame, history: DataFrame, keys: Sequence[str
     return batch.join(hist, cond, "left_anti")
 
 
-def unseen_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` with keys not yet stored at ``path``; missing history counts as empty."""
+def unseen_rows(
+    spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], narrow_by: str | None = None
+) -> DataFrame:
+    """Rows of ``batch`` with keys not yet stored at ``path``; missing history counts as empty.
+
+    ``narrow_by`` names a key column with many values (such as an event id).
+    The stored keys are then first semi-joined with the batch's distinct values
+    of it (NULL matching NULL), so the anti-join shuffles only the history of
+    what the batch touches, not the whole table.  The distinct values are a
+    small table that adaptive execution broadcasts when it measures it small.
+    """
     if not path_exists(spark, path):
         return batch
-    return null_safe_anti_join(batch, spark.read.parquet(path), keys)
+    history = spark.read.parquet(path).select(*keys)
+    if narrow_by is not None:
+        touched = batch.select(F.col(narrow_by).alias("_narrow")).distinct()
+        history = history.join(touched, history[narrow_by].eqNullSafe(touched["_narrow"]), "left_semi")
+    return null_safe_anti_join(batch, history, keys)
 
 
 def append_new(
@@ -59,12 +72,14 @@ def append_new(
     path: str,
     keys: Sequence[str],
     partition_by: Sequence[str] = (),
+    narrow_by: str | None = None,
 ) -> None:
     """Append the rows of ``batch`` whose key is not in the history at ``path``.
 
-    Only history's key columns are read.  Assumes one writer per table.
+    Only history's key columns are read (see :func:`unseen_rows` for
+    ``narrow_by``).  Assumes one writer per table.
     """
-    delta = unseen_rows(spark, batch, path, keys)
+    delta = unseen_rows(spark, batch, path, keys, narrow_by)
     writer = delta.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

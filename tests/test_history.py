@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coupons import POLL_SCHEMA, poll, price_coupon, worked_coupon
 from slateworks.operators.history import changes_between_polls
 from slateworks.plans import odds
+from slateworks.sources.sinks import append_new, unseen_rows
 
 # One outcome polled five times with the same price id (prices made up).
 MOVES = [("1.90", "-4.5"), ("1.90", "-4.5"), ("1.90", "-5.5"), ("1.80", "-5.5"), ("1.90", "-5.5")]
@@ -151,3 +152,12 @@ def test_incremental_load_reads_only_polls_landed_since_the_last_load(spark, scr
     prices = {r["price_decimal"] for r in odds.read_history(spark, f"{scratch}/odds", "outcomes").collect()}
     assert prices == {"1.90", "1.80", "1.70", "1.60"}
     assert spark.read.parquet(f"{scratch}/odds/load_log").count() == 2
+
+
+def test_narrowed_append_treats_null_ids_as_equal(spark, scratch):
+    schema = "event_id string, outcome_id string, price string"
+    stored = spark.createDataFrame([(None, "o1", "1.5"), ("e1", "o2", "2.0")], schema)
+    append_new(spark, stored, f"{scratch}/h", ["event_id", "outcome_id"], narrow_by="event_id")
+    batch = spark.createDataFrame([(None, "o1", "1.6"), ("e1", "o2", "2.1"), ("e2", "o3", "1.9"), (None, "o4", "1.1")], schema)
+    new = {(r["event_id"], r["outcome_id"]) for r in unseen_rows(spark, batch, f"{scratch}/h", ["event_id", "outcome_id"], "event_id").collect()}
+    assert new == {("e2", "o3"), (None, "o4")}
