@@ -11,10 +11,27 @@ from pyspark.sql import functions as F
 
 from slateworks.runtime import run_folder
 
-#: Most entries that a worker's cache of words holds before it starts anew.
+#: Most entries of a worker's cache of words.
 CACHE_ENTRIES = 400_000
 
 
+class WordCache(dict):
+    """``value(word)`` for the words seen so far; the words of a corpus repeat.
+
+    A full cache drops the half that came last: frequent words come first.
+    """
+
+    def __init__(self, value: Callable[[Any], Any], entries: int = CACHE_ENTRIES):
+        self._value, self._entries = value, entries
+
+    def __missing__(self, word: Any) -> Any:
+        if len(self) >= self._entries:
+            for _ in range(self._entries // 2):
+                self.popitem()
+        self[word] = found = self._value(word)
+        return found
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The stored table ``name`` of the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

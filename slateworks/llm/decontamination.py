@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.common import CACHE_ENTRIES, per_text, stored
+from slateworks.llm.common import WordCache, per_text, stored
 
 WINDOW = 10
 SHINGLE = 3
@@ -37,14 +37,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        self[word] = hashed = xxhash.xxh64_intdigest(word)
-        return hashed
-
-
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` words (1 to 3), from the words' hashes."""
     runs = max(0, len(hashes) - size + 1)
@@ -57,7 +49,7 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every window of every item with each of its shingles and their place."""
-    known = _WordHashes()
+    known = WordCache(xxhash.xxh64_intdigest)
     for batch in batches:
         rows = []
         for item, text in zip(batch["item"], batch["text"]):
@@ -96,7 +88,7 @@ def benchmark_windows(items: DataFrame, key: str = "item_id", text: str = "text"
 
 def _finder(model: tuple[np.ndarray, list[int]]) -> Callable[[str], tuple]:
     """Scan of a text for shingles that may be the rarest one of a window, with the words around them."""
-    (slots, sizes), known = model, _WordHashes()
+    (slots, sizes), known = model, WordCache(xxhash.xxh64_intdigest)
 
     def scan(text: str) -> tuple:
         words = words_of(text)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.common import CACHE_ENTRIES, per_text, sample_by_key
+from slateworks.llm.common import WordCache, per_text, sample_by_key
 
 BUCKETS = 1 << 12
 _ENDS = re.compile(r"[.!?…。！？]+(?:\s|$)")
@@ -92,14 +92,9 @@ def _form(word: str) -> str:
     return form
 
 
-class _Buckets(dict):
-    """Bucket of each word's form."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        self[word] = bucket = zlib.crc32(_form(word).encode("utf-8", "replace")) % (BUCKETS - 2)
-        return bucket
+def bucket_of(word: str) -> int:
+    """Feature number of a word's form."""
+    return zlib.crc32(_form(word).encode("utf-8", "replace")) % (BUCKETS - 2)
 
 
 def hashed_features(text: str, buckets: dict[str, int]) -> np.ndarray:
@@ -143,7 +138,7 @@ def train(docs: DataFrame, rows: int = 4_000, letters: int = 20_000, key: str =
     sample = sample_by_key(docs.where(F.length(text) <= letters).select(key, text), key, rows)
     texts = [row[text] for row in sample.toLocalIterator()]
     if texts:
-        buckets = _Buckets()
+        buckets = WordCache(bucket_of)
         x = np.stack([hashed_features(body, buckets) for body in texts])
         model["weights"] = fit_scorer(x, _labels(texts, model))
     else:
@@ -153,7 +148,7 @@ def train(docs: DataFrame, rows: int = 4_000, letters: int = 20_000, key: str =
 
 def scorer(weights: np.ndarray) -> Callable[[str], tuple[float]]:
     """Function from a text to the probability that it is good."""
-    buckets = _Buckets()
+    buckets = WordCache(bucket_of)
 
     def score(text: str) -> tuple[float]:
         if not text.strip():

@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.common import CACHE_ENTRIES, per_text
+from slateworks.llm.common import CACHE_ENTRIES, WordCache, per_text
 
 SPACE = "▁"  # stands for a blank in pieces
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def _packed(counts: list[int]) -> Sequence[int]:
+    """Rising counts in as little memory as they need."""
+    return bytes(counts) if counts[-1] < 256 else tuple(counts)
+
+
 class PrefixCounter:
     """Token counts of texts and their prefixes for one SentencePiece BPE model."""
 
@@ -39,40 +44,36 @@ class PrefixCounter:
         for piece in self._pieces:
             lengths.setdefault(piece[-2:], set()).add(len(piece))
         self._lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
-        self._fits: dict[tuple[str, str], bool] = {}
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._apart = WordCache(self._stay_apart)
+        self._known = WordCache(self._unit_counts, 2 * CACHE_ENTRIES)
 
-    def _stay_apart(self, last: str, piece: str) -> bool:
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
         """Whether two pieces remain as they are when both are encoded together."""
+        last, piece = pair
         if not last or (last[-1], piece[0]) not in self._joined:
             return True
         # A line break is in no piece, so it shields the pair from the blank that the encoder puts first.
         return self._encoder.encode("\n" + last + piece)[2:] == [self._pieces[last], self._pieces[piece]]
 
-    def _part_counts(self, part: str) -> tuple[int, ...]:
+    def _part_counts(self, part: str) -> Sequence[int]:
         """Tokens of each non-empty prefix of a part of a word."""
-        counts, last, fits = [0], [""], self._fits
+        counts, last = [0], [""]
+        pieces, lengths, apart = self._pieces, self._lengths, self._apart
         for end in range(1, len(part) + 1):
-            for length in self._lengths.get(part[max(0, end - 2) : end], ()) if end > 1 else ():
-                if length <= end and (piece := part[end - length : end]) in self._pieces:
-                    pair = (last[end - length], piece)
-                    if pair not in fits:
-                        if len(fits) > CACHE_ENTRIES:
-                            fits.clear()
-                        fits[pair] = self._stay_apart(*pair)
-                    if fits[pair]:
+            for length in lengths.get(part[end - 2 : end], ()) if end > 1 else ():
+                if length <= end and (piece := part[end - length : end]) in pieces:
+                    if apart[last[end - length], piece]:
+                        counts.append(counts[end - length] + 1)
+                        last.append(piece)
                         break
             else:
                 piece = part[end - 1]
-            if piece in self._pieces:
-                counts.append(counts[end - len(piece)] + 1)
-                last.append(piece)
-            else:  # a letter without a piece is encoded as its bytes, which join nothing
-                counts.append(counts[-1] + len(piece.encode("utf-8", "replace")))
-                last.append("")
-        return tuple(counts[1:])
-
-    def _unit_counts(self, unit: str) -> tuple[int, ...]:
+                known = piece in pieces  # else it is encoded as its bytes, which join nothing
+                counts.append(counts[-1] + (1 if known else len(piece.encode("utf-8", "replace"))))
+                last.append(piece if known else "")
+        return _packed(counts[1:])
+
+    def _unit_counts(self, unit: str) -> Sequence[int]:
         """Tokens of each non-empty prefix of a word with its leading blanks.
 
         The word is cut where no piece has the two letters side by side, as
@@ -84,32 +85,22 @@ class PrefixCounter:
         counts: list[int] = []
         for start, end in zip([0, *cuts], [*cuts, len(unit)]):
             before = counts[-1] if counts else 0
-            counts += [before + count for count in self.counts(unit[start:end])]
-        return tuple(counts)
+            counts += [before + count for count in self._known[unit[start:end]]]
+        return _packed(counts)
 
     def _units(self, text: str) -> list[str]:
         return _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    def counts(self, unit: str) -> tuple[int, ...]:
-        """Cached counts of a word's prefixes; the words of a corpus repeat."""
-        found = self._known.get(unit)
-        if found is None:
-            found = self._unit_counts(unit)
-            if len(self._known) > CACHE_ENTRIES:
-                self._known.clear()
-            if len(unit) <= 64:
-                self._known[unit] = found
-        return found
-
     def count(self, text: str) -> int:
         """Tokens of the whole text, the count of its longest prefix."""
-        return sum([self.counts(unit)[-1] for unit in self._units(text)])
+        known = self._known
+        return sum([known[unit][-1] for unit in self._units(text)])
 
     def prefix_counts(self, text: str) -> list[int]:
         """Tokens of the prefixes of 0, 1, 2, ... letters, each as if encoded alone."""
         out, before = [0], 0
         for unit in self._units(text):
-            out += [before + count for count in self.counts(unit)]
+            out += [before + count for count in self._known[unit]]
             before = out[-1]
         return [0, *out[2:]]  # the first blank is not part of the text
 

@@ -10,28 +10,26 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.common import CACHE_ENTRIES, per_text, sample_by_key
+from slateworks.llm.common import WordCache, per_text, sample_by_key
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
-@lru_cache(CACHE_ENTRIES)
 def grams_of(word: str) -> set[str]:
     """Runs of four letters of a word, its ends marked by blanks.  They also catch inflected and altered words."""
     padded = f" {word} "
     return {padded[i : i + 4] for i in range(max(1, len(padded) - 3))}
 
 
-def features(text: str) -> set[str]:
-    """Different letter runs of the lower-cased words of a text."""
-    return set().union(*map(grams_of, set(_WORDS.findall(text.lower()))))
+def features(text: str, grams: dict[str, Iterable[str]]) -> set[str]:
+    """Different letter runs in the lower-cased words of a text, looked up by word in ``grams``."""
+    return set().union(*map(grams.__getitem__, set(_WORDS.findall(text.lower()))))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -93,8 +91,9 @@ def train(
         return None
     ids = F.broadcast(sample_by_key(labels.where(F.col(label) == 1).select(key), key, toxic_rows).distinct())
     short = docs.where(F.length(text) <= letters).select(key, text)
-    toxic = [features(row[text]) for row in short.join(ids, key).toLocalIterator()]
-    unlabelled = [features(row[text]) for row in sample_by_key(short, key, unlabelled_rows).toLocalIterator()]
+    grams = WordCache(grams_of)
+    toxic = [features(row[text], grams) for row in short.join(ids, key).toLocalIterator()]
+    unlabelled = [features(row[text], grams) for row in sample_by_key(short, key, unlabelled_rows).toLocalIterator()]
     return fit(toxic, unlabelled, float(counts[0])) if toxic and unlabelled else None
 
 
@@ -102,20 +101,11 @@ def scorer(model: dict) -> Callable[[str], tuple[float]]:
     """Function from a text to the probability that it is toxic."""
     weights, bias = model["weights"], model["bias"]
 
-    class Known(dict):
-        """Weighted features of the words seen so far."""
-
-        def __missing__(self, word: str) -> tuple[str, ...]:
-            if len(self) > CACHE_ENTRIES:
-                self.clear()
-            self[word] = found = tuple(gram for gram in grams_of(word) if gram in weights)
-            return found
-
-    known = Known()
+    known = WordCache(lambda word: tuple(gram for gram in grams_of(word) if gram in weights))
 
     def score(text: str) -> tuple[float]:
-        found = set().union(*map(known.__getitem__, set(_WORDS.findall(text.lower()))))
-        return (float(_sigmoid(np.float64(bias + sum(weights[gram] for gram in sorted(found))))),)
+        found = sorted(features(text, known))
+        return (float(_sigmoid(np.float64(bias + sum(weights[gram] for gram in found)))),)
 
     return score
 
