@@ -163,6 +163,11 @@ def game_board(spark: SparkSession, root: str, dates=None) -> DataFrame:
     )
 
 
+def game_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every price or handicap step of each linked game's full-game lines."""
+    return odds.game_line_history(_odds_polls(spark, root), event_game_links(spark, root))
+
+
 def unmapped_teams(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled teams the crosswalk cannot translate."""
     a = Archive(spark, root)
@@ -214,6 +219,11 @@ def roster_fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     return rosters.roster_fetch_failures(a.table("roster_docs"), a.table("roster_pages"))
 
 
+def roster_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Players who changed teams between roster fetches."""
+    return rosters.roster_moves(Archive(spark, root).table("roster_docs"))
+
+
 def depth_slots(spark: SparkSession, root: str) -> DataFrame:
     """Depth-chart slots of every depth page."""
     return rosters.depth_slots(Archive(spark, root).table("depth_pages"))

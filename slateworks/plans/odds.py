@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from slateworks.functions.text import PERIOD_TAGS, canonical_matchup, local_id, strip_prefix, strip_rank, utrim
 from slateworks.functions.time import epoch_ms, utc_format
 from slateworks.operators.history import changes_between_polls, first_landed, first_seen, latest_per_key
+from slateworks.runtime import stored
 from slateworks.sources.catalog import path_exists
 from slateworks.sources.landing import distinct_payloads, parse_json, parse_status
 from slateworks.sources.schemas import COUPON_EVENTS_SCHEMA, COUPON_SCHEMA
@@ -246,13 +247,13 @@ def pregame_lines(polls: DataFrame, league: str = LEAGUE) -> DataFrame:
 def rejected_payloads(polls: DataFrame) -> DataFrame:
     """Landed coupons that cannot be parsed: ``missing`` (NULL body) or ``unparseable``.
 
-    Filtering comes first, so only rejected rows are de-duplicated.
+    Filtering comes first, so only the ids and reasons of rejected rows are shuffled to drop copies.
     """
     parsed = parse_json(polls, COUPON_EVENTS_SCHEMA, array=True)
     rejected = parsed.select("payload_id", "unit", "fetched_at", parse_status().alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    return distinct_payloads(rejected)
+    return rejected.dropDuplicates(["payload_id"])
 
 
 def event_competitor_rows(
@@ -426,6 +427,38 @@ def odds_price_changes(polls: DataFrame, league: str = LEAGUE) -> DataFrame:
     )
 
 
+# Full-game lines of the line history: the market and its two sides, the first named by an outcome type.
+LINE_SIDES = {"Moneyline": ("H", "home", "away"), "Point Spread": ("H", "home", "away"), "Total": ("O", "over", "under")}
+LINE_IDENTITY = ["gameId", "event_id", "market", "side", "outcome_id"]
+
+
+def game_line_history(polls: DataFrame, links: DataFrame, league: str = LEAGUE) -> DataFrame:
+    """Every step in price or handicap of each linked game's full-game lines.
+
+    ``links`` has ``gameId, event_id``.  A line has one row per price at its
+    first poll, and at each poll whose set of prices differs from that of the
+    last poll before it; moves back to an earlier price are kept.  Prices that
+    are not numbers are passed over.
+    """
+    market, kind = F.col("market_description"), F.col("outcome_type")
+    side = F.lit(None).cast("string")
+    for name, (first_type, first, second) in LINE_SIDES.items():
+        side = F.when((market == name) & kind.isNotNull(), F.when(kind == first_type, first).otherwise(second)).otherwise(side)
+    lines = (
+        outcome_rows(polls, league)
+        .where((F.col("period_description") == "Game") & market.isin(*LINE_SIDES))
+        .select(
+            "event_id", market.alias("market"), side.alias("side"), "outcome_id", "fetched_at",
+            F.expr("try_cast(price_decimal AS double)").alias("odds"),
+            F.expr("try_cast(price_handicap AS double)").alias("handicap"),
+        )
+        .where("side IS NOT NULL AND odds IS NOT NULL")
+        .join(links.select("gameId", "event_id").distinct(), "event_id")
+    )
+    steps = changes_between_polls(lines, LINE_IDENTITY, ["odds", "handicap"])
+    return steps.select("gameId", "event_id", "market", "side", "outcome_id", "timestamp", "odds", "handicap").distinct()
+
+
 LATEST_PRICE_COLUMNS = PRICE_IDENTITY + PRICE_COLUMNS + ["market_competitor_detail", "timestamp"]
 
 
@@ -499,58 +532,64 @@ def load_odds_history(
 
     Writes unparseable payloads to ``<root>/rejected_payloads`` and the
     unseen keys of the four history tables to ``<root>/<table>``, each
-    partitioned by first-seen date.  Missing history counts as empty; a
+    partitioned by league link (except the bridge, which has none) and
+    first-seen date.  Missing history counts as empty; a
     rerun or a replayed poll adds nothing.  Returns table paths by name.
     """
     paths = {name: f"{root}/{name}" for name in ("rejected_payloads",) + HISTORY_TABLES}
     append_new(spark, rejected_payloads(polls), paths["rejected_payloads"], ["payload_id"])
     for name, df in odds_history_tables(polls, league, landed_order).items():
+        league_link = {"league": F.col("path_link")} if "path_link" in df.columns else {}
         append_new(
             spark,
-            df.withColumn("seen_date", seen_date()),
+            df.withColumns({**league_link, "seen_date": seen_date()}),
             paths[name],
             HISTORY_KEYS[name],
-            partition_by=["seen_date"],
+            partition_by=[*league_link, "seen_date"],
             narrow_by=HISTORY_NARROW_KEYS[name],
         )
     return paths
 
 
-# Folder (under the history root) that records how far earlier loads read.
+# Folder (under the history root) that records which polls were loaded for which league.
 LOAD_LOG = "load_log"
+EVERY_LEAGUE = "*"
 
 
-def loaded_through(spark: SparkSession, root: str) -> int | None:
-    """The newest ``landed_at`` (epoch microseconds) of the polls loaded by
-    :func:`load_new_polls` into the history at ``root``; None before the first load."""
+def unloaded_polls(spark: SparkSession, polls: DataFrame, root: str, league: str | None = LEAGUE) -> DataFrame:
+    """``payload_id, landed_at`` of the polls that no earlier load of ``league`` has read."""
+    ids = polls.select("payload_id", "landed_at")
     log = f"{root}/{LOAD_LOG}"
     if not path_exists(spark, log):
-        return None
-    return spark.read.parquet(log).agg(F.max(F.unix_micros("landed_through"))).first()[0]
+        return ids
+    loaded = spark.read.parquet(log).where(F.col("of_league") == (league or EVERY_LEAGUE))
+    return ids.join(loaded.select("payload_id"), "payload_id", "left_anti")
 
 
 def load_new_polls(spark: SparkSession, polls: DataFrame, root: str, league: str | None = LEAGUE) -> dict[str, str]:
-    """Incremental odds history job: load only the polls that landed at or after
-    the newest ``landed_at`` of earlier loads, then record this batch's newest.
-
-    Landed polls are stored in landing order, so the ``landed_at`` filter is
-    pushed to the Parquet scan and skips whole row groups: a daily run reads
-    what landed since the previous run, not the archive.  Polls at the
-    boundary time are read again; the appends are idempotent, so they add
-    nothing.  The log is written after the history, so a run that fails in
-    between is simply repeated.
+    """Incremental odds history job: load the polls that earlier loads have not read, however late they landed.
+
+    Loaded polls are known by their ids in a log, per league.  The landing times
+    of the new ones bound what is read: that filter is pushed to the Parquet
+    scan and skips whole row groups, so a daily run reads the bodies of the last
+    day, not of the archive.  Known polls within the span are read again; the
+    appends are idempotent, so they add nothing.  The log is written after the
+    history, so a run that fails in between is simply repeated.
     """
-    since = loaded_through(spark, root)
-    batch = polls if since is None else polls.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
+    new = stored(unloaded_polls(spark, polls, root, league).distinct(), "new-polls")
+    first, last = new.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+    if first is None:
+        batch = polls.limit(0)
+    else:
+        batch = polls.where(F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
     paths = load_odds_history(spark, batch, root, league)
-    newest = batch.agg(F.max("landed_at").alias("landed_through")).where(F.col("landed_through").isNotNull())
-    newest.write.mode("append").parquet(f"{root}/{LOAD_LOG}")
+    new.select("payload_id", F.lit(league or EVERY_LEAGUE).alias("of_league")).write.mode("append").parquet(f"{root}/{LOAD_LOG}")
     return {**paths, LOAD_LOG: f"{root}/{LOAD_LOG}"}
 
 
 def read_history(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored history table without its partition column."""
-    return spark.read.parquet(f"{root}/{name}").drop("seen_date")
+    """A stored history table without its partition columns."""
+    return spark.read.parquet(f"{root}/{name}").drop("league", "seen_date")
 
 
 # DuckDB statement of the competitor history over ``odds_polls``; used to

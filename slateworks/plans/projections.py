@@ -34,6 +34,9 @@ SCORING_RULES: dict[str, tuple[str, str | None, str | None]] = {
     "Touchdowns": ("6", None, None),
 }
 POINTS_TYPE = "decimal(18,4)"
+# Projected values and rule entries, exact when multiplied.
+VALUE_TYPE = "decimal(24,10)"
+RULE_TYPE = "decimal(8,4)"
 
 # The salary list of the value board: the newest list with this sport.
 VALUE_SPORT = "NFL"
@@ -90,22 +93,23 @@ def _rule_expr(title: Column, rules: Mapping[str, tuple], index: int) -> Column:
         value = rule[index]
         if value is None:
             continue
-        lit = F.lit(value).cast(POINTS_TYPE)
+        lit = F.lit(value).cast(RULE_TYPE)
         out = F.when(title == stat, lit) if out is None else out.when(title == stat, lit)
-    return out if out is not None else F.lit(None).cast(POINTS_TYPE)
+    return out if out is not None else F.lit(None).cast(RULE_TYPE)
 
 
 def stat_points(rows: DataFrame, rules: Mapping[str, tuple] = SCORING_RULES) -> DataFrame:
     """Points of each listed stat row: value times weight, plus a bonus above the threshold.
 
-    A NULL projection counts as 0; unlisted stats are dropped.
+    A NULL projection counts as 0; unlisted stats are dropped.  Nothing is
+    rounded yet: a value just above the threshold earns the bonus.
     """
     title = F.col("stat_title")
-    value = F.coalesce(F.col("calculated"), F.lit(0.0)).cast(POINTS_TYPE)
+    value = F.coalesce(F.col("calculated"), F.lit(0.0))
     weight = _rule_expr(title, rules, 0)
     threshold = _rule_expr(title, rules, 1)
     bonus = _rule_expr(title, rules, 2)
-    points = value * weight + F.when(threshold.isNotNull() & (value > threshold), bonus).otherwise(F.lit(0))
+    points = value.cast(VALUE_TYPE) * weight + F.when(threshold.isNotNull() & (value > threshold), bonus).otherwise(F.lit(0))
     return rows.where(title.isin(list(rules))).withColumn("stat_points", points)
 
 

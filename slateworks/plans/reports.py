@@ -1,15 +1,14 @@
 """Freshness report, the exported report and the daily boards run.
 
-The daily run reproduces a data team's morning job on a cluster: it checks
-which sources are stale, refreshes the stored tables (schedule and rosters
-when stale; the odds history from the polls landed since the previous run and
-the salary snapshots always), builds the game board and the roster board for
+The daily run reproduces a data team's morning job on a cluster: it refreshes
+the stored tables that the archive has newer fetches for (schedule and rosters;
+the odds history from the polls not loaded yet and the new salary snapshots), builds the game board and the roster board for
 a date from the stored tables, and exports both as one timestamped report.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +30,19 @@ FRESHNESS_SOURCES = {
     "projection_docs": "body",
     "depth_pages": "html",
 }
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 GAME_SHEET = "gameInfo"
 ROSTER_SHEET = "rosterInfo"
 
 
+def _utc(as_of: datetime) -> datetime:
+    return as_of.replace(tzinfo=timezone.utc) if as_of.tzinfo is None else as_of.astimezone(timezone.utc)
+
+
 def _as_of_column(as_of) -> Column:
+    """A time as a Column; a datetime without a zone is in UTC, whatever the zone of the driver."""
+    if isinstance(as_of, datetime):
+        return F.timestamp_micros(F.lit((_utc(as_of) - EPOCH) // timedelta(microseconds=1)))
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
@@ -111,20 +118,15 @@ def source_freshness(archive: Archive, as_of=None, ttl_days: float = 1.0, force:
 
 def report_id_of(as_of: datetime) -> str:
     """Report folder name: ``as_of`` in UTC as ``yyyyMMddHHmmss``."""
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=timezone.utc)
-    return as_of.astimezone(timezone.utc).strftime("%Y%m%d%H%M%S")
+    return _utc(as_of).strftime("%Y%m%d%H%M%S")
 
 
 def resolve_as_of(archive: Archive, as_of: datetime | None) -> datetime:
     """``as_of``, or the archive's newest fetch time (one scalar read on the driver)."""
     if as_of is not None:
         return as_of
-    row = last_fetches(archive).agg(F.max("last_fetched_at").alias("t")).first()
-    value = row["t"] if row is not None else None
-    if value is None:
-        return datetime.now(timezone.utc)
-    return value if value.tzinfo is not None else value.replace(tzinfo=timezone.utc)
+    micros = last_fetches(archive).agg(F.max(F.unix_micros("last_fetched_at"))).first()[0]
+    return datetime.now(timezone.utc) if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
 def write_report(
@@ -147,11 +149,22 @@ def write_report(
 
 def day_before_or_at(games: DataFrame, as_of: datetime) -> Column:
     """Predicate for the latest game date on or before the business date of ``as_of``."""
-    day = business_date(F.lit(as_of).cast("timestamp"))
+    day = business_date(_as_of_column(as_of))
     latest = games.where(F.col("game_date") <= day).select(F.max("game_date")).scalar()
     return F.col("game_date") == latest
 
 
+# Sources of the stored league tables, and the folder that records the newest fetch each was built from.
+LEAGUE_SOURCES = ("schedule_docs", "roster_docs", "roster_pages", "depth_pages")
+FETCH_LOG = "fetch_log"
+
+
+def fetches_used(spark: SparkSession, store: str) -> dict[str, int | None]:
+    """Per source, the newest fetch (epoch microseconds) behind the stored league tables; empty before the first run."""
+    log = f"{store}/{FETCH_LOG}"
+    return {r["source"]: r["micros"] for r in spark.read.parquet(log).collect()} if path_exists(spark, log) else {}
+
+
 def daily_boards_run(
     spark: SparkSession,
     archive: Archive,
@@ -160,31 +173,36 @@ def daily_boards_run(
     as_of: datetime | None = None,
     dates=None,
     force: bool = False,
-    ttl_days: float = 1.0,
 ) -> DataFrame:
-    """Refresh stale stored tables, build both boards for a date and export them.
+    """Refresh outdated stored tables, build both boards for a date and export them.
+
+    A stored table is outdated when a newer fetch of one of its sources has
+    landed since it was written, however recent that was.  Nothing fetched after
+    ``as_of`` is used for the refresh.
 
     ``store`` holds the stored tables; ``dates`` defaults to the latest game
     date on or before the business date of ``as_of`` (default: the archive's
     newest fetch).  Returns the report summary.
     """
     as_of = resolve_as_of(archive, as_of)
-    stale = {
-        r["source"]: bool(r["stale"])
-        for r in source_freshness(archive, as_of, ttl_days, force).select("source", "stale").collect()
-    }
-    docs = archive.table("schedule_docs")
-    if stale.get("schedule_docs", True) or not path_exists(spark, f"{store}/games"):
-        schedule.store_schedule(spark, docs, store)
+
+    def landed(name: str) -> DataFrame:
+        return archive.table(name).where(F.col("fetched_at") <= _as_of_column(as_of))
+
+    newest = _newest_micros({name: landed(name) for name in LEAGUE_SOURCES})
+    used = fetches_used(spark, store)
+    outdated = {name for name in LEAGUE_SOURCES if force or name not in used or newest[name] != used[name]}
+    if outdated & {"schedule_docs"}:
+        schedule.store_schedule(spark, landed("schedule_docs"), store)
     games = spark.read.parquet(f"{store}/games")
     matchups = spark.read.parquet(f"{store}/matchups")
-    if stale.get("roster_docs", True) or stale.get("depth_pages", True) or not path_exists(spark, f"{store}/rosters"):
-        rosters.store_rosters(
-            spark, archive.table("roster_docs"), archive.table("roster_pages"), archive.table("depth_pages"), matchups, store
-        )
-    odds.load_new_polls(spark, archive.table("odds_polls"), f"{store}/odds")
+    if outdated:
+        roster_sources = (landed(name) for name in ("roster_docs", "roster_pages", "depth_pages"))
+        rosters.store_rosters(spark, *roster_sources, matchups, store)
+        spark.createDataFrame(list(newest.items()), "source string, micros long").write.mode("overwrite").parquet(f"{store}/{FETCH_LOG}")
+    odds.load_new_polls(spark, landed("odds_polls"), f"{store}/odds")
     snapshots = f"{store}/salary_snapshots"
-    fantasy.store_new_salary_snapshots(spark, archive.table("salary_docs"), archive.table("slate_docs"), snapshots)
+    fantasy.store_new_salary_snapshots(spark, landed("salary_docs"), landed("slate_docs"), snapshots)
 
     xref = archive.table("team_xref")
     history = {name: odds.read_history(spark, f"{store}/odds", name) for name in odds.HISTORY_TABLES}

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slateworks.functions.text import parse_depth_slot, split_name, surrogate_id
 from slateworks.functions.time import parse_long_date
 from slateworks.sources.html import page_tables
-from slateworks.sources.landing import EMPTY, MISSING, UNPARSEABLE, parse_json
+from slateworks.sources.landing import EMPTY, MISSING, UNPARSEABLE, parse_json, parse_once
 from slateworks.sources.schemas import ROSTER_SCHEMA
 from slateworks.sources.sinks import overwrite_table
 
@@ -71,6 +71,31 @@ def roster_json(docs: DataFrame) -> DataFrame:
     )
 
 
+def roster_moves(docs: DataFrame) -> DataFrame:
+    """Players whose team differs from that of the last earlier JSON roster fetch that lists them.
+
+    A player is a ``pid``.  Of several fetches at one instant, the one with the
+    greatest payload id counts, and in it the player's first entry.
+    """
+    parsed = _roster_docs(docs).where(F.col("doc.t.tid").isNotNull())
+    entries = parsed.select(
+        "payload_id", "fetched_at", F.col("doc.t.tid").alias("teamId"), F.col("doc.t.ta").alias("teamTricode"),
+        F.posexplode("doc.t.pl").alias("pos", "p"),
+    ).where(F.col("p.pid").isNotNull())
+    entry = F.struct("payload_id", (-F.col("pos")).alias("place"), "teamId", "teamTricode", "p.fn", "p.ln")
+    listings = entries.groupBy(F.col("p.pid").alias("pid"), "fetched_at").agg(F.max(entry).alias("now"))
+    before = Window.partitionBy("pid").orderBy("fetched_at")
+    listings = listings.withColumns(
+        {"was": F.lag("now").over(before), "last_seen_at": F.lag("fetched_at").over(before)}
+    )
+    return listings.where(F.col("now.teamId") != F.col("was.teamId")).select(
+        "pid", "now.fn", "now.ln",
+        F.col("was.teamId").alias("from_teamId"), F.col("was.teamTricode").alias("from_teamTricode"), "last_seen_at",
+        F.col("now.teamId").alias("to_teamId"), F.col("now.teamTricode").alias("to_teamTricode"),
+        F.col("fetched_at").alias("first_seen_at"),
+    )
+
+
 def roster_fetch_status(docs: DataFrame) -> DataFrame:
     """Every roster fetch with ``reason``: NULL when it yields players, else
     ``missing``, ``unparseable`` or ``empty``."""
@@ -86,7 +111,8 @@ def roster_fetch_status(docs: DataFrame) -> DataFrame:
 def first_table(pages: DataFrame) -> DataFrame:
     """Each page's first table as ``rows`` (NULL-padded), beside the page columns."""
     cols = [c for c in pages.columns if c != "html"]
-    return pages.select(*cols, F.get(page_tables("html"), 0)["rows"].alias("rows")).where(F.col("rows").isNotNull())
+    first = parse_once(pages.select(*cols, F.get(page_tables("html"), 0)["rows"].alias("rows")), "rows")
+    return first.where(F.col("rows").isNotNull())
 
 
 def _cell(header: str) -> Column:
@@ -166,18 +192,29 @@ def current_rosters(docs: DataFrame, pages: DataFrame, matchups: DataFrame) -> D
     return json_rows.select(*ROSTER_COLUMNS).unionByName(html_rows.select(*ROSTER_COLUMNS))
 
 
+def _window_number(ts: str) -> Column:
+    """Number of the fallback window that a time lies in."""
+    return F.floor(F.unix_seconds(ts) / int(FALLBACK_WINDOW.total_seconds()))
+
+
 def roster_fetch_failures(docs: DataFrame, pages: DataFrame) -> DataFrame:
     """Roster fetches that gave no players, and whether an HTML page covers them.
 
     A page covers a failure when it is of the same team, fetched within ten
-    minutes after it, and its first table has a data row.
+    minutes after it, and its first table has a data row.  Pages are matched
+    by team and ten-minute window (their own and the one before), so a team's
+    failures never meet all of its pages.
     """
     failed = roster_fetch_status(docs).where(F.col("reason").isNotNull())
     usable = first_table(pages.select("page_id", "unit", "fetched_at", "html")).where(F.size("rows") >= 2).select(
-        F.col("unit").alias("_unit"), F.col("fetched_at").alias("_page_at")
+        F.col("unit").alias("_unit"),
+        F.col("fetched_at").alias("_page_at"),
+        F.explode(F.array(_window_number("fetched_at"), _window_number("fetched_at") - 1)).alias("_window"),
     )
+    failed = failed.withColumn("_failed_in", _window_number("fetched_at"))
     cond = (
         (failed["unit"] == usable["_unit"])
+        & (failed["_failed_in"] == usable["_window"])
         & (usable["_page_at"] >= failed["fetched_at"])
         & (usable["_page_at"] <= failed["fetched_at"] + F.expr(f"INTERVAL {int(FALLBACK_WINDOW.total_seconds())} SECONDS"))
     )
@@ -201,8 +238,9 @@ def depth_slots(pages: DataFrame) -> DataFrame:
         F.get(F.get(F.col("rows"), 0), 0).alias("team_label"),
         F.explode(F.slice(F.col("rows"), 2, F.greatest(F.size("rows") - 1, F.lit(0)))).alias("_cells"),
     )
+    slots = slots.where(F.get(F.col("_cells"), 0).isNotNull())  # a table row without cells is no slot
     slots = slots.select("page_id", "fetched_at", "table_pos", "team_label", parse_depth_slot(F.get(F.col("_cells"), 0)).alias("s"))
-    return slots.where(F.col("s").isNotNull()).select(
+    return slots.select(
         "page_id", "fetched_at", "table_pos", "team_label", "s.position", "s.depth", "s.player"
     )
 

@@ -84,13 +84,13 @@ def schedule_all_fetches(docs: DataFrame) -> DataFrame:
     """
     games = game_rows(parsed_schedules(docs))
     per_fetch = games.groupBy("gameId", "payload_id", "fetched_at").agg(
-        F.collect_set("game_date").alias("_dates")
+        F.collect_set(F.struct("game_date")).alias("_dates")
     )
     w = Window.partitionBy("gameId").orderBy("fetched_at", "payload_id")
     per_fetch = per_fetch.withColumn("_prev", F.lag("_dates").over(w)).drop("_dates")
     out = games.join(per_fetch, ["gameId", "payload_id", "fetched_at"], "left")
     moved = F.when(F.col("_prev").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.exists("_prev", lambda d: d != F.col("game_date"))
+        F.exists("_prev", lambda d: ~d["game_date"].eqNullSafe(F.col("game_date")))
     )
     return out.select(
         "payload_id", "fetched_at", "gameId", "game_date", "home_teamId", "away_teamId", "gameStatus",

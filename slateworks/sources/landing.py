@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slateworks.runtime import stored
+
 # Reasons for a document that cannot be used.
 MISSING = "missing"
 UNPARSEABLE = "unparseable"
@@ -40,17 +42,27 @@ class Archive:
         return self._cache[name]
 
 
-def json_array_text(body: Column) -> Column:
-    """True when the text starts like a JSON array (after white space)."""
-    return body.rlike(r"^\s*\[")
+def is_json_array(text: Column) -> Column:
+    """True for text that is one complete JSON array with nothing after it.
+
+    Wrapped as the value of an object, such text gives an object with that one key.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return text.rlike(r"^\s*\[") & text.rlike(r"\]\s*$") & F.coalesce(keys == F.array(F.lit("a")), F.lit(False))
+
+
+def _objects_of(text: Column, schema: str) -> Column:
+    """The objects of a JSON array that also holds other elements, which ``from_json`` rejects as a whole."""
+    element = schema.strip().removeprefix("array<").removesuffix(">")
+    parsed = F.transform(F.from_json(text, "array<string>"), lambda e: F.when(e.rlike(r"^\s*\{"), F.from_json(e, element)))
+    return F.filter(parsed, lambda e: e.isNotNull())
 
 
 def parse_json(docs: DataFrame, schema: str, body: str = "body", out: str = "doc", array: bool = False) -> DataFrame:
     """Add ``out``: the parsed document, NULL when the text is NULL or not valid JSON.
 
-    With ``array=True`` the document must be a JSON array; ``from_json`` would
-    otherwise wrap a lone object into a one-element array, and it returns
-    NULL for a truncated array.  Otherwise the document must be a complete
+    With ``array=True`` the document must be a complete JSON array; elements
+    that are not objects are passed over.  Otherwise the document must be a complete
     JSON object: ``from_json`` keeps the fields it read before a truncation,
     so the object is also checked with ``json_object_keys``, which is NULL
     unless the whole object is well formed.  A mistyped nested field parses
@@ -59,7 +71,7 @@ def parse_json(docs: DataFrame, schema: str, body: str = "body", out: str = "doc
     text = F.col(body)
     parsed = F.from_json(text, schema)
     if array:
-        parsed = F.when(json_array_text(text), parsed)
+        parsed = F.when(is_json_array(text), F.coalesce(parsed, _objects_of(text, schema)))
     else:
         parsed = F.when(F.json_object_keys(text).isNotNull(), parsed)
     return parse_once(docs.withColumn(out, parsed), out)
@@ -87,11 +99,11 @@ def distinct_payloads(docs: DataFrame, key: str = "payload_id") -> DataFrame:
     """One row per payload id; landed copies of a document are identical.
 
     For a table read from files, only the small key columns are shuffled:
-    each row is located by its file and row index, the extra copies of
-    repeated ids are found on those keys alone, and the documents are
-    anti-joined with that (rare) set, which adaptive execution broadcasts
-    when it is small.  The bodies themselves never cross the network.  Other
-    inputs fall back to ``dropDuplicates``.
+    each row is located by its file and row index, and the extra copies of
+    repeated ids are found on those keys alone.  Their locations are written to
+    the run's shared folder first, so Spark knows how few they are when it plans
+    the anti-join: it sends them to the documents instead of shuffling the
+    bodies.  Other inputs fall back to ``dropDuplicates``.
     """
     try:
         located = docs.select(
@@ -107,5 +119,6 @@ def distinct_payloads(docs: DataFrame, key: str = "payload_id") -> DataFrame:
         .where(F.struct("_file", "_row") != F.col("_keep"))
         .select("_file", "_row")
     )
+    extra = stored(extra, "extra-copies")
     marked = docs.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
     return marked.join(extra, ["_file", "_row"], "left_anti").drop("_file", "_row")

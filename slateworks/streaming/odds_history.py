@@ -37,7 +37,7 @@ HISTORY_OUTCOMES_SCHEMA = (
     "period_description string, period_abbreviation string, outcome_id string, outcome_description string, "
     "outcome_type string, price_id string, price_handicap string, price_american string, "
     "price_decimal string, team_total_flag boolean, market_competitor_detail string, timestamp timestamp, "
-    "seen_date date"
+    "league string, seen_date date"
 )
 
 
@@ -51,9 +51,9 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def read_landed_stream(
-    spark: SparkSession, path: str, schema: str = ODDS_POLLS_TABLE, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: str = ODDS_POLLS_TABLE, max_files_per_trigger: int | None = 64
 ) -> DataFrame:
-    """Landed Parquet documents as a stream, oldest files first."""
+    """Landed Parquet documents as a stream, oldest files first, so many files at a time (None: all)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -3,7 +3,9 @@ the newest fetches failed for more than a day."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import os
+import time
+from datetime import datetime, timedelta, timezone
 
 from slateworks.plans import reports
 from slateworks.sources.landing import Archive
@@ -31,3 +33,16 @@ def test_last_fetch_with_content(spark, scratch):
     assert got["depth_pages"] == T0
     bounded = reports.last_fetches(Archive(spark, scratch), T0 + timedelta(minutes=30)).collect()
     assert {r["source"]: r["last_fetched_at"] for r in bounded}["schedule_docs"] == T0
+
+
+def test_default_time_does_not_depend_on_the_zone_of_the_driver(spark, scratch, monkeypatch):
+    for name, text in reports.FRESHNESS_SOURCES.items():
+        write_source(spark, scratch, name, text, [(T0, "x")])
+    monkeypatch.setitem(os.environ, "TZ", "America/New_York")
+    time.tzset()
+    try:
+        when = reports.resolve_as_of(Archive(spark, scratch), None)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert when == T0.replace(tzinfo=timezone.utc)

@@ -132,26 +132,39 @@ def test_price_changes_match_brute_force(spark, data_dir):
     assert got == expected
 
 
-def test_incremental_load_reads_only_polls_landed_since_the_last_load(spark, scratch):
-    # Made-up polls; each lands when fetched.
+def test_incremental_load_reads_new_and_late_polls(spark, scratch):
+    # Made-up polls; each lands when fetched unless it is late.
     first = [poll(1, price_coupon("1.90", None)), poll(2, price_coupon("1.80", None)), poll(3, price_coupon("1.70", None))]
-    path = f"{scratch}/landed"
-    spark.createDataFrame(first, POLL_SCHEMA).write.parquet(f"{path}/1")
-    odds.load_new_polls(spark, spark.read.parquet(f"{path}/1"), f"{scratch}/odds")
+    odds.load_new_polls(spark, spark.createDataFrame(first, POLL_SCHEMA), f"{scratch}/odds")
     assert odds.read_history(spark, f"{scratch}/odds", "outcomes").count() == 3
 
-    # Poll 2 reappears changed but landed before the last load; poll 4 is new.
-    again = [first[0], poll(2, price_coupon("9.99", None)), first[2], poll(4, price_coupon("1.60", None))]
-    spark.createDataFrame(again, POLL_SCHEMA).write.parquet(f"{path}/2")
-    landed = spark.read.parquet(f"{path}/2")
-    since = odds.loaded_through(spark, f"{scratch}/odds")
-    batch = landed.where(F.col("landed_at") >= F.timestamp_micros(F.lit(since)))
-    plan = batch._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(landed_at" in plan
-    odds.load_new_polls(spark, landed, f"{scratch}/odds")
-    prices = {r["price_decimal"] for r in odds.read_history(spark, f"{scratch}/odds", "outcomes").collect()}
-    assert prices == {"1.90", "1.80", "1.70", "1.60"}
-    assert spark.read.parquet(f"{scratch}/odds/load_log").count() == 2
+    # Poll 5 turns up now, though it says that it landed before poll 3; poll 4 is new.
+    later = [*first, poll(4, price_coupon("1.60", None)), poll(5, price_coupon("1.50", None), minutes=2)]
+    landed = spark.createDataFrame(later, POLL_SCHEMA)
+    assert {r["payload_id"] for r in odds.unloaded_polls(spark, landed, f"{scratch}/odds").collect()} == {"poll-4", "poll-5"}
+    for _ in range(2):  # loading again adds nothing
+        odds.load_new_polls(spark, landed, f"{scratch}/odds")
+        rows = odds.read_history(spark, f"{scratch}/odds", "outcomes").collect()
+        assert sorted(r["price_decimal"] for r in rows) == ["1.50", "1.60", "1.70", "1.80", "1.90"]
+    # Another league in the same folder starts from the first poll.
+    assert odds.unloaded_polls(spark, landed, f"{scratch}/odds", "NHL").count() == 5
+
+
+def test_all_league_history_is_partitioned_by_league_and_date(spark, scratch):
+    polls = spark.createDataFrame([poll(1, price_coupon("1.90", None)), poll(2, price_coupon("2.10", None, event="8", league="NHL"))], POLL_SCHEMA)
+    odds.load_odds_history(spark, polls, f"{scratch}/odds", league=None)
+    stored = spark.read.parquet(f"{scratch}/odds/outcomes")
+    assert stored.columns[-2:] == ["league", "seen_date"]
+    assert stored.count() == 2
+
+
+def test_line_history_keeps_every_step(spark):
+    # Made-up moneyline prices: a move, no change, a price that is no number, and a move back.
+    prices = ["1.90", "1.80", "1.80", "n/a", "1.90"]
+    polls = spark.createDataFrame([poll(i, price_coupon(p, None)) for i, p in enumerate(prices)], POLL_SCHEMA)
+    links = spark.createDataFrame([("g1", "700")], "gameId string, event_id string")
+    rows = odds.game_line_history(polls, links).orderBy("timestamp").collect()
+    assert [(r["gameId"], r["market"], r["side"], r["odds"]) for r in rows] == [("g1", "Moneyline", "home", x) for x in (1.9, 1.8, 1.9)]
 
 
 def test_narrowed_append_treats_null_ids_as_equal(spark, scratch):

@@ -73,3 +73,10 @@ def test_value_board_scales_within_position(spark):
     assert sorted((r["position_title"], r["value_rank"], r["id"]) for r in ranks) == [
         ("QB", 1, "C"), ("QB", 2, "B"), ("QB", 3, "A"), ("TE", 1, "D"),
     ]
+
+
+def test_bonus_starts_just_above_the_threshold(spark):
+    # Made-up projection a hair above 300 yards.
+    body = json.dumps({"data": [player("A", "A", "QB", [("Passing Yards", 300.00004)])]})
+    rows = projections.player_projections(spark.createDataFrame([("d1", "t1", T, body)], DOCS))
+    assert projections.fantasy_points(rows).first()["points"] == Decimal("15.0000")
