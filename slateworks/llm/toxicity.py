@@ -9,7 +9,6 @@ is kept from going below zero, where it would only reward overfitting.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -27,32 +26,37 @@ def grams_of(word: str) -> set[str]:
     return {padded[i : i + 4] for i in range(max(1, len(padded) - 3))}
 
 
-def features(text: str, grams: dict[str, Iterable[str]]) -> set[str]:
-    """Different letter runs in the lower-cased words of a text, looked up by word in ``grams``."""
-    return set().union(*map(grams.__getitem__, set(_WORDS.findall(text.lower()))))
+def features(text: str, of_word: dict[str, Iterable]) -> set:
+    """Different features of the lower-cased words of a text, looked up in ``of_word``."""
+    return set().union(*map(of_word.__getitem__, set(_WORDS.findall(text.lower()))))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, steps: int = 100, least: int = 3, decay: float = 1e-3) -> dict:
+def fit(
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 100, least: int = 3, decay: float = 1e-3
+) -> tuple[dict[int, float], float]:
     """Weight per feature and bias of a linear classifier under the non-negative risk.
 
-    Features get a weight if they occur in ``least`` toxic examples or more, and
-    at least twice as often there as in unlabelled text.  The logistic loss is
-    minimised over all examples by Adam steps.
+    Examples are arrays of feature numbers.  Features get a weight if they occur
+    in ``least`` toxic examples or more, and at least twice as often there as in
+    unlabelled text.  The logistic loss is minimised over all examples by Adam
+    steps.
     """
-    often, usual = (Counter(feature for found in part for feature in found) for part in (toxic, unlabelled))
-    chosen = (f for f, n in often.items() if n >= least and n * len(unlabelled) >= 2 * usual[f] * len(toxic))
-    vocabulary = {feature: i for i, feature in enumerate(sorted(chosen))}
-    examples = [*toxic, *unlabelled]
-    found = [[vocabulary[feature] for feature in some if feature in vocabulary] for some in examples]
-    row = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    column = np.fromiter((i for x in found for i in x), np.int64, len(row))
+    found = [*toxic, *unlabelled]
+    row, column = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
+    size = int(column.max(initial=0)) + 1
+    often, usual = (np.bincount(column[part], minlength=size) for part in (row < len(toxic), row >= len(toxic)))
+    chosen = np.flatnonzero((often >= least) & (often * len(unlabelled) >= 2 * usual * len(toxic)))
+    place = np.full(size, -1)
+    place[chosen] = np.arange(len(chosen))
+    kept = place[column] >= 0
+    row, column = row[kept], place[column[kept]]
     positive = np.arange(len(found)) < len(toxic)
     share = np.where(positive, prior / len(toxic), 1 / len(unlabelled))
-    weights = np.zeros(len(vocabulary) + 1)
+    weights = np.zeros(len(chosen) + 1)
     momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         margin = np.bincount(row, weights[column], len(found)) + weights[-1]
@@ -62,12 +66,12 @@ def fit(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, steps:
         of_toxic = np.where(positive, share * (chance - 1), 0)
         of_clean = np.where(positive, -share, share) * chance
         pull = of_toxic + of_clean if as_negative[~positive].sum() >= as_negative[positive].sum() else -of_clean
-        gradient = np.append(np.bincount(column, pull[row], len(vocabulary)), pull.sum())
+        gradient = np.append(np.bincount(column, pull[row], len(chosen)), pull.sum())
         gradient[:-1] += decay * weights[:-1]
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
         weights -= 0.1 * (momentum / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-    return {"weights": {feature: float(weights[i]) for feature, i in vocabulary.items()}, "bias": float(weights[-1])}
+    return dict(zip(chosen.tolist(), weights[:-1].tolist())), float(weights[-1])
 
 
 def train(
@@ -91,10 +95,17 @@ def train(
         return None
     ids = F.broadcast(sample_by_key(labels.where(F.col(label) == 1).select(key), key, toxic_rows).distinct())
     short = docs.where(F.length(text) <= letters).select(key, text)
-    grams = WordCache(grams_of)
-    toxic = [features(row[text], grams) for row in short.join(ids, key).toLocalIterator()]
-    unlabelled = [features(row[text], grams) for row in sample_by_key(short, key, unlabelled_rows).toLocalIterator()]
-    return fit(toxic, unlabelled, float(counts[0])) if toxic and unlabelled else None
+    numbers: dict[str, int] = {}
+    of_word = WordCache(lambda word: [numbers.setdefault(gram, len(numbers)) for gram in sorted(grams_of(word))], 100_000)
+
+    def examples(rows: DataFrame) -> list[np.ndarray]:
+        return [np.array(sorted(features(row[text], of_word)), np.int32) for row in rows.toLocalIterator()]
+
+    toxic, unlabelled = examples(short.join(ids, key)), examples(sample_by_key(short, key, unlabelled_rows))
+    if not toxic or not unlabelled:
+        return None
+    weights, bias = fit(toxic, unlabelled, float(counts[0]))
+    return {"weights": {gram: weights[number] for gram, number in numbers.items() if number in weights}, "bias": bias}
 
 
 def scorer(model: dict) -> Callable[[str], tuple[float]]:
