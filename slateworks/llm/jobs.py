@@ -102,4 +102,4 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mixing.mix_sources(table(spark, root, "documents"))
     return mixed.select(
         "doc_id", "size", "source_size", "target", "taken", F.get("copies", F.lit(0))["position"].alias("position")
-    ).orderBy(F.col("position").asc_nulls_last())
+    ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
