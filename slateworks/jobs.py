@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.plans import boards, fantasy, markets, odds, projections, reports, rosters, schedule
+from slateworks.plans import boards, fantasy, league, markets, odds, projections, reports, rosters, schedule
 from slateworks.runtime import run_folder
 from slateworks.sources import catalog, html
 from slateworks.sources.landing import Archive
@@ -139,27 +139,19 @@ def event_game_links(spark: SparkSession, root: str, dates=None) -> DataFrame:
 def wide_lines(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """Latest full-game lines of each linked event, side by side."""
     a = Archive(spark, root)
-    polls = a.table("odds_polls")
+    history = odds.parsed_history_tables(a.table("odds_polls"))
     slate = boards.slate_games(schedule.schedule_games(a.table("schedule_docs")), dates)
-    links = boards.event_game_links(
-        odds.odds_event_competitors(polls), odds.odds_events(polls), a.table("team_xref"), slate
-    )
-    return boards.wide_lines(odds.latest_prices(odds.odds_outcomes(polls)), links)
+    links = boards.event_game_links(history["event_competitors"], history["events"], a.table("team_xref"), slate)
+    return boards.wide_lines(odds.latest_prices(history["outcomes"]), links)
 
 
 def game_board(spark: SparkSession, root: str, dates=None) -> DataFrame:
     """The game board: every scheduled game with teams, linked event and latest lines."""
     a = Archive(spark, root)
-    polls = a.table("odds_polls")
-    docs = a.table("schedule_docs")
+    games, matchups = schedule.parsed_schedule_tables(a.table("schedule_docs"))
+    history = odds.parsed_history_tables(a.table("odds_polls"))
     return boards.build_game_board(
-        schedule.schedule_games(docs),
-        schedule.schedule_matchups(docs),
-        a.table("team_xref"),
-        odds.odds_events(polls),
-        odds.odds_event_competitors(polls),
-        odds.odds_outcomes(polls),
-        dates,
+        games, matchups, a.table("team_xref"), history["events"], history["event_competitors"], history["outcomes"], dates
     )
 
 
@@ -168,6 +160,16 @@ def game_line_history(spark: SparkSession, root: str) -> DataFrame:
     return odds.game_line_history(_odds_polls(spark, root), event_game_links(spark, root))
 
 
+def team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """League, sportsbook and fantasy team ids matched by the team names in the feeds."""
+    a = Archive(spark, root)
+    return league.team_crosswalk(
+        schedule.schedule_matchups(a.table("schedule_docs")),
+        odds.odds_competitors(a.table("odds_polls")),
+        fantasy.competitions(a.table("salary_docs")),
+    )
+
+
 def unmapped_teams(spark: SparkSession, root: str) -> DataFrame:
     """Scheduled teams the crosswalk cannot translate."""
     a = Archive(spark, root)
@@ -373,11 +375,20 @@ def player_search(spark: SparkSession, root: str, pattern: str = "stone") -> Dat
 
 
 def odds_history_load(spark: SparkSession, root: str) -> DataFrame:
-    """Odds history job over every landed poll: writes the quarantine and the
-    four history tables, then returns the stored outcomes."""
+    """Odds history job over every landed poll of every league: stores the quarantine and
+    the four history tables, then counts what each holds per league and first-seen day."""
     out = f"{run_folder(spark, 'odds_history')}/tables"
-    odds.load_odds_history(spark, _odds_polls(spark, root), out)
-    return odds.read_history(spark, out, "outcomes")
+    odds.load_new_polls(spark, _odds_polls(spark, root), out, league=None)
+    return odds.stored_history_summary(spark, out)
+
+
+def league_tables_load(spark: SparkSession, root: str) -> DataFrame:
+    """League job: stores the schedule, rosters and depth chart of the newest fetches, then
+    says per team what was loaded."""
+    store = run_folder(spark, "league_tables")
+    tables = {name: Archive(spark, root).table(name) for name in league.LEAGUE_SOURCES}
+    league.refresh_league_tables(spark, tables, store)
+    return league.loaded_teams(spark, tables["schedule_docs"], store)
 
 
 def _run_history_stream(spark: SparkSession, root: str, run: str) -> str:

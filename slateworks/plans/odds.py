@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from slateworks.functions.text import PERIOD_TAGS, canonical_matchup, local_id, strip_prefix, strip_rank, utrim
 from slateworks.functions.time import epoch_ms, utc_format
 from slateworks.operators.history import changes_between_polls, first_landed, first_seen, latest_per_key
+from slateworks.operators.relational import union_all
 from slateworks.runtime import stored
 from slateworks.sources.catalog import path_exists
 from slateworks.sources.landing import distinct_payloads, parse_json, parse_status
-from slateworks.sources.schemas import COUPON_EVENTS_SCHEMA, COUPON_SCHEMA
+from slateworks.sources.schemas import COUPON_EVENTS_SCHEMA, COUPON_SCHEMA, HISTORY_SCHEMAS
 from slateworks.sources.sinks import append_new
 
 # Default league and event kind of the pre-game board.
@@ -131,9 +132,10 @@ def coupon_docs(polls: DataFrame, schema: str = COUPON_SCHEMA, keep: Sequence[st
     return parsed.where(F.col("doc").isNotNull()).select(*keep, "doc")
 
 
-def _events(polls: DataFrame, schema: str, filters: dict[str, Column], keep: Sequence[str]) -> DataFrame:
+def _events(docs: DataFrame, filters: dict[str, Column], keep: Sequence[str]) -> DataFrame:
+    """The events of parsed coupons, one row each, with their nested lists."""
     keep = list(keep)
-    coupons = coupon_docs(polls, schema, keep).select(*keep, F.explode_outer("doc").alias("c"))
+    coupons = docs.select(*keep, F.explode_outer("doc").alias("c"))
     path = F.get(F.col("c.path"), 0)
     coupons = coupons.select(
         *keep,
@@ -184,10 +186,14 @@ def flatten_lines(
     each is applied as soon as its level is exploded.
     """
     filters = filters or {}
+    return lines_of(_events(coupon_docs(polls, schema, keep), filters, keep), filters, keep)
+
+
+def lines_of(events: DataFrame, filters: dict[str, Column], keep: Sequence[str] = ("payload_id", "fetched_at")) -> DataFrame:
+    """Flat lines of nested events, under the filters of the levels below the event."""
     x = F.col("_x")
-    rows = _events(polls, schema, filters, keep)
     rows = _explode_level(
-        rows,
+        events,
         "_displayGroups",
         {
             "displayGroups_id": x["id"],
@@ -256,17 +262,38 @@ def rejected_payloads(polls: DataFrame) -> DataFrame:
     return rejected.dropDuplicates(["payload_id"])
 
 
-def event_competitor_rows(
-    polls: DataFrame, league: str | None = LEAGUE, keep: Sequence[str] = ("payload_id", "fetched_at")
+def pregame_events(
+    polls: DataFrame,
+    league: str | None = LEAGUE,
+    keep: Sequence[str] = ("payload_id", "fetched_at"),
+    schema: str = COUPON_SCHEMA,
 ) -> DataFrame:
-    """Pre-game event x competitor rows with a competitor id.
+    """Pre-game events of ``league``, one row per event and poll, with competitors and markets still nested.
 
-    Parses only the event level of each coupon; the market subtrees are
-    skipped by the schema.
+    With :data:`COUPON_EVENTS_SCHEMA` the market subtrees are skipped.
     """
-    polls = _league_prefilter(polls, league)
-    events = _events(polls, COUPON_EVENTS_SCHEMA, pregame_filters(league), keep)
-    rest = [c for c in events.columns if c != "_competitors"]
+    return _events(coupon_docs(_league_prefilter(polls, league), schema, keep), pregame_filters(league), keep)
+
+
+def parsed_polls(polls: DataFrame, league: str | None, keep: Sequence[str]) -> DataFrame:
+    """:func:`pregame_events`, plus a row with its ``reason`` for each poll that cannot be parsed.
+
+    A history load stores these rows once and fills all of its tables from them.
+    Of the markets, only the display groups that history keeps are held.
+    """
+    docs = parse_json(polls, COUPON_SCHEMA, array=True).withColumn("reason", parse_status())
+    filters = {level: F.col("reason").isNotNull() | wanted for level, wanted in pregame_filters(league).items()}
+    return _history_groups(_events(docs, filters, [*keep, "unit", "reason"]))
+
+
+def _history_groups(events: DataFrame) -> DataFrame:
+    groups = F.filter("_displayGroups", lambda g: g["id"].isin(*DISPLAY_GROUPS))
+    return events.withColumn("_displayGroups", groups)
+
+
+def competitors_of(events: DataFrame) -> DataFrame:
+    """Event x competitor rows with a competitor id."""
+    rest = [c for c in events.columns if c not in ("_competitors", "_displayGroups")]
     x = F.col("_x")
     return (
         events.select(*rest, F.explode("_competitors").alias("_x"))
@@ -299,7 +326,10 @@ def event_rows(lines: DataFrame, ts: Sequence[str] = ("fetched_at",)) -> DataFra
 
 
 def event_competitor_bridge_rows(lines: DataFrame, ts: Sequence[str] = ("fetched_at",)) -> DataFrame:
-    """Event-to-competitor rows with the home flag, before history."""
+    """Event-to-competitor rows with the home flag, before history.
+
+    ``ts`` may also name columns that tell rows apart, such as the league link.
+    """
     return lines.select(
         F.col("events_id").alias("event_id"),
         local_id("competitors_id", "events_id").alias("competitor_id"),
@@ -308,26 +338,30 @@ def event_competitor_bridge_rows(lines: DataFrame, ts: Sequence[str] = ("fetched
     ).dropna(subset=["event_id", "competitor_id", "competitor_home"])
 
 
-def outcome_filters(league: str | None = LEAGUE) -> dict[str, Column]:
-    """Level filters of priced outcomes of pre-game events."""
-    filters = pregame_filters(league)
-    filters["group"] = F.col("displayGroups_id").isin(*DISPLAY_GROUPS)
-    filters["market"] = F.col("markets_key").isin(*MARKET_KEYS)
-    filters["outcome"] = F.col("outcomes_id").isNotNull()
-    filters["competitor"] = F.col("competitors_id").isNotNull()
-    return filters
+def outcome_filters() -> dict[str, Column]:
+    """Level filters of priced outcomes, below the event."""
+    return {
+        "group": F.col("displayGroups_id").isin(*DISPLAY_GROUPS),
+        "market": F.col("markets_key").isin(*MARKET_KEYS),
+        "outcome": F.col("outcomes_id").isNotNull(),
+        "competitor": F.col("competitors_id").isNotNull(),
+    }
 
 
 def outcome_rows(
     polls: DataFrame, league: str | None = LEAGUE, keep: Sequence[str] = ("payload_id", "fetched_at")
 ) -> DataFrame:
-    """Priced outcomes under the selection rules, one row per poll, before history.
+    """Priced outcomes under the selection rules, one row per poll, before history."""
+    return outcomes_of(pregame_events(polls, league, keep), keep)
+
+
+def outcomes_of(events: DataFrame, keep: Sequence[str] = ("payload_id", "fetched_at")) -> DataFrame:
+    """Priced outcomes of nested pre-game events under the selection rules.
 
     Alternate-line groups keep only team totals: over/under markets whose
     outcome names the row's own competitor.
     """
-    polls = _league_prefilter(polls, league)
-    lines = flatten_lines(polls, outcome_filters(league), keep=keep)
+    lines = lines_of(events, outcome_filters(), keep)
     competitor_id = local_id("competitors_id", "events_id")
     own = strip_prefix("outcomes_competitorId", F.concat(F.col("events_id"), F.lit("-")))
     team_total = F.coalesce(
@@ -360,32 +394,37 @@ def outcome_rows(
     return rows.where(keep_row)
 
 
-def history_table(
-    polls: DataFrame, name: str, league: str | None = LEAGUE, landed_order: bool = False
-) -> DataFrame:
+def history_of(events: DataFrame, name: str, landed_order: bool = False, with_league: bool = False) -> DataFrame:
     """One history table (``competitors``, ``events``, ``event_competitors``
-    or ``outcomes``) of a batch of polls: first-seen rows per key.
+    or ``outcomes``) of nested pre-game events: first-seen rows per key.
 
     With ``landed_order=True`` a key's first row is that of the first poll to
-    land (``landed_at``), as in the streaming history.
+    land (``landed_at``), as in the streaming history.  ``with_league`` adds
+    the league link to the bridge, with a row per league if several listed the
+    pair at its first time; the other tables always have it.
     """
     ts = ("fetched_at", "landed_at") if landed_order else ("fetched_at",)
-    keep = ("payload_id", *ts)
-    keys = HISTORY_KEYS[name]
     if name == "outcomes":
-        rows = outcome_rows(polls, league, keep).drop("payload_id")
+        rows = outcomes_of(events, ("payload_id", *ts))
+    elif name == "competitors":
+        rows = competitor_rows(competitors_of(events), ts)
+    elif name == "events":
+        rows = event_rows(competitors_of(events), ts)
     else:
-        events = event_competitor_rows(polls, league, keep)
-        build = {
-            "competitors": competitor_rows,
-            "events": event_rows,
-            "event_competitors": event_competitor_bridge_rows,
-        }[name]
-        rows = build(events, ts)
-    table = first_landed(rows, keys) if landed_order else first_seen(rows, keys)
+        rows = event_competitor_bridge_rows(competitors_of(events), ("path_link", *ts) if with_league else ts)
+    table = (first_landed if landed_order else first_seen)(rows, HISTORY_KEYS[name])
     return table.select(*OUTCOME_COLUMNS, "timestamp") if name == "outcomes" else table
 
 
+def history_table(
+    polls: DataFrame, name: str, league: str | None = LEAGUE, landed_order: bool = False
+) -> DataFrame:
+    """One history table of a batch of polls; only outcomes parse the markets."""
+    keep = ("payload_id", "fetched_at", "landed_at") if landed_order else ("payload_id", "fetched_at")
+    schema = COUPON_SCHEMA if name == "outcomes" else COUPON_EVENTS_SCHEMA
+    return history_of(pregame_events(polls, league, keep, schema), name, landed_order)
+
+
 def odds_history_tables(
     polls: DataFrame, league: str | None = LEAGUE, landed_order: bool = False
 ) -> dict[str, DataFrame]:
@@ -393,6 +432,16 @@ def odds_history_tables(
     return {name: history_table(polls, name, league, landed_order) for name in HISTORY_TABLES}
 
 
+def parsed_history_tables(polls: DataFrame, league: str | None = LEAGUE) -> dict[str, DataFrame]:
+    """:func:`odds_history_tables` for callers that need several of them.
+
+    The polls are parsed once: their pre-game events are written to the run's
+    shared folder, and each table reads the columns it needs from there.
+    """
+    events = stored(_history_groups(pregame_events(polls, league)), "pregame-events")
+    return {name: history_of(events, name) for name in HISTORY_TABLES}
+
+
 def odds_competitors(polls: DataFrame, league: str = LEAGUE) -> DataFrame:
     return history_table(polls, "competitors", league).select(*COMPETITOR_KEY, "timestamp")
 
@@ -530,22 +579,27 @@ def load_odds_history(
 ) -> dict[str, str]:
     """Odds history job: append a batch of landed polls to the stored tables.
 
-    Writes unparseable payloads to ``<root>/rejected_payloads`` and the
-    unseen keys of the four history tables to ``<root>/<table>``, each
-    partitioned by league link (except the bridge, which has none) and
-    first-seen date.  Missing history counts as empty; a
-    rerun or a replayed poll adds nothing.  Returns table paths by name.
+    The polls are parsed once.  Unparseable payloads go to
+    ``<root>/rejected_payloads`` and the unseen keys of the four history tables
+    to ``<root>/<table>``, each partitioned by league link and first-seen date.
+    Missing history counts as empty; a rerun or a replayed poll adds nothing.
+    Returns table paths by name.
     """
     paths = {name: f"{root}/{name}" for name in ("rejected_payloads",) + HISTORY_TABLES}
-    append_new(spark, rejected_payloads(polls), paths["rejected_payloads"], ["payload_id"])
-    for name, df in odds_history_tables(polls, league, landed_order).items():
-        league_link = {"league": F.col("path_link")} if "path_link" in df.columns else {}
+    keep = ("payload_id", "fetched_at", "landed_at") if landed_order else ("payload_id", "fetched_at")
+    parsed = stored(parsed_polls(polls, league, keep), "parsed-polls")
+    rejected = parsed.where(F.col("reason").isNotNull()).select("payload_id", "unit", "fetched_at", "reason")
+    append_new(spark, rejected.dropDuplicates(["payload_id"]), paths["rejected_payloads"], ["payload_id"])
+    events = parsed.where(F.col("reason").isNull()).drop("unit", "reason")
+    for name in HISTORY_TABLES:
         append_new(
             spark,
-            df.withColumns({**league_link, "seen_date": seen_date()}),
+            history_of(events, name, landed_order, with_league=True).withColumns(
+                {"league": F.col("path_link"), "seen_date": seen_date()}
+            ),
             paths[name],
             HISTORY_KEYS[name],
-            partition_by=[*league_link, "seen_date"],
+            partition_by=["league", "seen_date"],
             narrow_by=HISTORY_NARROW_KEYS[name],
         )
     return paths
@@ -588,8 +642,21 @@ def load_new_polls(spark: SparkSession, polls: DataFrame, root: str, league: str
 
 
 def read_history(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored history table without its partition columns."""
-    return spark.read.parquet(f"{root}/{name}").drop("league", "seen_date")
+    """A stored history table without its partition columns; the bridge without leagues."""
+    table = spark.read.schema(HISTORY_SCHEMAS[name]).parquet(f"{root}/{name}").drop("league", "seen_date")
+    return table.drop("path_link").distinct() if name == "event_competitors" else table
+
+
+def stored_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each stored history table holds per league link and first-seen day (UTC)."""
+    counts = [
+        spark.read.schema(HISTORY_SCHEMAS[name]).parquet(f"{root}/{name}")
+        .groupBy("path_link", seen_date().alias("first_seen_date"))
+        .agg(F.count(F.lit(1)).alias("stored_rows"))
+        .select(F.lit(name).alias("table_name"), "path_link", "first_seen_date", "stored_rows")
+        for name in HISTORY_TABLES
+    ]
+    return union_all(counts)
 
 
 # DuckDB statement of the competitor history over ``odds_polls``; used to

@@ -1,9 +1,9 @@
 """Freshness report, the exported report and the daily boards run.
 
 The daily run reproduces a data team's morning job on a cluster: it refreshes
-the stored tables that the archive has newer fetches for (schedule and rosters;
-the odds history from the polls not loaded yet and the new salary snapshots), builds the game board and the roster board for
-a date from the stored tables, and exports both as one timestamped report.
+the stored schedule and rosters if newer fetches have landed, adds the polls and
+salary lists not loaded yet, builds the game board and the roster board for a date
+from the stored tables, and exports both as one timestamped report.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from slateworks.functions.time import CLOCK_12H, age_days, business_date, utc_format
 from slateworks.operators.relational import union_all
-from slateworks.plans import boards, fantasy, odds, rosters, schedule
-from slateworks.sources.catalog import path_exists
+from slateworks.plans import boards, fantasy, odds
+from slateworks.plans.league import LEAGUE_SOURCES, refresh_league_tables
 from slateworks.sources.landing import Archive
 from slateworks.sources.sinks import export_report
 
@@ -154,17 +154,6 @@ def day_before_or_at(games: DataFrame, as_of: datetime) -> Column:
     return F.col("game_date") == latest
 
 
-# Sources of the stored league tables, and the folder that records the newest fetch each was built from.
-LEAGUE_SOURCES = ("schedule_docs", "roster_docs", "roster_pages", "depth_pages")
-FETCH_LOG = "fetch_log"
-
-
-def fetches_used(spark: SparkSession, store: str) -> dict[str, int | None]:
-    """Per source, the newest fetch (epoch microseconds) behind the stored league tables; empty before the first run."""
-    log = f"{store}/{FETCH_LOG}"
-    return {r["source"]: r["micros"] for r in spark.read.parquet(log).collect()} if path_exists(spark, log) else {}
-
-
 def daily_boards_run(
     spark: SparkSession,
     archive: Archive,
@@ -189,17 +178,9 @@ def daily_boards_run(
     def landed(name: str) -> DataFrame:
         return archive.table(name).where(F.col("fetched_at") <= _as_of_column(as_of))
 
-    newest = _newest_micros({name: landed(name) for name in LEAGUE_SOURCES})
-    used = fetches_used(spark, store)
-    outdated = {name for name in LEAGUE_SOURCES if force or name not in used or newest[name] != used[name]}
-    if outdated & {"schedule_docs"}:
-        schedule.store_schedule(spark, landed("schedule_docs"), store)
+    refresh_league_tables(spark, {name: landed(name) for name in LEAGUE_SOURCES}, store, force)
     games = spark.read.parquet(f"{store}/games")
     matchups = spark.read.parquet(f"{store}/matchups")
-    if outdated:
-        roster_sources = (landed(name) for name in ("roster_docs", "roster_pages", "depth_pages"))
-        rosters.store_rosters(spark, *roster_sources, matchups, store)
-        spark.createDataFrame(list(newest.items()), "source string, micros long").write.mode("overwrite").parquet(f"{store}/{FETCH_LOG}")
     odds.load_new_polls(spark, landed("odds_polls"), f"{store}/odds")
     snapshots = f"{store}/salary_snapshots"
     fantasy.store_new_salary_snapshots(spark, landed("salary_docs"), landed("slate_docs"), snapshots)

@@ -8,6 +8,7 @@ or team label is read from the same row, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -174,9 +175,13 @@ def newest_per_unit(df: DataFrame, unit: str = "unit", ts: str = "fetched_at", i
     return newest.select(unit, F.col(f"_n.{ident}").alias(ident), F.col(f"_n.{ts}").alias(ts))
 
 
-def current_rosters(docs: DataFrame, pages: DataFrame, matchups: DataFrame) -> DataFrame:
+def current_rosters(docs: DataFrame, pages: DataFrame, matchups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per team, the newest JSON roster; if that fetch yields no players, the
-    whole roster of the team's newest HTML page fetched no earlier; else nothing."""
+    whole roster of the team's newest HTML page fetched no earlier; else nothing.
+
+    ``keep`` may add ``fetched_at``, the time of that fetch or page.
+    """
+    columns = [*ROSTER_COLUMNS, *keep]
     latest = newest_per_unit(docs.select("payload_id", "unit", "fetched_at"))
     latest_docs = docs.join(latest.select("payload_id"), "payload_id", "left_semi")
     status = roster_fetch_status(latest_docs)
@@ -189,7 +194,7 @@ def current_rosters(docs: DataFrame, pages: DataFrame, matchups: DataFrame) -> D
     )
     chosen = newest_per_unit(candidates, ident="page_id").select("page_id")
     html_rows = roster_html(pages.join(chosen, "page_id", "left_semi"), matchups)
-    return json_rows.select(*ROSTER_COLUMNS).unionByName(html_rows.select(*ROSTER_COLUMNS))
+    return json_rows.select(*columns).unionByName(html_rows.select(*columns))
 
 
 def _window_number(ts: str) -> Column:
@@ -292,7 +297,7 @@ def store_rosters(
         "roster_failures": f"{root}/roster_failures",
         "depth_chart": f"{root}/depth_chart",
     }
-    overwrite_table(current_rosters(docs, pages, matchups), paths["rosters"])
+    overwrite_table(current_rosters(docs, pages, matchups, keep=["fetched_at"]), paths["rosters"])
     overwrite_table(roster_fetch_failures(docs, pages), paths["roster_failures"])
     stored = spark.read.parquet(paths["rosters"])
     overwrite_table(depth_chart(depth_pages, stored), paths["depth_chart"])

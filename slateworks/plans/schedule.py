@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slateworks.functions.time import parse_date_token
 from slateworks.operators.nested import unpivot_sides
 from slateworks.operators.relational import union_distinct
+from slateworks.runtime import stored
 from slateworks.sources.landing import parse_json
 from slateworks.sources.schemas import SCOREBOARD_SCHEMA, SCHEDULE_SCHEMA
 from slateworks.sources.sinks import overwrite_table
@@ -98,12 +99,17 @@ def schedule_all_fetches(docs: DataFrame) -> DataFrame:
     )
 
 
+def parsed_schedule_tables(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current games and matchups for callers that need both: the newest fetch is parsed and stored once."""
+    rows = stored(game_rows(newest_schedule(docs)), "schedule")
+    return rows.select(*GAME_COLUMNS), matchups_of(rows)
+
+
 def store_schedule(spark: SparkSession, docs: DataFrame, root: str) -> dict[str, str]:
     """Schedule job: overwrite the stored games and matchups tables from the newest fetch."""
-    rows = game_rows(newest_schedule(docs))
     paths = {"games": f"{root}/games", "matchups": f"{root}/matchups"}
-    overwrite_table(rows.select(*GAME_COLUMNS), paths["games"])
-    overwrite_table(matchups_of(rows), paths["matchups"])
+    for path, table in zip(paths.values(), parsed_schedule_tables(docs), strict=True):
+        overwrite_table(table, path)
     return paths
 
 

@@ -85,3 +85,22 @@ PROJECTION_SCHEMA = (
 # Landed-table schemas, used when a table is read as a stream.
 ODDS_POLLS_TABLE = "payload_id string, unit string, fetched_at timestamp, landed_at timestamp, body string"
 SALARY_DOCS_TABLE = "payload_id string, unit string, fetched_at timestamp, body string"
+
+# Stored odds history tables, without their partition columns.  Reading with a
+# schema also works for a table that has no rows, and so no files, yet.
+HISTORY_SCHEMAS = {
+    "competitors": "path_link string, competitor_id string, competitor_name string, timestamp timestamp",
+    "events": (
+        "path_id string, path_link string, path_description string, path_sportCode string, event_id string, "
+        "event_startTime timestamp, event_description string, event_awayTeamFirst boolean, "
+        "normalized_event_description string, timestamp timestamp"
+    ),
+    "event_competitors": "event_id string, competitor_id string, competitor_home boolean, path_link string, timestamp timestamp",
+    "outcomes": (
+        "path_id string, path_link string, event_id string, competitor_id string, displayGroup_id string, "
+        "displayGroup_description string, market_key string, market_description string, period_description string, "
+        "period_abbreviation string, outcome_id string, outcome_description string, outcome_type string, "
+        "price_id string, price_handicap string, price_american string, price_decimal string, "
+        "team_total_flag boolean, market_competitor_detail string, timestamp timestamp"
+    ),
+}

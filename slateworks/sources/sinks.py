@@ -59,7 +59,7 @@ def unseen_rows(
     """
     if not path_exists(spark, path):
         return batch
-    history = spark.read.parquet(path).select(*keys)
+    history = spark.read.schema(batch.select(*keys).schema).parquet(path).select(*keys)
     if narrow_by is not None:
         touched = batch.select(F.col(narrow_by).alias("_narrow")).distinct()
         history = history.join(touched, history[narrow_by].eqNullSafe(touched["_narrow"]), "left_semi")

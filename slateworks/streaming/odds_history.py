@@ -17,28 +17,19 @@ reads the newest entry per outcome from that log.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slateworks.plans.odds import LEAGUE, load_odds_history
 from slateworks.sources.catalog import hadoop_fs
-from slateworks.sources.schemas import ODDS_POLLS_TABLE
+from slateworks.sources.schemas import HISTORY_SCHEMAS, ODDS_POLLS_TABLE
 
 STREAM_IDENTITY = [
     "path_link", "event_id", "competitor_id", "displayGroup_id", "market_key", "period_description",
     "outcome_id", "outcome_description", "outcome_type", "team_total_flag",
 ]
 STREAM_PRICE_COLUMNS = ["price_id", "price_handicap", "price_american", "price_decimal", "timestamp"]
-HISTORY_OUTCOMES_SCHEMA = (
-    "path_id string, path_link string, event_id string, competitor_id string, displayGroup_id string, "
-    "displayGroup_description string, market_key string, market_description string, "
-    "period_description string, period_abbreviation string, outcome_id string, outcome_description string, "
-    "outcome_type string, price_id string, price_handicap string, price_american string, "
-    "price_decimal string, team_total_flag boolean, market_competitor_detail string, timestamp timestamp, "
-    "league string, seen_date date"
-)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -64,12 +55,7 @@ def history_batch_writer(root: str, league: str | None = LEAGUE):
     """The ``foreachBatch`` function of the history stream."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        polls = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            load_odds_history(spark, polls, root, league, landed_order=True)
-        finally:
-            polls.unpersist()
+        load_odds_history(batch.sparkSession, batch, root, league, landed_order=True)
 
     return write
 
@@ -130,7 +116,7 @@ def stream_latest(
     State is one row per outcome in the state store; every trigger appends
     the outcomes it updated, tagged with the batch id, to ``log_path``.
     """
-    history = spark.readStream.schema(HISTORY_OUTCOMES_SCHEMA).parquet(history_outcomes_path)
+    history = spark.readStream.schema(HISTORY_SCHEMAS["outcomes"]).parquet(history_outcomes_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)

@@ -158,6 +158,28 @@ def test_all_league_history_is_partitioned_by_league_and_date(spark, scratch):
     assert stored.count() == 2
 
 
+def test_summary_counts_stored_rows_by_league_and_day(spark, scratch):
+    # Made-up coupons: two leagues list the same event in the first poll; the last poll is the next day's.
+    shared, other = price_coupon("1.90", None), price_coupon("1.90", None, league="NHL")
+    other[0]["path"][0]["link"] = "/ice"
+    polls = [poll(1, shared + other), poll(2, "[{"), poll(3, price_coupon("2.10", None), minutes=24 * 60)]
+    for _ in range(2):  # loading again adds nothing
+        odds.load_odds_history(spark, spark.createDataFrame(polls, POLL_SCHEMA), f"{scratch}/odds", league=None)
+        got = {
+            (r["table_name"], r["path_link"], r["first_seen_date"].day): r["stored_rows"]
+            for r in odds.stored_history_summary(spark, f"{scratch}/odds").collect()
+        }
+        once = {(name, link, 15): 1 for name in odds.HISTORY_TABLES for link in ("/hoops/pro", "/ice")}
+        assert got == {**once, ("outcomes", "/hoops/pro", 16): 1}
+    assert odds.read_history(spark, f"{scratch}/odds", "event_competitors").count() == 1
+
+
+def test_load_without_polls_leaves_readable_tables(spark, scratch):
+    for rows in ([], [poll(1, price_coupon("1.90", None))]):
+        odds.load_odds_history(spark, spark.createDataFrame(rows, POLL_SCHEMA), scratch)
+        assert odds.read_history(spark, scratch, "outcomes").count() == len(rows)
+
+
 def test_line_history_keeps_every_step(spark):
     # Made-up moneyline prices: a move, no change, a price that is no number, and a move back.
     prices = ["1.90", "1.80", "1.80", "n/a", "1.90"]

@@ -72,6 +72,12 @@ def test_plan_shape(spark, data_dir, name):
         assert any(t in plan for t in HTML_TABLES)
 
 
+@pytest.mark.parametrize("name", ["game_board", "wide_lines"])
+def test_boards_parse_polls_before_they_are_shared(spark, data_dir, name):
+    """The tables of a board read parsed events; none goes back to the poll bodies."""
+    assert "odds_polls.parquet" not in plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
 def test_window_spec_parser():
     block = (
         "(7) Window\nInput [2]: [a#1, b#2]\n"
