@@ -7,8 +7,6 @@ whole-stage code generation; none evaluates Python per row.
 from slateworks.functions.text import (
     canonical_matchup,
     child_count,
-    contains_text,
-    fill_null,
     initial_key,
     local_id,
     normalize_name,
@@ -16,7 +14,6 @@ from slateworks.functions.text import (
     parse_depth_slot,
     recode,
     split_name,
-    strip_label,
     strip_prefix,
     strip_rank,
     surrogate_id,
@@ -37,9 +34,7 @@ __all__ = [
     "business_date",
     "canonical_matchup",
     "child_count",
-    "contains_text",
     "epoch_ms",
-    "fill_null",
     "initial_key",
     "local_id",
     "normalize_name",
@@ -50,7 +45,6 @@ __all__ = [
     "parse_snapshot_id",
     "recode",
     "split_name",
-    "strip_label",
     "strip_prefix",
     "strip_rank",
     "surrogate_id",

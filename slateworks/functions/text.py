@@ -76,11 +76,6 @@ def canonical_matchup(description: Column | str, away_first: Column | str) -> Co
     )
 
 
-def strip_label(c: Column | str, pattern: str) -> Column:
-    """Remove every match of ``pattern``."""
-    return F.regexp_replace(_col(c), pattern, "")
-
-
 def normalize_name(c: Column | str) -> Column:
     """Matching key of a player name.
 
@@ -128,11 +123,6 @@ def pair_key(a: Column | str, b: Column | str, sep: str = "-") -> Column:
     return F.concat(_col(a), F.lit(sep), _col(b))
 
 
-def contains_text(c: Column | str, text: str) -> Column:
-    """Case-sensitive substring test; NULL stays NULL."""
-    return _col(c).contains(text)
-
-
 def recode(c: Column | str, mapping: Mapping[str, str], default: Column | str | None = None) -> Column:
     """Map values through ``mapping``; others become ``default`` (the input when None)."""
     c = _col(c)
@@ -143,11 +133,6 @@ def recode(c: Column | str, mapping: Mapping[str, str], default: Column | str |
     return fallback if out is None else out.otherwise(fallback)
 
 
-def fill_null(c: Column | str, value) -> Column:
-    """Replace NULL with ``value``."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def child_count(c: Column | str) -> Column:
     """Length of an array; NULL or missing counts as 0."""
     return F.coalesce(F.size(_col(c)), F.lit(0))

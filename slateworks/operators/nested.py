@@ -80,56 +80,6 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     return df.select(*exprs)
 
 
-def explode_children(
-    df: DataFrame,
-    col: str,
-    prefix: str | None = None,
-    outer: bool = True,
-    position: str | None = None,
-    sep: str = "_",
-) -> DataFrame:
-    """Parent rows times the elements of array ``col``, child fields prefixed.
-
-    With ``outer=True`` an empty, NULL or missing array keeps the parent once
-    with NULL child fields.  ``position`` names an optional 1-based ordinal of
-    the child in its array.
-    """
-    prefix = prefix or col
-    keep = [F.col(f"`{c}`") for c in df.columns if c != col]
-    gen = F.posexplode_outer(col) if outer else F.posexplode(col)
-    exploded = df.select(*keep, gen.alias("_pos", "_child"))
-    child_type = exploded.schema["_child"].dataType
-    extra = []
-    if position:
-        extra.append((F.col("_pos") + 1).cast("int").alias(position))
-    if isinstance(child_type, T.StructType):
-        fields = [
-            F.col("_child")[f.name].alias(clean_name(f"{prefix}{sep}{f.name}", sep)) for f in child_type.fields
-        ]
-    else:
-        fields = [F.col("_child").alias(prefix)]
-    return exploded.select(*keep, *extra, *fields)
-
-
-def first_element(
-    df: DataFrame, col: str, prefix: str | None = None, drop: Sequence[str] = (), sep: str = "_"
-) -> DataFrame:
-    """Replace array-of-struct ``col`` by the fields of its first element, prefixed.
-
-    ``drop`` names child fields to leave out.  An empty or NULL array gives NULLs.
-    """
-    prefix = prefix or col
-    child_type = df.schema[col].dataType.elementType
-    first = F.get(F.col(col), 0)
-    keep = [F.col(f"`{c}`") for c in df.columns if c != col]
-    fields = [
-        first[f.name].alias(clean_name(f"{prefix}{sep}{f.name}", sep))
-        for f in child_type.fields
-        if f.name not in set(drop)
-    ]
-    return df.select(*keep, *fields)
-
-
 def keyed_values(map_col: Column | str, keep: Column | None = None):
     """Values of a dynamic-key object (a map), NULL values skipped; keys are discarded.
 
@@ -174,8 +124,3 @@ def unpivot_sides(
 
     sides = F.array(side(home, away, labels[0]), side(away, home, labels[1]))
     return df.select(*keep, F.inline(sides))
-
-
-def melt(df: DataFrame, ids: Sequence[str], values: Sequence[str], name: str = "variable", value: str = "value") -> DataFrame:
-    """Wide value columns to ``(ids..., name, value)`` rows."""
-    return df.unpivot(list(ids), list(values), name, value)

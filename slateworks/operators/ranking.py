@@ -38,9 +38,3 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered 1..k."""
     return rank_within(df, by, order, name).where(F.col(name) <= k)
-
-
-def keep_max(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    """All rows whose ``col`` equals the group's maximum."""
-    w = Window.partitionBy(*by)
-    return df.withColumn("_max", F.max(col).over(w)).where(F.col(col) == F.col("_max")).drop("_max")

@@ -17,17 +17,6 @@ def select_present(df: DataFrame, names: Sequence[str], drop: bool = False) -> D
     return df.select(*[F.col(f"`{n}`") for n in present])
 
 
-def prefix_columns(df: DataFrame, prefix: str, cols: Sequence[str] | None = None) -> DataFrame:
-    """Rename ``cols`` (default: all) to ``prefix + name``."""
-    cols = df.columns if cols is None else cols
-    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in cols})
-
-
-def join_chain(frames: Sequence[DataFrame], on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Fold of joins; the first frame decides which keys survive."""
-    return reduce(lambda a, b: a.join(b, on, how), frames)
-
-
 def translate_keys(
     df: DataFrame,
     xref: DataFrame,
@@ -74,15 +63,6 @@ def join_roles(
     return out
 
 
-def prefer_source(primary: DataFrame, fallback: DataFrame, unit: Sequence[str]) -> DataFrame:
-    """Per ``unit``, the primary rows if there are any, else all the fallback rows.
-
-    Sources never mix within a unit.
-    """
-    covered = primary.select(*unit).distinct()
-    return primary.unionByName(fallback.join(covered, list(unit), "left_anti"), allowMissingColumns=True)
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

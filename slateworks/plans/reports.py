@@ -92,11 +92,6 @@ def last_fetches(archive: Archive, as_of=None) -> DataFrame:
     )
 
 
-def archive_clock(archive: Archive) -> Column:
-    """The archive's own "now": its greatest fetch time over all sources (a scalar subquery)."""
-    return last_fetches(archive).select(F.max("last_fetched_at")).scalar()
-
-
 def source_freshness(archive: Archive, as_of=None, ttl_days: float = 1.0, force: bool = False) -> DataFrame:
     """Last successful fetch per source and whether it is stale at ``as_of``.
 
@@ -202,7 +197,6 @@ def daily_boards_run(
 
 __all__ = [
     "FRESHNESS_SOURCES",
-    "archive_clock",
     "daily_boards_run",
     "last_fetches",
     "report_id_of",
