@@ -77,13 +77,15 @@ def append_new(
     """Append the rows of ``batch`` whose key is not in the history at ``path``.
 
     Only history's key columns are read (see :func:`unseen_rows` for
-    ``narrow_by``).  Assumes one writer per table.
+    ``narrow_by``).  The new rows are rebalanced by ``partition_by``, so a table
+    partition gets few files, and a hot one is still split over several tasks.
+    Assumes one writer per table.
     """
     delta = unseen_rows(spark, batch, path, keys, narrow_by)
-    writer = delta.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        delta.write.mode("append").parquet(path)
+        return
+    delta.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def export_report(tables: Mapping[str, DataFrame], root: str, report_id: str) -> str:
