@@ -4,9 +4,10 @@ Each function takes ``(spark, root)``, where ``root`` holds the landed tables
 (``odds_polls``, ``schedule_docs``, ``roster_docs``, ``roster_pages``,
 ``depth_pages``, ``slate_docs``, ``salary_docs``, ``projection_docs``,
 ``team_xref``), and returns a lazy DataFrame.  Nothing runs until the caller
-acts on the result.  Jobs that must write (history loads, snapshots,
-streams, the report) write under a new folder of the session's shared
-checkpoint directory and return what they stored, read back.
+acts on the result.  Jobs that must write (loads, snapshots, streams, the
+report) write under a new folder of the session's shared checkpoint directory
+and return what they stored, read back.  The game board and the wide lines
+first store the parsed polls there, so that each is parsed once.
 """
 
 from __future__ import annotations
