@@ -66,6 +66,21 @@ def sample_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(parts)) < int(parts * rows / found))
 
 
+def sample_per_group(df: DataFrame, key: str, group: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df`` for each value of ``group`` (all of them, if fewer), chosen by a hash of ``key``.
+
+    The same rows are chosen on every run.  There must be few enough groups
+    for the driver to hold their counts; rows without a group are left out.
+    """
+    parts = 1 << 30
+    found = df.where(F.col(group).isNotNull()).groupBy(group).count().collect()
+    limits = [F.lit(part) for row in found for part in (row[group], min(parts, int(parts * rows / row["count"])))]
+    if not limits:
+        return df.limit(0)
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(parts))
+    return df.where(place < F.try_element_at(F.create_map(*limits), F.col(group)))
+
+
 def per_text(docs: DataFrame, make: Callable[[Any], Callable[[str], tuple]], schema: str, model: Any = None) -> Callable[..., Column]:
     """Arrow-batched UDF that applies ``make(model)`` to each text of ``docs``.
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.common import CACHE_ENTRIES, per_text, sample_by_key
+from slateworks.llm.common import CACHE_ENTRIES, per_text, sample_per_group
 
 #: Result for a text without any letter.
 UNKNOWN = "und"
@@ -74,13 +74,13 @@ def phrases(moves: list[dict[str, int]], word: str) -> int:
 def train(labelled: DataFrame, letters: int = 40_000, rows: int = 4_000, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict:
     """Automaton and cost of a phrase in bits for each value of ``lang``.
 
-    Learns from about ``rows`` documents per language, chosen by a hash of
-    their key, and from at most ``letters`` letters of new words in each.
-    Rows without a language or text are skipped.
+    Learns from about ``rows`` documents of each language (all, if it has
+    fewer), chosen by a hash of their key, and from at most ``letters`` letters
+    of new words in each language, looked for in the first ``letters`` letters
+    of a document.  Rows without a language or text are skipped.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, text, lang)
-    languages = known.select(lang).distinct().count()
-    sample = sample_by_key(known, key, rows * languages).select(lang, F.substring(text, 1, letters).alias("piece"))
+    sample = sample_per_group(known, key, lang, rows).select(lang, F.substring(text, 1, letters).alias("piece"))
     seen: dict[str, dict[str, None]] = {}
     left: dict[str, int] = {}
     for name, piece in sample.orderBy(lang, F.xxhash64("piece")).toLocalIterator():

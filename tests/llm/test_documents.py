@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slateworks.llm import decontamination, language, mixing, pii, quality, simhash, toxicity
+from slateworks.llm.common import sample_per_group
 from slateworks.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, bits string, row string"
@@ -112,6 +113,16 @@ def test_languages(spark):
     assert frame.select(language.identify_language(frame, language.train(labelled.limit(0)))).first()[0]["lang"] == "und"
 
 
+def test_a_rare_language_is_learnt_whole(spark):
+    common = [(i, "the cat and the dog were there with them", "en") for i in range(3_000)]
+    rare = [(i, f"wort{chr(97 + i % 26)} und", "de") for i in range(3_000, 3_026)]
+    labelled = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    found = {r["lang"]: r["count"] for r in sample_per_group(labelled, "doc_id", "lang", 100).groupBy("lang").count().collect()}
+    assert found["de"] == 26 and 60 < found["en"] < 140
+    moves, _ = language.train(labelled, rows=30)["de"]
+    assert all(language.phrases(moves, f" wort{letter} ") == 1 for letter in "abcdefghijklmnopqrstuvwxyz")
+
+
 def test_mix_meets_its_targets(spark):
     texts = ["w " * (1 + i % 7) for i in range(200)] + ["w " * 400, None, ""]
     frame = docs(spark, *texts, sources=("b", "a", None, "c", "c", "c", "c"))
