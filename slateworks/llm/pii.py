@@ -2,8 +2,9 @@
 
 Well-formed data is found by exact patterns and always reported.  Beyond it,
 broad patterns propose further spans (spaced, bracketed or spelled-out forms);
-boosted trees judge each by its format and the words before it, and those above
-a calibrated threshold are added.
+those that are surely something else are dropped.  Boosted trees judge the others
+by their format and the words before them, and those above a calibrated threshold
+are added.
 """
 
 from __future__ import annotations
@@ -115,6 +116,16 @@ CUES = (
 )
 
 
+_SENTENCE_END = re.compile(r"\w\. ")
+#: Dates, lists of years and lists of decimals.
+_OTHER_NUMBERS = re.compile(
+    r"[0-9]{4}([ /.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([ /.-])[0-9]{1,2}\2[0-9]{4}|[12][0-9]{3}(?:[ /-]{1,3}[12][0-9]{3})+"
+    r"|[0-9]+\.[0-9]+(?: [0-9]+\.[0-9]+)+"
+)
+#: Whole numbers, also with grouped thousands.
+_WHOLE_NUMBER = re.compile(r"(?!00)[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+|[0-9]{1,2}(?: [0-9]{3})+")
+
+
 def features(form: str, kind: int, before: str) -> list[float]:
     """Format of a span and context before it, as numbers."""
     digits = "".join(filter(str.isdecimal, form))
@@ -127,49 +138,91 @@ def features(form: str, kind: int, before: str) -> list[float]:
         len(groups),
         max(map(len, groups), default=0),
         min(map(len, groups), default=0),
-        form.startswith("+"),
+        form.startswith(("+", "00")),
         "(" in form,
         "@" in form,
         form.count("."),
         form.count(" "),
         passes_luhn(digits) if digits else 0,
         all(int(group[:9]) <= 255 for group in groups),
+        form[-1:].isalpha(),
+        _SENTENCE_END.search(form) is not None,
         *(any(cue in words for cue in cues) for cues in CUES),
     ]
 
 
-def _altered(form: str, kind: int) -> list[tuple[str, int]]:
-    """A confirmed span written less formally (label 1) and with its checks broken (label 0)."""
+def _altered(form: str, kind: int) -> list[tuple[str, int, str | None]]:
+    """A confirmed span written less formally (label 1) and with its checks broken (label 0).
+
+    The last item is the text before it; None stands for both the span's own and
+    none, as informal data may lack words that announce it.  Bare digits are a
+    phone number only after such a word.
+    """
+    if kind == 0:
+        informal = [form.replace("@", " (at) "), form.replace("@", " @ "), form.replace("@", "[at]").replace(".", "[dot]")]
+        return [*((other, 1, None) for other in informal), (form.split(".")[0], 0, None)]
+    if kind == 1:
+        return [(form.replace(".", " . "), 1, None), (".".join(str(int(part) + 300) for part in form.split(".")), 0, None)]
+    digits = "".join(_DIGITS.findall(form))
+    if kind == 2:
+        return [(".".join(re.findall("..?.?.?", digits)), 1, None), (digits[:-1] + str((int(digits[-1]) + 1) % 10), 0, None)]
+    national = [other for other in (form[1:], form[1:].split(maxsplit=1)[-1]) if not other.isdecimal()]
+    return [
+        (form.replace("+", "00"), 1, None),
+        *((other, 1, None) for other in national),
+        *((other, 0, "order no ") for other in national),
+        (digits, 1, "phone "),
+        (digits, 0, ""),
+    ]
+
+
+def is_something_else(form: str, kind: int, before: str) -> bool:
+    """Whether a proposed span can't be personal data, by a broken check, its form or the words before it.
+
+    Other spans that no exact pattern confirms may be personal data written informally.
+    """
+    groups = re.findall(r"[0-9]+", form)
     if kind == 0:
-        return [(form.replace("@", " (at) "), 1), (form.replace("@", "[at]").replace(".", "[dot]"), 1), (form.split(".")[0], 0)]
+        return not form[-1].isalpha() or _SENTENCE_END.search(form) is not None
+    words = re.findall(r"[a-z]+", before.lower())
+    named = any(word in CUES[kind] for word in words)
+    if not named and words and words[-1] in CUES[-1]:
+        return True
     if kind == 1:
-        return [(form.replace(".", " . "), 1), (".".join(str(int(part) + 300) for part in form.split(".")), 0)]
+        return len(groups) != 4 or any(int(group) > 255 for group in groups)
     if kind == 2:
-        digits = "".join(_DIGITS.findall(form))
-        return [(".".join(re.findall("..?.?.?", digits)), 1), (digits[:-1] + str((int(digits[-1]) + 1) % 10), 0)]
-    bare = form.lstrip("+").split(maxsplit=1)[-1]
-    return [(form.replace("+", "00"), 1), (bare, 1), ("".join(_DIGITS.findall(form)), 0)]
+        return not passes_luhn("".join(groups))
+    if not named and _WHOLE_NUMBER.fullmatch(form):
+        return True
+    return len(groups) > 7 or _OTHER_NUMBERS.fullmatch(form) is not None
 
 
 def train(docs: DataFrame, rows: int = 6_000, letters: int = 20_000, precision: float = 0.98, key: str = "doc_id", text: str = "text") -> dict:
     """Trees and a threshold per kind.
 
     Learns from about ``rows`` documents of at most ``letters`` letters that
-    hold a digit or an @, chosen by a hash of their key.  Confirmed spans are
-    examples, also in altered forms; proposed spans that touch none are
-    counter-examples.  On a third of the documents, held out from the trees,
+    hold a digit, an @ or a spelled-out one, chosen by a hash of their key.
+    Confirmed spans are examples, also in altered forms.  Of the proposed spans
+    that touch none, those that are surely something else are counter-examples;
+    the others may be personal data and teach nothing.  On a third of the documents, held out from the trees,
     each kind's threshold becomes the lowest one with at least ``precision``;
     a kind without such a threshold adds nothing.
     """
-    usable = docs.where(F.col(text).rlike("[0-9@]") & (F.length(text) <= letters)).select(key, text)
+    usable = docs.where(F.col(text).rlike(r"(?i)[0-9@]|[(\[<{] ?at ?[)\]>}]") & (F.length(text) <= letters)).select(key, text)
     x, y, part = [], [], []
     for number, (_, body) in enumerate(sample_by_key(usable, key, rows).toLocalIterator()):
         sure = confirmed_spans(body)
-        examples = [(body[s:e], kind, s, 1) for s, kind, e in sure]
-        examples += [(form, kind, s, label) for s, kind, e in sure for form, label in _altered(body[s:e], kind)]
+        examples = [(body[s:e], kind, 1, body[max(0, s - 40) : s]) for s, kind, e in sure]
+        examples += [
+            (form, kind, label, before)
+            for known, kind, _, own in examples[:]
+            for form, label, given in _altered(known, kind)
+            for before in ((own, "") if given is None else (given,))
+        ]
         loose = [p for p in proposed_spans(body) if not any(p[0] < e and s < p[2] for s, _, e in sure)]
-        for form, kind, start, label in [*examples, *((body[s:e], kind, s, 0) for s, kind, e in loose)]:
-            x.append(features(form, kind, body[max(0, start - 40) : start]))
+        others = [(body[s:e], kind, 0, body[max(0, s - 40) : s]) for s, kind, e in loose]
+        for form, kind, label, before in examples + [other for other in others if is_something_else(other[0], other[1], other[3])]:
+            x.append(features(form, kind, before))
             y.append(label)
             part.append(number % 3)
     if len(set(y)) < 2:
@@ -179,8 +232,8 @@ def train(docs: DataFrame, rows: int = 6_000, letters: int = 20_000, precision:
     held, label = x[part == 0], y[part == 0]
     chance, thresholds = boosting.probability(trees, held), []
     for kind in range(len(KINDS)):
-        own = np.sort(np.unique(chance[held[:, 0] == kind]))
-        good = (t for t in own if t >= 0.5 and label[(held[:, 0] == kind) & (chance >= t)].mean() >= precision)
+        own = np.unique(chance[(held[:, 0] == kind) & (chance >= 0.5)])
+        good = (t for t in (0.5, *own[1:]) if len(own) and label[(held[:, 0] == kind) & (chance >= t)].mean() >= precision)
         thresholds.append(float(next(good, 2.0)))
     return {"trees": trees, "thresholds": thresholds}
 
@@ -203,7 +256,11 @@ def finder(model: dict) -> Callable[[str], tuple[list[Span], list[Span]]]:
             before = int(np.searchsorted(starts, span[2]))
             return before == 0 or ends[before - 1] <= span[0]
 
-        loose = [span for span in proposed_spans(text) if free(span)] if trees else []
+        def possible(span: Span) -> bool:
+            start, kind, end = span
+            return free(span) and not is_something_else(text[start:end], kind, text[max(0, start - 40) : start])
+
+        loose = list(filter(possible, proposed_spans(text))) if trees else []
         if not loose:
             return sure, []
         rows = [features(text[s:e], kind, text[max(0, s - 40) : s]) for s, kind, e in loose]

@@ -83,6 +83,20 @@ def test_redaction(spark):
     assert out[1:] == list(ODD)
 
 
+def test_informal_data_is_added_where_it_is_common(spark):
+    # Made-up people and numbers, most of them written informally.
+    def number(i):
+        return f"({200 + i * 7 % 700}) 555-{1000 + i * 37 % 9000}"
+
+    formal = [f"call +1 {number(i)} or write to user{i}@host{i % 9}.example today" for i in range(60)]
+    informal = [f"reach me under {number(i)} or at user{i} (at) host{i % 9}.example today" for i in range(300)]
+    other = [f"order no {number(i)} of 2024-01-{10 + i % 20}, 1990 1995 2000, serial {10**9 + i * 7919}" for i in range(60)]
+    find = pii.finder(pii.train(docs(spark, *formal, *informal, *other)))
+    added = [[text[s:e] for s, _, e in find(text)[1]] for text in informal]
+    assert added == [[number(i), f"user{i} (at) host{i % 9}.example"] for i in range(300)]
+    assert not any(find(text)[1] for text in other)
+
+
 def test_contamination_of_odd_tables(spark):
     item = "one two three four five six seven eight nine ten eleven"
     items = spark.createDataFrame([(1, item), (2, "Short item"), (3, None), (4, "..."), (5, item), (None, "lone")], "item_id long, text string")
