@@ -4,7 +4,7 @@ A table turns all unit vectors by a pseudo-random rotation (three rounds of
 random signs and a fast Hadamard transform) and files each under the signed axis
 that it then lies closest to.  A query probes the axes that it lies closest to,
 over all tables together; the vectors filed there are candidates, scored exactly
-against the originals.
+against the originals.  A query that finds too few there is scored against all.
 """
 
 from __future__ import annotations
@@ -90,6 +90,8 @@ def _score(count: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         rows: dict[str, list] = {"query": [], "found": [], "score": []}
         if len(queries) and len(vectors):
             vectors = vectors.sort_values("id", kind="stable")
+            if vectors["id"].duplicated().any():  # equal rows take one place
+                vectors = vectors[~pd.DataFrame({"id": vectors["id"], "vector": vectors["vector"].map(bytes)}).duplicated()]
             ids, x = vectors["id"].to_numpy(), np.stack(vectors["vector"].to_list()).astype(np.float64)
             for at in range(0, len(queries), 256):
                 part = queries.iloc[at : at + 256]
@@ -113,6 +115,37 @@ def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector")).where("id is not null").where(finite & some)
 
 
+def _best_in_buckets(filed: DataFrame, probed: DataFrame, count: int) -> DataFrame:
+    """``query, found, score``: the best ``count`` vectors for each query in every bucket and block that it visits.
+
+    Both tables hold ``id, vector, bucket``.
+    """
+    filled = filed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("vector_blocks"))
+    visited = probed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("query_blocks"))
+    blocks = F.broadcast(stored(filled.join(visited, "bucket"), "buckets"))  # at most 2 x length x tables rows per vector length
+
+    def own_block(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+    def all_blocks(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    left = probed.join(blocks, "bucket").withColumn("q", own_block("query_blocks")).withColumn("v", all_blocks("vector_blocks"))
+    right = filed.join(blocks, "bucket").withColumn("v", own_block("vector_blocks")).withColumn("q", all_blocks("query_blocks"))
+    keys, id_type = ["bucket", "q", "v"], filed.schema["id"].dataType.simpleString()
+    return (
+        left.select(*keys, "id", "vector").groupBy(*keys)
+        .cogroup(right.select(*keys, "id", "vector").groupBy(*keys))
+        .applyInPandas(_score(count), f"query {id_type}, found {id_type}, score double")
+    )
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best distinct rows of each query with their rank."""
+    nearest = Window.partitionBy("query").orderBy(F.col("score").desc(), "found")
+    return found.distinct().withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: Column,
@@ -126,11 +159,13 @@ def nearest_neighbours(
 
     ``queries`` is a condition on ``vectors`` that selects the query rows; every
     other row is a candidate.  Returns ``query_id, rank, key, score``, nearest
-    first, ties to the smaller id, fewer rows if fewer were found.  Vectors that
+    first, ties to the smaller id, fewer rows only if there are fewer candidates.
+    Vectors that
     are NULL, zero, or hold NULL or non-finite components take no part, and
     vectors of different lengths are never compared.  Equal rows count once.
     Recall is 0.9 or more on random vectors of 64 components; it grows with
     ``tables`` and ``probes`` (buckets searched per query), as does the work.
+    Queries whose buckets hold too few vectors get their exact neighbours.
 
     Buckets have no size limit: a large one is cut into blocks of BLOCK vectors
     and queries, and every block of queries meets every block of vectors.
@@ -139,28 +174,15 @@ def nearest_neighbours(
     asked = usable_vectors(vectors.where(queries), key, vector)
     filed = base.select("id", "vector", F.explode(_bucket_codes(tables)("vector")).alias("bucket"))
     probed = asked.select("id", "vector", F.explode(_bucket_codes(tables, probes)("vector")).alias("bucket"))
-    filled = filed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("vector_blocks"))
-    visited = probed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("query_blocks"))
-    blocks = F.broadcast(stored(filled.join(visited, "bucket"), "buckets"))  # at most 2 x length x tables rows per vector length
-
-    def own_block(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
-
-    def all_blocks(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-    left = probed.join(blocks, "bucket").withColumn("q", own_block("query_blocks")).withColumn("v", all_blocks("vector_blocks"))
-    right = filed.join(blocks, "bucket").withColumn("v", own_block("vector_blocks")).withColumn("q", all_blocks("query_blocks"))
-    keys, id_type = ["bucket", "q", "v"], vectors.schema[key].dataType.simpleString()
-    found = (
-        left.select(*keys, "id", "vector").groupBy(*keys)
-        .cogroup(right.select(*keys, "id", "vector").groupBy(*keys))
-        .applyInPandas(_score(count), f"query {id_type}, found {id_type}, score double")
-        .distinct()
-    )
-    nearest = Window.partitionBy("query").orderBy(F.col("score").desc(), "found")
-    return (
-        found.withColumn("rank", F.row_number().over(nearest))
-        .where(F.col("rank") <= count)
-        .select(F.col("query").alias("query_id"), "rank", F.col("found").alias(key), "score")
+    found = stored(_ranked(_best_in_buckets(filed, probed, count), count).drop("rank"), "neighbours")
+    length = F.size("vector").cast("string").alias("bucket")
+    everything = base.select("id", "vector", length)
+    candidates = everything.groupBy("bucket").agg((F.count(F.lit(1)) - 1).alias("candidates"))
+    reached = found.groupBy(F.col("query").alias("id")).agg(F.count(F.lit(1)).alias("reached"))
+    short = (
+        asked.select("id", "vector", length).join(reached, "id", "left").join(candidates, "bucket")
+        .where(F.coalesce("reached", F.lit(0)) < F.least("candidates", F.lit(count)))
+        .select("id", "vector", "bucket")
     )
+    exact = _best_in_buckets(everything, stored(short, "short-queries"), count)
+    return _ranked(found.union(exact), count).select(F.col("query").alias("query_id"), "rank", F.col("found").alias(key), "score")

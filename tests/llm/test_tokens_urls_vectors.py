@@ -78,3 +78,14 @@ def test_neighbours(spark):
         assert [r["score"] for r in got] == pytest.approx([scores[query, r["vec_id"]] for r in got])
     assert hits >= 0.9 * 5 * 30
     assert {r["query_id"] for r in found} == set(range(0, 600, 20))
+
+
+def test_neighbours_of_far_vectors(spark):
+    x = np.random.default_rng(1).normal(size=64)
+    rows = [(0, x.tolist()), (1, (-x).tolist())]
+    # A cluster with one vector on the other side, and a length of its own for a lone vector.
+    rows += [(i, [1.0 + i / 1000, *[1.0] * 62]) for i in range(2, 40)] + [(40, [-1.0] * 63), (41, [1.0])]
+    frame = spark.createDataFrame(rows + rows[2:20], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(frame, frame.vec_id.isin(0, 1, 2, 40, 41)).orderBy("query_id", "rank").collect()
+    got = {query: [r["vec_id"] for r in found if r["query_id"] == query] for query in (0, 1, 2, 40, 41)}
+    assert got == {0: [1], 1: [0], 2: list(range(39, 19, -1)), 40: list(range(2, 22)), 41: []}
