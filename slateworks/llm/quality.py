@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from slateworks.llm.common import WordCache, per_text, sample_by_key
 
 BUCKETS = 1 << 12
+#: Most signs of a word that make one form; longer words, as in scripts without blanks, are cut.
+PIECE = 40
 _ENDS = re.compile(r"[.!?…。！？]+(?:\s|$)")
 _SENTENCE_WORDS = (2, 60)
 
@@ -84,7 +86,7 @@ def good_chance(seen: np.ndarray, prior: float, right: np.ndarray) -> np.ndarray
 
 def _form(word: str) -> str:
     """Kind of each sign of a word, runs shortened: ``Word!!`` becomes ``Aa!!``."""
-    kinds = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:40])
+    kinds = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     form = ""
     for kind in kinds:
         if not form.endswith(kind if kind in "Aa0" else 2 * kind):
@@ -92,6 +94,14 @@ def _form(word: str) -> str:
     return form
 
 
+def pieces(text: str) -> list[str]:
+    """Words of a text, those of more than PIECE signs cut into pieces of that length."""
+    words = text.split()
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    return [word[at : at + PIECE] for word in words for at in range(0, len(word), PIECE)]
+
+
 def bucket_of(word: str) -> int:
     """Feature number of a word's form."""
     return zlib.crc32(_form(word).encode("utf-8", "replace")) % (BUCKETS - 2)
@@ -99,7 +109,7 @@ def bucket_of(word: str) -> int:
 
 def hashed_features(text: str, buckets: dict[str, int]) -> np.ndarray:
     """Shares of hashed word forms, of repeats of the word before, and a constant."""
-    words = text.split()
+    words = pieces(text)
     numbers = np.fromiter(map(buckets.__getitem__, words), np.int64, len(words))
     shares = np.bincount(numbers, minlength=BUCKETS).astype(np.float32) / max(1, len(words))
     shares[BUCKETS - 2] = sum(a == b for a, b in zip(words, words[1:])) / max(1, len(words))

@@ -171,6 +171,14 @@ def test_quality_learns_from_votes(spark):
     assert quality.train(frame.limit(0)) is None
 
 
+def test_quality_reads_all_of_a_text_without_blanks():
+    plain = "漢字" * 20
+    cache = quality.WordCache(quality.bucket_of)
+    start, whole = quality.hashed_features(plain, cache), quality.hashed_features(plain + "!?#1A" * 200, cache)
+    assert (start != whole).any()
+    assert whole[quality.bucket_of(plain)] == pytest.approx(1 / 26)
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     # Made-up insult words.
     clean = [f"a calm text about {w} things and other matters" for w in ("red", "blue", "green", "old", "new", "big", "small", "warm")] * 5
