@@ -24,6 +24,8 @@ BUCKETS = 1 << 12
 PIECE = 40
 _ENDS = re.compile(r"[.!?…。！？]+(?:\s|$)")
 _SENTENCE_WORDS = (2, 60)
+#: Words among which repeats are counted: longer texts repeat more words without being worse.
+RUN = 1_000
 
 
 def _vote(value: float, good: float, bad: float) -> int:
@@ -31,12 +33,18 @@ def _vote(value: float, good: float, bad: float) -> int:
     return 1 if value <= good else -1 if value >= bad else 0
 
 
+def most_repeated(words: list[str]) -> float:
+    """Largest share of repeated words in a run of RUN words; the runs cover all words, the last one ends with them."""
+    starts = [*range(0, len(words) - RUN, RUN), max(0, len(words) - RUN)]
+    return max(1 - len(set(words[at : at + RUN])) / len(words[at : at + RUN]) for at in starts)
+
+
 def votes(text: str) -> tuple[int, ...]:
     """Votes of the labellers: 1 good, -1 bad, 0 silent.  A text without words gets -1 from the first alone.
 
     In order: letters and digits among visible signs, capitals among letters,
-    words equal to the one before, different words among all, signs at the end
-    of words, and words per sentence.
+    words equal to the one before, different words in the run of RUN words that
+    has fewest, signs at the end of words, and words per sentence.
     """
     words = text.split()
     if not words:
@@ -52,7 +60,7 @@ def votes(text: str) -> tuple[int, ...]:
         _vote(1 - plain / visible, 0.06, 0.12),
         _vote(capitals / max(1, plain), 0.15, 0.4),
         _vote(repeated, 0.02, 0.1),
-        _vote(1 - len(set(words[:1000])) / len(words[:1000]), 0.6, 0.8) if len(words) >= 50 else 0,
+        _vote(most_repeated(words), 0.6, 0.8) if len(words) >= 50 else 0,
         _vote(signs, 0.02, 0.15),
         0 if len(words) < least else 1 if least <= per_sentence <= most else -1,
     )

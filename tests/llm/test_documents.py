@@ -179,6 +179,12 @@ def test_quality_reads_all_of_a_text_without_blanks():
     assert whole[quality.bucket_of(plain)] == pytest.approx(1 / 26)
 
 
+def test_a_late_loop_is_voted_bad():
+    varied = " ".join(f"word{i}" for i in range(1_500))
+    assert quality.votes(varied)[3] == 1
+    assert quality.votes(varied + " on and on" * 400)[3] == -1
+
+
 def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     # Made-up insult words.
     clean = [f"a calm text about {w} things and other matters" for w in ("red", "blue", "green", "old", "new", "big", "small", "warm")] * 5
