@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slateworks.llm import decontamination, language, mixing, neighbours, pii, quality, simhash, tokens, toxicity, urls
+from slateworks.llm import (
+    decontamination, language, manifest, mixing, neighbours, phrases, pii, quality, rules, simhash, tokens, toxicity, urls,
+)
 from slateworks.llm.common import fold, table
 
 TOKEN_LIMIT = 4_096
@@ -103,3 +105,32 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", "taken", F.get("copies", F.lit(0))["position"].alias("position")
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle leaf, roots and proof of every document, and whether a copy without line breaks would be noticed.
+
+    The copy loses the line feeds of every other text, chosen by a hash of the
+    id; its rows are checked against the proofs of the published ones.
+    """
+
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest("doc_id", "source", "lang", "n_chars", text)
+
+    altered = F.when(fold(F.col("doc_id"), 2) == 0, leaf(F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf(F.col("text")))
+    found = manifest.manifest(table(spark, root, "documents"), leaf(F.col("text")), keep={"copy": altered})
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), manifest.fold_proof("copy", "proof").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in every language."""
+    return phrases.collocations(table(spark, root, "documents"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    found = rules.judge_quality(table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
