@@ -9,22 +9,27 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slateworks.runtime import run_folder
+from slateworks.runtime import stored
 
 #: Most entries of a worker's cache of words.
 CACHE_ENTRIES = 400_000
+#: Most letters of a word that is kept; texts without blanks are one long word each, which rarely comes again.
+CACHED_LETTERS = 48
 
 
 class WordCache(dict):
     """``value(word)`` for the words seen so far; the words of a corpus repeat.
 
     A full cache drops the half that came last: frequent words come first.
+    Long words are not kept, so the entries also bound the memory.
     """
 
     def __init__(self, value: Callable[[Any], Any], entries: int = CACHE_ENTRIES):
         self._value, self._entries = value, entries
 
     def __missing__(self, word: Any) -> Any:
+        if len(word) > CACHED_LETTERS:
+            return self._value(word)
         if len(self) >= self._entries:
             for _ in range(self._entries // 2):
                 self.popitem()
@@ -37,17 +42,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the run's shared folder and read back.
-
-    This cuts the lineage: whatever is built on the result reads files that
-    every executor can reach, even after others are lost.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold(key: Column, folds: int) -> Column:
     """Fold of a row, from the CRC-32 of its key as text."""
     return F.crc32(key.cast("string")) % folds
@@ -66,6 +60,20 @@ def sample_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(parts)) < int(parts * rows / found))
 
 
+def sample_passages(docs: DataFrame, rows: int, letters: int, key: str, text: str, begin: Column | None = None) -> Iterator[str]:
+    """A passage of at most ``letters`` letters from each of about ``rows`` texts, chosen by a hash of their key.
+
+    Texts of any length take part.  A longer one gives the passage that starts
+    at letter ``begin``, by default a place that depends on its key.  All tasks
+    gather the passages, which are then read one file at a time.
+    """
+    spare = F.greatest(F.length(text) - letters, F.lit(0))
+    start = F.pmod(F.xxhash64(F.lit("passage"), F.col(key)), spare + 1) if begin is None else F.least(begin - 1, spare)
+    chosen = sample_by_key(docs.where(F.col(text).isNotNull()), key, rows)
+    passages = chosen.select(F.col(key).alias("key"), F.substr(F.col(text), (start + 1).cast("int"), F.lit(letters)).alias("passage"))
+    return (row["passage"] for row in stored(passages, "sample").orderBy("key", "passage").toLocalIterator())
+
+
 def sample_per_group(df: DataFrame, key: str, group: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df`` for each value of ``group`` (all of them, if fewer), chosen by a hash of ``key``.
 

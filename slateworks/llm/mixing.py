@@ -75,10 +75,12 @@ def mix_sources(
     key: str = "doc_id",
     source: str = "source",
     text: str = "text",
+    row: str | None = None,
 ) -> DataFrame:
     """What the mix takes from every document.
 
-    Returns ``key, size, source_size, target, taken, copies``: the document's
+    ``row`` may name a column that tells documents with the same key apart; it
+    is returned too.  Returns ``key, size, source_size, target, taken, copies``: the document's
     and its source's words, the source's target, the words that the mix takes
     from the document over all repeats, and one ``struct<position, words>``
     per time it is read.  Each source is read in a fixed shuffled order, again
@@ -91,8 +93,9 @@ def mix_sources(
     order, so a source of any size is spread over many tasks.
     """
     order = F.xxhash64(F.lit("mix"), F.col(key))
+    same = F.lit(0) if row is None else F.col(row)
     sizes = stored(
-        docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), order.alias("order"))
+        docs.select(F.col(key).alias("key"), same.alias("row"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), order.alias("order"))
         .withColumn("range", F.shiftright("order", 64 - RANGES.bit_length() + 1)),
         "mix-sizes",
     )
@@ -103,7 +106,7 @@ def mix_sources(
     starts = ranges.join(targets, F.col("r.source").eqNullSafe(F.col("t.source"))).select(
         F.col("r.source").alias("of"), F.col("range").alias("in"), "before", "source_size", "target", "start", "end"
     )
-    within = Window.partitionBy("source", "range").orderBy("order", "key", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "range").orderBy("order", "key", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         sizes.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("in")))
@@ -118,5 +121,5 @@ def mix_sources(
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), copy), lambda c: c["words"] > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return placed.withColumn("copies", copies).select(
-        F.col("key").alias(key), "size", "source_size", "target", taken.alias("taken"), "copies"
+        F.col("key").alias(key), *([F.col("row").alias(row)] if row else []), "size", "source_size", "target", taken.alias("taken"), "copies"
     )

@@ -10,6 +10,7 @@ are added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slateworks.llm import boosting
-from slateworks.llm.common import per_text, sample_by_key
+from slateworks.llm.common import per_text, sample_passages
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -59,7 +60,7 @@ def _ips(text: str) -> Iterator[tuple[int, int]]:
             parts = [*parts, (at, part)] if part else []
             at += len(part) + 1
             if len(parts) == 4:
-                if all(len(number.lstrip("0")) <= 3 and int(number) <= 255 for _, number in parts):
+                if all(len(value := number.lstrip("0")) <= 3 and int(value or 0) <= 255 for _, number in parts):
                     yield parts[0][0], at - 1
                 parts = []
 
@@ -122,6 +123,8 @@ _OTHER_NUMBERS = re.compile(
     r"[0-9]{4}([ /.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([ /.-])[0-9]{1,2}\2[0-9]{4}|[12][0-9]{3}(?:[ /-]{1,3}[12][0-9]{3})+"
     r"|[0-9]+\.[0-9]+(?: [0-9]+\.[0-9]+)+"
 )
+#: Bare groups of digits, which may count or number anything.
+_BARE = re.compile(r"[0-9]+(?: ?[ .] ?[0-9]+)*")
 #: Whole numbers, also with grouped thousands.
 _WHOLE_NUMBER = re.compile(r"(?!00)[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+|[0-9]{1,2}(?: [0-9]{3})+")
 
@@ -147,32 +150,38 @@ def features(form: str, kind: int, before: str) -> list[float]:
         all(int(group[:9]) <= 255 for group in groups),
         form[-1:].isalpha(),
         _SENTENCE_END.search(form) is not None,
+        _BARE.fullmatch(form) is not None,
+        not words.isdisjoint(CUES[kind]),
         *(any(cue in words for cue in cues) for cues in CUES),
     ]
 
 
 def _altered(form: str, kind: int) -> list[tuple[str, int, str | None]]:
-    """A confirmed span written less formally (label 1) and with its checks broken (label 0).
+    """A confirmed span written less formally (label 1), and others that look like it but are none (label 0).
 
     The last item is the text before it; None stands for both the span's own and
-    none, as informal data may lack words that announce it.  Bare digits are a
-    phone number only after such a word.
+    none, as informal data may lack words that announce it.  Bare groups of
+    digits are personal data only after such a word: elsewhere the same groups
+    are scores, part numbers or room numbers.
     """
     if kind == 0:
         informal = [form.replace("@", " (at) "), form.replace("@", " @ "), form.replace("@", "[at]").replace(".", "[dot]")]
         return [*((other, 1, None) for other in informal), (form.split(".")[0], 0, None)]
-    if kind == 1:
-        return [(form.replace(".", " . "), 1, None), (".".join(str(int(part) + 300) for part in form.split(".")), 0, None)]
     digits = "".join(_DIGITS.findall(form))
+    scattered = [" ".join(re.findall(pattern, digits)) for pattern in ("..?", "..?.?", "..?.?.?", "..?.?.?.?", ".(?=.{9}|.{6}|.{3}|$)|..?.?")]
+    counts = [(other, 0, "") for other in (*scattered, digits)]
+    if kind == 1:
+        return [(form.replace(".", " . "), 1, "ip "), (form.replace(".", " . "), 0, ""), *counts]
     if kind == 2:
-        return [(".".join(re.findall("..?.?.?", digits)), 1, None), (digits[:-1] + str((int(digits[-1]) + 1) % 10), 0, None)]
+        dotted = ".".join(re.findall("..?.?.?", digits))
+        return [(dotted, 1, "card "), (dotted, 0, ""), (dotted.replace(".", "/"), 1, None), *counts]
     national = [other for other in (form[1:], form[1:].split(maxsplit=1)[-1]) if not other.isdecimal()]
     return [
-        (form.replace("+", "00"), 1, None),
-        *((other, 1, None) for other in national),
+        (form.replace("+", "00"), 1, "phone "),
+        *((other, 1, "phone " if _BARE.fullmatch(other) else None) for other in national),
         *((other, 0, "order no ") for other in national),
         (digits, 1, "phone "),
-        (digits, 0, ""),
+        *counts,
     ]
 
 
@@ -189,7 +198,7 @@ def is_something_else(form: str, kind: int, before: str) -> bool:
     if not named and words and words[-1] in CUES[-1]:
         return True
     if kind == 1:
-        return len(groups) != 4 or any(int(group) > 255 for group in groups)
+        return len(groups) != 4 or any(int(group.lstrip("0")[:4] or 0) > 255 for group in groups)
     if kind == 2:
         return not passes_luhn("".join(groups))
     if not named and _WHOLE_NUMBER.fullmatch(form):
@@ -197,31 +206,50 @@ def is_something_else(form: str, kind: int, before: str) -> bool:
     return len(groups) > 7 or _OTHER_NUMBERS.fullmatch(form) is not None
 
 
+_MARK = r"(?i)[0-9@]|[(\[<{] ?at ?[)\]>}]"
+
+
+def examples(passage: str) -> Iterator[tuple[str, int, int, str]]:
+    """Form, kind, label and text before it of the spans that a passage teaches.
+
+    Confirmed spans are examples, also in altered forms.  A proposed span that
+    touches none is a counter-example if it is a bare group of digits that no
+    word announces; other such spans may be personal data and teach nothing.
+    Only what the search would judge counts: spans that are surely something
+    else never reach the trees.
+    """
+    sure = confirmed_spans(passage)
+    for start, kind, end in sure:
+        form, own = passage[start:end], passage[max(0, start - 40) : start]
+        yield form, kind, 1, own
+        for other, label, given in _altered(form, kind):
+            for before in (own, "") if given is None else (given,):
+                if not is_something_else(other, kind, before):
+                    yield other, kind, label, before
+    ends = np.maximum.accumulate([end for _, _, end in sure]) if sure else []
+    for start, kind, end in proposed_spans(passage):
+        form, before = passage[start:end], passage[max(0, start - 40) : start]
+        earlier = bisect_left(sure, (end,))
+        if earlier and ends[earlier - 1] > start or not _BARE.fullmatch(form) or is_something_else(form, kind, before):
+            continue
+        if set(re.findall(r"[a-z]+", before.lower())).isdisjoint(CUES[kind]):
+            yield form, kind, 0, before
+
+
 def train(docs: DataFrame, rows: int = 6_000, letters: int = 20_000, precision: float = 0.98, key: str = "doc_id", text: str = "text") -> dict:
     """Trees and a threshold per kind.
 
-    Learns from about ``rows`` documents of at most ``letters`` letters that
-    hold a digit, an @ or a spelled-out one, chosen by a hash of their key.
-    Confirmed spans are examples, also in altered forms.  Of the proposed spans
-    that touch none, those that are surely something else are counter-examples;
-    the others may be personal data and teach nothing.  On a third of the documents, held out from the trees,
-    each kind's threshold becomes the lowest one with at least ``precision``;
-    a kind without such a threshold adds nothing.
+    Learns the :func:`examples` of about ``rows`` documents that hold a digit,
+    an @ or a spelled-out one, chosen by a hash of their key; a long document
+    gives the ``letters`` letters around the first of these.  On a third of the
+    documents, held out from the trees, each kind's threshold becomes the lowest
+    one with at least ``precision``; a kind without such a threshold adds nothing.
     """
-    usable = docs.where(F.col(text).rlike(r"(?i)[0-9@]|[(\[<{] ?at ?[)\]>}]") & (F.length(text) <= letters)).select(key, text)
+    usable = docs.where(F.col(text).rlike(_MARK)).select(key, text)
+    begin = F.greatest(F.regexp_instr(F.col(text), F.lit(_MARK)) - 100, F.lit(1))
     x, y, part = [], [], []
-    for number, (_, body) in enumerate(sample_by_key(usable, key, rows).toLocalIterator()):
-        sure = confirmed_spans(body)
-        examples = [(body[s:e], kind, 1, body[max(0, s - 40) : s]) for s, kind, e in sure]
-        examples += [
-            (form, kind, label, before)
-            for known, kind, _, own in examples[:]
-            for form, label, given in _altered(known, kind)
-            for before in ((own, "") if given is None else (given,))
-        ]
-        loose = [p for p in proposed_spans(body) if not any(p[0] < e and s < p[2] for s, _, e in sure)]
-        others = [(body[s:e], kind, 0, body[max(0, s - 40) : s]) for s, kind, e in loose]
-        for form, kind, label, before in examples + [other for other in others if is_something_else(other[0], other[1], other[3])]:
+    for number, passage in enumerate(sample_passages(usable, rows, letters, key, text, begin)):
+        for form, kind, label, before in examples(passage):
             x.append(features(form, kind, before))
             y.append(label)
             part.append(number % 3)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.common import WordCache, per_text, sample_by_key
+from slateworks.llm.common import WordCache, per_text, sample_passages
 
 BUCKETS = 1 << 12
 #: Most signs of a word that make one form; longer words, as in scripts without blanks, are cut.
@@ -144,8 +144,9 @@ def train(docs: DataFrame, rows: int = 4_000, letters: int = 20_000, key: str =
     """Accuracies of the labellers over all ``docs``, and the scorer's weights.
 
     The votes of every document are counted by pattern; there are at most 3 ** 6
-    patterns.  The scorer learns from about ``rows`` documents of at most
-    ``letters`` letters, chosen by a hash of their key.  None for an empty table.
+    patterns.  The scorer learns from about ``rows`` documents, chosen by a hash
+    of their key; longer ones give a passage of ``letters`` letters.  None for an
+    empty table.
     """
     names = [f"v{i}" for i in range(6)]
     ballot = per_text(docs, lambda _: votes, ", ".join(f"{name} int" for name in names))
@@ -153,8 +154,7 @@ def train(docs: DataFrame, rows: int = 4_000, letters: int = 20_000, key: str =
     if not counted:
         return None
     model = estimate_accuracies({tuple(row)[:-1]: row["count"] for row in counted})
-    sample = sample_by_key(docs.where(F.length(text) <= letters).select(key, text), key, rows)
-    texts = [row[text] for row in sample.toLocalIterator()]
+    texts = list(sample_passages(docs, rows, letters, key, text))
     if texts:
         buckets = WordCache(bucket_of)
         x = np.stack([hashed_features(body, buckets) for body in texts])

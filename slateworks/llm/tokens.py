@@ -10,9 +10,7 @@ has and how much text fits a budget, without encoding again.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -105,8 +103,30 @@ class PrefixCounter:
         return [0, *out[2:]]  # the first blank is not part of the text
 
     def letters_within(self, text: str, budget: int) -> int:
-        """Length of the longest prefix all of whose prefixes have at most ``budget`` tokens."""
-        return bisect_right(list(accumulate(self.prefix_counts(text), max)), budget) - 1
+        """Length of the longest prefix all of whose prefixes have at most ``budget`` tokens; the rest is not read."""
+        letters = before = 0
+        for unit in self._units(text):
+            counts = self._known[unit]
+            over = next((i for i, count in enumerate(counts) if before + count > budget), None)
+            if over is not None:
+                return max(0, letters + over - 1)
+            letters, before = letters + len(counts), before + counts[-1]
+        return len(text)
+
+
+def letters_within_budget(docs: DataFrame, model_file: str, budget: int, text: str = "text") -> Column:
+    """How many letters of each text of ``docs`` fit a budget of tokens, so that ``left(text, letters)`` truncates it.
+
+    Every prefix up to there has at most ``budget`` tokens, and one letter more
+    would have more.  NULL and empty texts have 0 letters.
+    """
+
+    def make(model: bytes) -> Callable[[str], tuple[int]]:
+        within = PrefixCounter(model).letters_within
+        return lambda text: (within(text, budget),)
+
+    with open(model_file, "rb") as file:
+        return per_text(docs, make, "letters int", file.read())(F.col(text))["letters"]
 
 
 def token_count(docs: DataFrame, model_file: str, text: str = "text") -> Column:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slateworks.llm.common import WordCache, per_text, sample_by_key
+from slateworks.llm.common import WordCache, per_text, sample_by_key, sample_passages
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -84,7 +84,7 @@ def train(
     text: str = "text",
     label: str = "toxic",
 ) -> dict | None:
-    """Classifier from about so many toxic and unlabelled documents of at most ``letters`` letters.
+    """Classifier from about so many toxic and unlabelled documents; a longer one gives a passage of ``letters`` letters.
 
     The prior is the toxic share among all ``labels``.  Only rows labelled 1 are
     used as examples; the unlabelled ones are drawn from all of ``docs``.
@@ -94,14 +94,14 @@ def train(
     if not counts[1]:
         return None
     ids = F.broadcast(sample_by_key(labels.where(F.col(label) == 1).select(key), key, toxic_rows).distinct())
-    short = docs.where(F.length(text) <= letters).select(key, text)
     numbers: dict[str, int] = {}
     of_word = WordCache(lambda word: [numbers.setdefault(gram, len(numbers)) for gram in sorted(grams_of(word))], 100_000)
 
-    def examples(rows: DataFrame) -> list[np.ndarray]:
-        return [np.array(sorted(features(row[text], of_word)), np.int32) for row in rows.toLocalIterator()]
+    def examples(rows: DataFrame, count: int) -> list[np.ndarray]:
+        passages = sample_passages(rows.select(key, text), count, letters, key, text)
+        return [np.array(sorted(features(passage, of_word)), np.int32) for passage in passages]
 
-    toxic, unlabelled = examples(short.join(ids, key)), examples(sample_by_key(short, key, unlabelled_rows))
+    toxic, unlabelled = examples(docs.join(ids, key), toxic_rows), examples(docs, unlabelled_rows)
     if not toxic or not unlabelled:
         return None
     weights, bias = fit(toxic, unlabelled, float(counts[0]))

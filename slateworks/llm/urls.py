@@ -90,7 +90,7 @@ def judge_urls(
     The longest matching rule decides; where none fits (``rule`` is NULL), the
     model does.  It learns from ``labelled`` (``host, path, blocked``) or, if
     none is given, from about ``sample`` different URLs of ``pages`` that the
-    rules cover.  URLs that are NULL or have no ``://`` have an empty host and
+    rules cover, however often each is repeated.  URLs that are NULL or have no ``://`` have an empty host and
     path and are judged like any other.  If there is nothing to learn from,
     the rest is allowed.
     """
@@ -100,7 +100,7 @@ def judge_urls(
         covered = judged.where("found is not null").select(
             "host", "path", (F.col("found.verdict") == BLOCK).cast("double").alias("blocked")
         )
-        total = covered.count()
+        total = covered.agg(F.approx_count_distinct(F.xxhash64("host", "path"))).first()[0]
         share = int((1 << 30) * min(1.0, sample / max(1, total)))
         labelled = covered.where(F.pmod(F.xxhash64("host", "path"), F.lit(1 << 30)) <= share).distinct()
     model = train(labelled, sizes)

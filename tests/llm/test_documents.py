@@ -194,3 +194,41 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     score = [r[0] for r in frame.select(toxicity.toxicity(frame, toxicity.train(frame, labels))).collect()]
     assert max(score[:40]) < 0.5 < min(score[40:46])
     assert toxicity.train(frame, labels.where("toxic = 0")) is None
+
+
+def test_ordinary_numbers_are_left_alone(spark):
+    # Made-up contacts to learn from, in texts that are all longer than a training passage.
+    def number(i):
+        return f"({200 + i * 7 % 700}) 555-{1000 + i * 37 % 9000}"
+
+    rest = "and so the long story went on. " * 40
+    card = "4111 1111 1111 1111"
+    known = [f"call +1 {number(i)}, host 10.0.{i % 99}.7, card {card} or write to user{i}@host{i % 9}.example today {rest}" for i in range(90)]
+    find = pii.finder(pii.train(docs(spark, *known), letters=500))
+    ordinary = [
+        "room 314 159 2653", "ISO 9001 14001 27001", "results 12 45 78 91 33", "about 8 336 817 1990 people", "it read 10 . 2 . 30 . 4 there",
+        "scores 21 14 7 3 28 17 10 24 3", "scores 4 11 11 11 11 11 11 11 1",
+    ]
+    assert [find(text)[1] for text in ordinary] == [[]] * len(ordinary)
+    informal = [f"reach me under {number(4)}", "phone 215 555 0100", "mail bob (at) host.example"]
+    assert [len(find(text)[1]) for text in informal] == [1, 1, 1]
+
+
+def test_long_digit_runs_are_searched(spark):
+    text = "0" * 5_000 + ".1.1.1 " + "9" * 5_000 + " 1" * 5_000
+    assert pii.confirmed_spans(text) == [(0, 1, 5_006)]
+    assert [r[0] for r in docs(spark, text).select(pii.redact(docs(spark, text), pii.train(docs(spark, text)))).collect()][0].startswith("<IP> 9")
+
+
+def test_models_learn_from_long_texts_alone(spark):
+    # Made-up texts, all much longer than a training passage.
+    words = ("red", "blue", "green", "old", "new", "big", "small", "warm")
+    clean = [f"This is a calm sentence about {w} things and some other matters of the day. " * 60 for w in words] * 4
+    toxic = [f"you {w} zorgblat about {w} matters, and more of it. " * 60 for w in words]
+    frame = docs(spark, *clean, *toxic)
+    labels = spark.createDataFrame([(i, int(i > 32)) for i in range(1, 41)], "doc_id long, toxic int")
+    score = [r[0] for r in frame.select(toxicity.toxicity(frame, toxicity.train(frame, labels, letters=400))).collect()]
+    assert max(score[:32]) < 0.5 < min(score[32:])
+    bad = docs(spark, *clean, *(f"{w.upper()}!! BUY!! NOW!! {w.upper()}!! CHEAP!! " * 60 for w in words))
+    score = [r[0] for r in bad.select(quality.quality(bad, quality.train(bad, letters=400))).collect()]
+    assert min(score[:32]) > 0.5 > max(score[32:])

@@ -49,6 +49,32 @@ def test_token_column(spark):
     assert [r[0] for r in frame.select(tokens.token_count(frame, MODEL)).collect()] == [0, 0, 2]
 
 
+def test_budget_column(spark, counter):
+    texts = [None, "", "a b", "Some words that should fit into a small budget. " * 3, "漢字" * 50, " x", "\n\n"]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    for budget in (0, 1, 7):
+        found = [r[0] for r in frame.select(tokens.letters_within_budget(frame, MODEL, budget)).collect()]
+        for text, letters in zip(texts, found):
+            counts = counter.prefix_counts(text or "")
+            assert letters == next((i for i, count in enumerate(counts) if count > budget), len(counts)) - 1
+
+
+def test_texts_without_blanks_are_not_kept(counter):
+    before = len(counter._known)
+    assert counter.count("漢字仮名" * 1_000 + "的") > 1_000
+    assert max(map(len, counter._known)) <= 48 and len(counter._known) <= before + 10
+
+
+def test_repeated_urls_change_no_verdict(spark):
+    hosts = [f"site{i}.{('com', 'net')[i % 2]}" for i in range(400)]
+    pages = spark.createDataFrame([(i, f"http://{host}/{('en', 'fr')[i % 2]}/{i}") for i, host in enumerate(hosts * 2)], "page_id long, url string")
+    rest = spark.createDataFrame([(10_000 + i, f"http://other{i}.org/{('en', 'fr')[i % 2]}/{i}") for i in range(40)], "page_id long, url string")
+    copies = spark.range(20_000, 1_020_000).selectExpr("id page_id", "'http://site1.net/fr/1' url")
+    few, many = (urls.judge_urls(table, sample=200).where("page_id >= 10000 and page_id < 20000") for table in (pages.union(rest), pages.union(rest).union(copies)))
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
+    assert {r["verdict"] for r in few.collect()} == {"allow", "block"}
+
+
 def test_rules_and_model(spark):
     pages = [
         "https://WWW.Example.com/en/x", "http://a.example.com/en/?q", "http://example.com/enx", "http://com/", "http://x.com", "http://a.net/fr/1#t",
