@@ -27,18 +27,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet, with each row's file and place in it as ``_row``.
+
+    That holds in every scan, also if it is cut into other tasks, so rows are
+    told apart even if their ids are NULL or repeated.
+    """
+    return docs.withColumn("_row", F.struct("doc_id", "_metadata.file_name", "_metadata.row_index"))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not in ``rows``."""
+    return _numbered(docs).join(rows, "_row", "left_anti").select(docs.columns)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group; of rows that share its id, one."""
-    groups = simhash.near_duplicates(docs)
-    copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id (NULL first), then the first row."""
+    groups = simhash.near_duplicates(_numbered(docs), key="_row")
+    return _without(docs, stored(groups.where(F.col("_row") != F.col("component_id")).select("_row"), "copies"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = decontamination.contamination(docs, table(spark, root, "benchmark"))
-    hit = stored(found.where(F.col("n_hit") > 0).select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.contamination(_numbered(docs), table(spark, root, "benchmark"), key="_row")
+    return _without(docs, stored(found.where(F.col("n_hit") > 0).select("_row"), "contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,9 +64,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
     ``position`` runs from 0 to 1; ``words`` says how many words of the text the
     mix reads, which is less than all only for the last document of a source.
+    Columns of the documents with these names are replaced.
     """
-    copies = mixing.mix_sources(docs).select("doc_id", F.inline("copies"))
-    return docs.join(stored(copies, "positions"), "doc_id").orderBy("position", "doc_id").select(*docs.columns, "position", "words")
+    copies = stored(mixing.mix_sources(_numbered(docs), row="_row").select("_row", F.inline("copies")), "positions")
+    kept = [name for name in docs.columns if name.lower() not in ("position", "words")]
+    return _numbered(docs).select("_row", *kept).join(copies, "_row").orderBy("position", "_row").select(*kept, "position", "words")
 
 
 STAGES = [
