@@ -8,6 +8,8 @@ set to UTC so that displayed timestamps read as UTC.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def business_date(ts: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     return F.to_date(F.convert_timezone(None, F.lit(zone), _col(ts)))
 
 
+def business_time(day: Column | str, time: timedelta, zone: str = BUSINESS_ZONE) -> Column:
+    """Timestamp of a time of day on a calendar date at ``zone``."""
+    midnight = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(day).cast("timestamp_ntz"))
+    micros = F.unix_micros(F.to_timestamp_ltz(F.concat(midnight.cast("string"), F.lit("Z"))))
+    return F.timestamp_micros(micros + F.lit(time // timedelta(microseconds=1)))
+
+
 def parse_date_token(c: Column | str, pattern: str = SCHEDULE_DATE) -> Column:
     """Date from the first space-separated token; NULL when it does not parse."""
     return F.try_to_date(F.substring_index(_col(c), " ", 1), pattern)

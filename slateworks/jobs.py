@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.plans import boards, fantasy, league, markets, odds, projections, reports, rosters, schedule
+from slateworks.plans import backfill, boards, fantasy, league, markets, odds, projections, reports, rosters, schedule
 from slateworks.runtime import run_folder
 from slateworks.sources import catalog, html
 from slateworks.sources.landing import Archive
@@ -452,6 +452,14 @@ def daily_boards_run(spark: SparkSession, root: str, as_of=None, dates=None, for
     return reports.daily_boards_run(spark, Archive(spark, root), f"{run}/store", f"{run}/reports", as_of, dates, force)
 
 
+def boards_backfill(spark: SparkSession, root: str, dates=None) -> DataFrame:
+    """Both daily boards of every past game day as they stood that day, stored; returns the game boards."""
+    a = Archive(spark, root)
+    tables = {name: a.table(name) for name in ("schedule_docs", "odds_polls", "team_xref", *backfill.ROSTER_SOURCES)}
+    paths = backfill.store_boards(tables, run_folder(spark, "boards_backfill"), dates=dates)
+    return spark.read.parquet(paths["game_boards"]).select("as_of", *boards.BOARD_COLUMNS)
+
+
 def load_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The folder's stored tables as a catalogue: name, column count and row count."""
     return catalog.catalog_summary(spark, root)

@@ -171,10 +171,10 @@ def main_slate_lists(salary_docs: DataFrame, slates: DataFrame) -> DataFrame:
     return salary_docs.join(chosen, "unit", "left_semi")
 
 
-def snapshot_rows(lists: DataFrame) -> DataFrame:
+def snapshot_rows(lists: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Salary rows stamped with ``snapshot_id``: the list's fetch time in UTC as ``yyyyMMddHHmmss``."""
     rows = draftable_rows(lists)
-    return rows.withColumn("snapshot_id", utc_format("fetched_at", SNAPSHOT_ID)).select(*SNAPSHOT_COLUMNS)
+    return rows.withColumn("snapshot_id", utc_format("fetched_at", SNAPSHOT_ID)).select(*SNAPSHOT_COLUMNS, *keep)
 
 
 def salary_snapshots(salary_docs: DataFrame, slates: DataFrame) -> DataFrame:
@@ -286,14 +286,14 @@ def player_name_keys(roster_rows: DataFrame, salary_rows: DataFrame) -> DataFram
     )
 
 
-def match_players(rosters: DataFrame, xref: DataFrame, candidates: DataFrame) -> DataFrame:
+def match_players(rosters: DataFrame, xref: DataFrame, candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Roster rows of crosswalk-known teams with their fantasy salary match.
 
     Tier ``full``: a unique candidate of the team whose normalised first and
     last name equals the player's; else tier ``short``: a unique candidate
     whose normalised short name equals the player's initial and last name.
     Adds ``fantasy_team_id``, ``dk_*`` fields and ``match_status``; one row
-    per roster row.
+    per roster row.  Columns named in ``by`` must be equal too.
     """
     teams = xref.where(F.col("fantasy_team_id").isNotNull()).select(
         F.col("league_team_id").alias("_league_team_id"), "fantasy_team_id"
@@ -303,7 +303,11 @@ def match_players(rosters: DataFrame, xref: DataFrame, candidates: DataFrame) ->
         (FULL, name_key("fn", "ln"), name_key("firstName", "lastName")),
         (SHORT, normalize_name(initial_key("fn", "ln")), normalize_name(F.col("shortName"))),
     ]
-    return match_cascade(left, candidates, "fantasy_team_id", "teamId", tiers, MATCH_FIELDS)
+
+    def blocked(rows: DataFrame, team: str) -> DataFrame:
+        return rows.withColumn("_team", F.when(F.col(team).isNotNull(), F.struct(F.col(team).alias("team"), *by)))
+
+    return match_cascade(blocked(left, "fantasy_team_id"), blocked(candidates, "teamId"), "_team", "_team", tiers, MATCH_FIELDS).drop("_team")
 
 
 def player_match(rosters: DataFrame, xref: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -314,16 +318,17 @@ def player_match(rosters: DataFrame, xref: DataFrame, candidates: DataFrame) ->
     )
 
 
-def roster_board(slate: DataFrame, matched: DataFrame, depth: DataFrame) -> DataFrame:
+def roster_board(slate: DataFrame, matched: DataFrame, depth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per player per slate game, with the salary match and best depth.
 
-    ``matched`` is :func:`match_players` output; ``depth`` a depth chart.
+    ``matched`` is :func:`match_players` output; ``depth`` a depth chart.  Both
+    may hold several days, told apart by columns of the slate named in ``by``.
     """
     teams = slate.select(
         "gameId", "game_date", F.explode(F.array("home_teamId", "away_teamId")).alias("teamId")
     ).where(F.col("teamId").isNotNull()).distinct()
-    best = depth.where(F.col("pid").isNotNull()).groupBy("pid").agg(F.min("depth").alias("depth"))
-    board = teams.join(matched, "teamId").join(best, "pid", "left")
+    best = depth.where(F.col("pid").isNotNull()).groupBy("pid", *by).agg(F.min("depth").alias("depth"))
+    board = teams.join(matched, ["teamId", *by]).join(best, ["pid", *by], "left")
     return board.select(
         "gameId", "game_date", "teamId", "pid", "fn", "ln", "pos", "fantasy_team_id", "dk_playerId",
         "dk_salary", "dk_position", "match_status", "depth",

@@ -181,13 +181,16 @@ def daily_boards_run(
     fantasy.store_new_salary_snapshots(spark, landed("salary_docs"), landed("slate_docs"), snapshots)
 
     xref = archive.table("team_xref")
-    history = {name: odds.read_history(spark, f"{store}/odds", name) for name in odds.HISTORY_TABLES}
+    known = F.col("timestamp") <= _as_of_column(as_of)  # the store may hold what a later run has loaded
+    history = {name: odds.read_history(spark, f"{store}/odds", name).where(known) for name in odds.HISTORY_TABLES}
     chosen = day_before_or_at(games, as_of) if dates is None else dates
     game_board = boards.build_game_board(
         games, matchups, xref, history["events"], history["event_competitors"], history["outcomes"], chosen
     )
     stored_rosters = spark.read.parquet(f"{store}/rosters")
-    latest = fantasy.latest_salary_snapshot(fantasy.read_snapshots(spark, snapshots))
+    main = fantasy.main_slate(landed("slate_docs")).select("draftGroupId").distinct()
+    lists = fantasy.read_snapshots(spark, snapshots).where(F.col("snapshot_id") <= report_id_of(as_of))
+    latest = fantasy.latest_salary_snapshot(lists.join(main, "draftGroupId", "left_semi"))
     matched = fantasy.match_players(stored_rosters, xref, latest)
     roster_board = fantasy.roster_board(
         boards.slate_games(games, chosen), matched, spark.read.parquet(f"{store}/depth_chart")

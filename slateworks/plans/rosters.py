@@ -121,19 +121,18 @@ def _cell(header: str) -> Column:
     return F.when(pos > 0, F.get(F.col("_cells"), (pos - 1).cast("int")))
 
 
-def team_info(matchups: DataFrame) -> DataFrame:
-    """Distinct team id, name and city per tricode, from schedule matchups."""
-    return matchups.select("teamTricode", "teamId", "teamName", "teamCity").where(
+def team_info(matchups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct team id, name and city per tricode (and ``by``), from schedule matchups."""
+    return matchups.select("teamTricode", "teamId", "teamName", "teamCity", *by).where(
         F.col("teamTricode").isNotNull()
     ).distinct()
 
 
-def roster_html(pages: DataFrame, matchups: DataFrame) -> DataFrame:
-    """Roster rows of HTML roster pages in the JSON roster's fields.
+def html_players(pages: DataFrame) -> DataFrame:
+    """Players of HTML roster pages in the JSON roster's fields, with the tricode of their team.
 
     The first table's first row names the columns.  The scraped player id is
     ``dummy_`` plus 16 hex digits of SHA-256 of team, player and birth date.
-    Team id, name and city come from the schedule by tricode.
     """
     tables = first_table(pages.select("page_id", "unit", "fetched_at", "html"))
     rows = tables.select(
@@ -162,10 +161,13 @@ def roster_html(pages: DataFrame, matchups: DataFrame) -> DataFrame:
         _cell(PAGE_HEADERS["hcc"]).alias("hcc"),
         F.col("unit").alias("teamTricode"),
     )
-    out = out.join(team_info(matchups), "teamTricode", "left")
-    return out.select(
-        "page_id", "fetched_at", *PLAYER_FIELDS, "teamTricode", "teamId", "teamName", "teamCity",
-        F.lit("html").alias("source"),
+    return out.withColumn("source", F.lit("html"))
+
+
+def roster_html(pages: DataFrame, matchups: DataFrame) -> DataFrame:
+    """:func:`html_players` with their team's id, name and city from the schedule."""
+    return html_players(pages).join(team_info(matchups), "teamTricode", "left").select(
+        "page_id", "fetched_at", *PLAYER_FIELDS, "teamTricode", "teamId", "teamName", "teamCity", "source"
     )
 
 
@@ -256,13 +258,14 @@ def newest_page(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("page_id") == newest)
 
 
-def match_depth_slots(slots: DataFrame, rosters: DataFrame) -> DataFrame:
+def match_depth_slots(slots: DataFrame, rosters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Depth slots matched to roster players by initial and last name within the team.
 
     A slot's team is the roster team whose city, or city and name, equals
     the slot's label; the player key is first initial, ``. ``, last name,
     case-sensitive.  Unmatched slots vanish; a slot matching two players
     gives both rows.  One equi-join on (label, key): no pair enumeration.
+    Columns named in ``by`` must be equal too and are kept.
     """
     labels = F.array_distinct(
         F.array(F.col("teamCity"), F.concat(F.col("teamCity"), F.lit(" "), F.col("teamName")))
@@ -271,9 +274,10 @@ def match_depth_slots(slots: DataFrame, rosters: DataFrame) -> DataFrame:
         "pid", "fn", "ln", "teamTricode",
         F.explode(labels).alias("_label"),
         F.concat(F.substring("fn", 1, 1), F.lit(". "), F.col("ln")).alias("_key"),
+        *by,
     ).where(F.col("_label").isNotNull() & F.col("_key").isNotNull())
-    cond = (slots["team_label"] == keyed["_label"]) & (slots["player"] == keyed["_key"])
-    return slots.join(keyed, cond).select("player", "position", "depth", "pid", "fn", "ln", "teamTricode")
+    slots = slots.withColumns({"_label": F.col("team_label"), "_key": F.col("player")})
+    return slots.join(keyed, ["_label", "_key", *by]).select("player", "position", "depth", "pid", "fn", "ln", "teamTricode", *by)
 
 
 def depth_chart(depth_pages: DataFrame, rosters: DataFrame) -> DataFrame:

@@ -92,3 +92,23 @@ def test_second_day_uses_new_fetches_and_late_polls(spark, scratch):
     games, players = run("day2", T0 + DAY + HOUR)
     assert games == {("g1", "900", "1.6"), ("g2", "900", "1.6")}
     assert players == {(g, *p) for g in ("g1", "g2") for p in (("Ann", "5200", "1"), ("Cy", "", ""))}
+
+
+def test_an_earlier_day_ignores_what_a_later_run_has_stored(spark, scratch):
+    archive = land(
+        spark, f"{scratch}/archive",
+        schedule_docs=([("s1", None, T0, schedule_doc(("g1", "01/15/2021"))), ("s2", None, T0 + DAY, schedule_doc(("g2", "01/15/2021")))], DOCS),
+        roster_docs=([("r1", "ELM", T0, roster_doc("1", "ELM", ("7", "Ann", "Fir"))), ("r2", "ELM", T0 + DAY, roster_doc("1", "ELM", ("9", "Cy", "Bay")))], DOCS),
+        salary_docs=([("c1", "50", T0, salary_list(5000)), ("c2", "50", T0 + DAY, salary_list(5200))], DOCS),
+        odds_polls=([poll(1, priced("1.50")), poll(2_000, priced("1.60"))], POLL_SCHEMA),
+    )
+
+    def run(store, reports_at, when):
+        reports.daily_boards_run(spark, archive, f"{scratch}/{store}", f"{scratch}/{reports_at}", when, [GAME_DAY])
+        return [sheet(f"{scratch}/{reports_at}", when, name) for name in (reports.GAME_SHEET, reports.ROSTER_SHEET)]
+
+    late = run("store", "late", T0 + 2 * DAY)
+    assert late[0][0]["home_moneyline_odds"] == "1.6"
+    early = run("store", "early", T0 + HOUR)
+    assert early == run("empty", "fresh", T0 + HOUR)
+    assert (early[0][0]["home_moneyline_odds"], early[1][0]["dk_salary"]) == ("1.5", "5000")
