@@ -394,9 +394,8 @@ def league_tables_load(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_history_stream(spark: SparkSession, root: str, run: str) -> str:
     tables = f"{run}/tables"
-    polls = odds_stream.read_landed_stream(spark, Archive(spark, root).path("odds_polls"))
-    query = odds_stream.stream_history(polls, tables, f"{run}/checkpoints/history")
-    query.awaitTermination()
+    polls = Archive(spark, root).path("odds_polls")
+    odds_stream.follow_history(spark, polls, tables, f"{run}/checkpoints/history").awaitTermination()
     return tables
 
 
@@ -411,10 +410,9 @@ def stream_latest_prices(spark: SparkSession, root: str) -> DataFrame:
     """Streaming current price per outcome, fed by the streaming history."""
     run = run_folder(spark, "stream_latest_prices")
     tables = _run_history_stream(spark, root, run)
-    log = f"{run}/latest_log"
-    query = odds_stream.stream_latest(spark, f"{tables}/outcomes", log, f"{run}/checkpoints/latest")
-    query.awaitTermination()
-    return odds_stream.current_prices(spark.read.parquet(log))
+    checkpoint = f"{run}/checkpoints/latest"
+    odds_stream.stream_latest(spark, f"{tables}/outcomes", checkpoint).awaitTermination()
+    return odds_stream.current_prices(spark, checkpoint)
 
 
 def salary_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -23,8 +23,8 @@ from slateworks.llm.common import stored
 
 #: Language of texts without one.
 UNKNOWN = "und"
-#: Letters split into words at a time; a longer text is split alone.
-LETTERS = 1 << 24
+#: Words counted and letters split at a time, which bounds a task's memory; a longer text is split alone.
+WORDS, LETTERS = 1 << 18, 1 << 22
 _PIECE_END = "\n"
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -44,7 +44,7 @@ def count_phrases(words: pa.Array, longest: int) -> Iterator[tuple[pa.Array, np.
     the phrases as rows of places among them, and the counts.  A run is so short
     that the places of a whole phrase fit into one number.
     """
-    run = 1 << 60 // longest
+    run = min(WORDS, 1 << 60 // longest)
     for start in range(0, len(words), run):
         coded = pc.dictionary_encode(words.slice(start, run + longest - 1))
         places, known = coded.indices.to_numpy().astype(np.int64), coded.dictionary
@@ -91,7 +91,8 @@ def _mine(texts: DataFrame, longest: int, least: int, shards: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(phrase_keys(lang, hashes, phrases).view(np.int64)), pa.array(counts)], ["phrase", "found"])
 
     counted = texts.mapInArrow(count, "phrase long, found long").withColumn("shard", F.spark_partition_id() % shards)
-    return counted.groupBy("phrase", "shard").agg(F.sum("found").alias("found")).where(F.col("found") * shards >= least).select("phrase")
+    # Most phrases occur once in a task, so Spark need not look for repeats before the shuffle too.
+    return counted.repartition("phrase").groupBy("phrase", "shard").agg(F.sum("found").alias("found")).where(F.col("found") * shards >= least).select("phrase")
 
 
 def _filter_of(keys: DataFrame, bits: int) -> np.ndarray:

@@ -31,7 +31,7 @@ from slateworks.runtime import stored
 from slateworks.sources.catalog import path_exists
 from slateworks.sources.landing import distinct_payloads, parse_json, parse_status
 from slateworks.sources.schemas import COUPON_EVENTS_SCHEMA, COUPON_SCHEMA, HISTORY_SCHEMAS
-from slateworks.sources.sinks import append_new
+from slateworks.sources.sinks import KEY_PART, append_new
 
 # Default league and event kind of the pre-game board.
 LEAGUE = "NBA"
@@ -96,6 +96,8 @@ HISTORY_NARROW_KEYS = {
     "event_competitors": "event_id",
     "outcomes": "event_id",
 }
+# Parts that each stored history table is split into by that column.
+HISTORY_PARTS = 64
 HISTORY_KEYS = {
     "competitors": COMPETITOR_KEY,
     "events": EVENT_KEY,
@@ -566,7 +568,7 @@ def line_movement(outcomes: DataFrame) -> DataFrame:
 
 
 def seen_date(ts: str = "timestamp") -> Column:
-    """Partition value of a history row: the UTC date it was first seen."""
+    """UTC date on which a history row was first seen."""
     return F.to_date(utc_format(ts, "yyyy-MM-dd"))
 
 
@@ -581,7 +583,8 @@ def load_odds_history(
 
     The polls are parsed once.  Unparseable payloads go to
     ``<root>/rejected_payloads`` and the unseen keys of the four history tables
-    to ``<root>/<table>``, each partitioned by league link and first-seen date.
+    to ``<root>/<table>``, each partitioned by league link and a hash of the event
+    (or competitor), so an append reads the keys of the events it touches only.
     Missing history counts as empty; a rerun or a replayed poll adds nothing.
     Returns table paths by name.
     """
@@ -594,13 +597,12 @@ def load_odds_history(
     for name in HISTORY_TABLES:
         append_new(
             spark,
-            history_of(events, name, landed_order, with_league=True).withColumns(
-                {"league": F.col("path_link"), "seen_date": seen_date()}
-            ),
+            history_of(events, name, landed_order, with_league=True).withColumn("league", F.col("path_link")),
             paths[name],
             HISTORY_KEYS[name],
-            partition_by=["league", "seen_date"],
+            partition_by=["league"],
             narrow_by=HISTORY_NARROW_KEYS[name],
+            parts=HISTORY_PARTS,
         )
     return paths
 
@@ -643,7 +645,7 @@ def load_new_polls(spark: SparkSession, polls: DataFrame, root: str, league: str
 
 def read_history(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored history table without its partition columns; the bridge without leagues."""
-    table = spark.read.schema(HISTORY_SCHEMAS[name]).parquet(f"{root}/{name}").drop("league", "seen_date")
+    table = spark.read.schema(HISTORY_SCHEMAS[name]).parquet(f"{root}/{name}").drop("league", KEY_PART)
     return table.drop("path_link").distinct() if name == "event_competitors" else table
 
 

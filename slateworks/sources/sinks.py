@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slateworks.sources.catalog import path_exists
@@ -46,8 +46,17 @@ def null_safe_anti_join(batch: DataFrame, history: DataFrame, keys: Sequence[str
     return batch.join(hist, cond, "left_anti")
 
 
+#: Partition column of a history that is split by key.
+KEY_PART = "key_part"
+
+
+def key_part(key: str, parts: int) -> Column:
+    """Which of ``parts`` parts of a history a row belongs to, by a hash of its ``key`` column (NULL has a part too)."""
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(KEY_PART)
+
+
 def unseen_rows(
-    spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], narrow_by: str | None = None
+    spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], narrow_by: str | None = None, parts: int = 0
 ) -> DataFrame:
     """Rows of ``batch`` with keys not yet stored at ``path``; missing history counts as empty.
 
@@ -56,10 +65,18 @@ def unseen_rows(
     of it (NULL matching NULL), so the anti-join shuffles only the history of
     what the batch touches, not the whole table.  The distinct values are a
     small table that adaptive execution broadcasts when it measures it small.
+    If the table is split into ``parts`` by that column, only the parts that the
+    batch touches are read; their numbers are all that reaches the driver.
     """
     if not path_exists(spark, path):
         return batch
-    history = spark.read.schema(batch.select(*keys).schema).parquet(path).select(*keys)
+    if narrow_by and parts:
+        part = key_part(narrow_by, parts)
+        touched = [row[0] for row in batch.select(part).distinct().collect()]
+        history = spark.read.schema(batch.select(*keys, part).schema).parquet(path).where(F.col(KEY_PART).isin(touched))
+    else:
+        history = spark.read.schema(batch.select(*keys).schema).parquet(path)
+    history = history.select(*keys)
     if narrow_by is not None:
         touched = batch.select(F.col(narrow_by).alias("_narrow")).distinct()
         history = history.join(touched, history[narrow_by].eqNullSafe(touched["_narrow"]), "left_semi")
@@ -73,15 +90,19 @@ def append_new(
     keys: Sequence[str],
     partition_by: Sequence[str] = (),
     narrow_by: str | None = None,
+    parts: int = 0,
 ) -> None:
     """Append the rows of ``batch`` whose key is not in the history at ``path``.
 
     Only history's key columns are read (see :func:`unseen_rows` for
-    ``narrow_by``).  The new rows are rebalanced by ``partition_by``, so a table
+    ``narrow_by``).  With ``parts`` the table is also partitioned by a hash of
+    that column, so that later appends read only what they touch.  The new rows are rebalanced by ``partition_by``, so a table
     partition gets few files, and a hot one is still split over several tasks.
     Assumes one writer per table.
     """
-    delta = unseen_rows(spark, batch, path, keys, narrow_by)
+    delta = unseen_rows(spark, batch, path, keys, narrow_by, parts)
+    if narrow_by and parts:
+        delta, partition_by = delta.withColumn(KEY_PART, key_part(narrow_by, parts)), [*partition_by, KEY_PART]
     if not partition_by:
         delta.write.mode("append").parquet(path)
         return

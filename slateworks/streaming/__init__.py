@@ -2,6 +2,7 @@
 
 from slateworks.streaming.odds_history import (
     current_prices,
+    follow_history,
     latest_state,
     read_landed_stream,
     stream_history,
@@ -11,6 +12,7 @@ from slateworks.streaming.salaries import stream_salary_snapshots
 
 __all__ = [
     "current_prices",
+    "follow_history",
     "latest_state",
     "read_landed_stream",
     "stream_history",

@@ -4,25 +4,25 @@ The history stream reads landed polls as they arrive and, per micro-batch,
 appends only unseen keys to the four history tables (and unparseable
 payloads to the quarantine).  Its state *is* the stored history: a watermark
 would forget old keys and let them in again.  Inside a micro-batch a key's
-first row is that of the first poll to land, so the result does not depend
-on how the polls are cut into batches; a late poll can add keys but never
-moves a stored time.  A micro-batch replayed after a failure adds nothing
-twice, because every append is an anti-join against what is stored.
+first row is that of the first poll to land; a late poll can add keys but never
+moves a stored time.  The backlog is one micro-batch, however its files are cut
+and ordered, and hands over to the running stream through the checkpoint.  A
+micro-batch replayed after a failure adds nothing twice, because every append is
+an anti-join against what is stored.
 
 The current-price stream reads the stored outcome history as a file stream
-and keeps, per outcome, the newest row in Spark's state store; each trigger
-appends the updated outcomes to a change log, and :func:`current_prices`
-reads the newest entry per outcome from that log.
+and keeps, per outcome, the newest row in Spark's state store, from where
+:func:`current_prices` reads it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slateworks.plans.odds import LEAGUE, load_odds_history
-from slateworks.sources.catalog import hadoop_fs
+from slateworks.sources.catalog import hadoop_fs, path_exists
 from slateworks.sources.schemas import HISTORY_SCHEMAS, ODDS_POLLS_TABLE
 
 STREAM_IDENTITY = [
@@ -81,6 +81,30 @@ def stream_history(
     return writer.start()
 
 
+def follow_history(
+    spark: SparkSession,
+    path: str,
+    root: str,
+    checkpoint: str,
+    league: str | None = LEAGUE,
+    files_per_trigger: int = 64,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Load the backlog of landed polls at ``path``, then follow what lands there.
+
+    A new stream first takes everything that has landed as one batch, in which
+    keys get the time of the first poll to land.  Files may hold polls in any
+    order, so smaller batches would store other times.  The stream goes on from
+    the same checkpoint with ``files_per_trigger`` files at a time.
+    """
+    if not path_exists(spark, f"{checkpoint}/commits"):
+        backlog = read_landed_stream(spark, path, max_files_per_trigger=None)
+        stream_history(backlog, root, checkpoint, league).awaitTermination()
+    polls = read_landed_stream(spark, path, max_files_per_trigger=files_per_trigger)
+    return stream_history(polls, root, checkpoint, league, available_now, processing_time)
+
+
 def _latest_key() -> Column:
     def nulls_last(c: str) -> list[Column]:
         return [F.col(c).isNotNull().alias(f"_{c}_present"), F.col(c)]
@@ -104,35 +128,22 @@ def latest_state(outcomes: DataFrame) -> DataFrame:
     return agg.select(*STREAM_IDENTITY, *[F.col(f"_latest.{c}").alias(c) for c in STREAM_PRICE_COLUMNS])
 
 
-def stream_latest(
-    spark: SparkSession,
-    history_outcomes_path: str,
-    log_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
+def stream_latest(spark: SparkSession, history_outcomes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the current-price stream over the stored outcome history.
 
-    State is one row per outcome in the state store; every trigger appends
-    the outcomes it updated, tagged with the batch id, to ``log_path``.
+    Its only result is the state under ``checkpoint``, one row per outcome, so
+    nothing grows with the number of triggers.
     """
     history = spark.readStream.schema(HISTORY_SCHEMAS["outcomes"]).parquet(history_outcomes_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(log_path)
-
-    writer = (
-        latest_state(history)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = latest_state(history).writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_prices(log: DataFrame) -> DataFrame:
-    """The newest logged price per outcome (the latest batch that updated it)."""
-    rn = F.row_number().over(Window.partitionBy(*STREAM_IDENTITY).orderBy(F.col("batch_id").desc()))
-    return log.withColumn("_rn", rn).where(F.col("_rn") == 1).select(*STREAM_IDENTITY, *STREAM_PRICE_COLUMNS[:-1], "timestamp")
+def current_prices(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The price of each outcome after the last finished trigger of :func:`stream_latest`, read from its state."""
+    if not path_exists(spark, f"{checkpoint}/commits"):
+        return latest_state(spark.createDataFrame([], HISTORY_SCHEMAS["outcomes"]))
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", *[F.col(f"value.max.{name}").alias(name) for name in STREAM_PRICE_COLUMNS])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from coupons import POLL_SCHEMA, poll, price_coupon, worked_coupon
 from slateworks.operators.history import changes_between_polls
 from slateworks.plans import odds
-from slateworks.sources.sinks import append_new, unseen_rows
+from slateworks.sources.sinks import append_new, key_part, unseen_rows
 
 # One outcome polled five times with the same price id (prices made up).
 MOVES = [("1.90", "-4.5"), ("1.90", "-4.5"), ("1.90", "-5.5"), ("1.80", "-5.5"), ("1.90", "-5.5")]
@@ -150,11 +152,11 @@ def test_incremental_load_reads_new_and_late_polls(spark, scratch):
     assert odds.unloaded_polls(spark, landed, f"{scratch}/odds", "NHL").count() == 5
 
 
-def test_all_league_history_is_partitioned_by_league_and_date(spark, scratch):
+def test_all_league_history_is_partitioned_by_league_and_key(spark, scratch):
     polls = spark.createDataFrame([poll(1, price_coupon("1.90", None)), poll(2, price_coupon("2.10", None, event="8", league="NHL"))], POLL_SCHEMA)
     odds.load_odds_history(spark, polls, f"{scratch}/odds", league=None)
     stored = spark.read.parquet(f"{scratch}/odds/outcomes")
-    assert stored.columns[-2:] == ["league", "seen_date"]
+    assert stored.columns[-2:] == ["league", "key_part"]
     assert stored.count() == 2
 
 
@@ -196,3 +198,20 @@ def test_narrowed_append_treats_null_ids_as_equal(spark, scratch):
     batch = spark.createDataFrame([(None, "o1", "1.6"), ("e1", "o2", "2.1"), ("e2", "o3", "1.9"), (None, "o4", "1.1")], schema)
     new = {(r["event_id"], r["outcome_id"]) for r in unseen_rows(spark, batch, f"{scratch}/h", ["event_id", "outcome_id"], "event_id").collect()}
     assert new == {("e2", "o3"), (None, "o4")}
+
+
+def test_a_small_append_reads_only_the_parts_it_touches(spark, scratch):
+    schema, path = "event_id string, price string", f"{scratch}/h"
+    keys = ["event_id", "price"]
+    append_new(spark, spark.createDataFrame([(f"e{i}", "1.5") for i in range(200)] + [(None, "1.5")], schema), path, keys, narrow_by="event_id", parts=16)
+    batch = spark.createDataFrame([("e7", "1.5"), ("e7", "1.6"), (None, "1.5")], schema)
+    touched = {row[0] for row in batch.select(key_part("event_id", 16)).distinct().collect()}
+    files = glob.glob(f"{path}/key_part=*/*.parquet")
+    unread = [file for file in files if int(file.split("key_part=")[1].split("/")[0]) not in touched]
+    assert len(unread) >= 14
+    for file in unread:  # reading one of these would now fail
+        with open(file, "wb") as out:
+            out.write(b"not a table")
+        os.path.exists(crc := f"{os.path.dirname(file)}/.{os.path.basename(file)}.crc") and os.remove(crc)
+    new = unseen_rows(spark, batch, path, keys, "event_id", 16).collect()
+    assert [tuple(row) for row in new] == [("e7", "1.6")]

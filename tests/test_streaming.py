@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from coupons import POLL_SCHEMA, poll, price_coupon, worked_coupon
 from slateworks.plans import odds
-from slateworks.streaming import current_prices, latest_state, read_landed_stream, stream_history, stream_latest
+from slateworks.streaming import current_prices, latest_state, follow_history, read_landed_stream, stream_history, stream_latest
 
 MOVES = [("1.90", "-4.5"), ("1.80", "-4.5"), ("1.90", "-4.5"), ("1.70", "-5.5")]
 
@@ -39,8 +39,28 @@ def test_stream_history_restart_equals_batch(spark, scratch):
     rejected = spark.read.parquet(f"{tables}/rejected_payloads").collect()
     assert [r["payload_id"] for r in rejected] == ["poll-10"]
 
-    log, ckpt2 = f"{scratch}/latest_log", f"{scratch}/ckpt_latest"
-    stream_latest(spark, f"{tables}/outcomes", log, ckpt2).awaitTermination()
-    streamed = current_prices(spark.read.parquet(log))
+    ckpt2 = f"{scratch}/ckpt_latest"
+    assert current_prices(spark, ckpt2).count() == 0
+    stream_latest(spark, f"{tables}/outcomes", ckpt2).awaitTermination()
+    streamed = current_prices(spark, ckpt2)
     expected = latest_state(odds.read_history(spark, tables, "outcomes"))
     assert sorted(streamed.collect()) == sorted(expected.select(*streamed.columns).collect())
+
+
+def test_history_does_not_depend_on_how_files_are_cut(spark, scratch):
+    # The same prices in two polls each; files hold them out of landing order.
+    rows = [poll(i, price_coupon(d, None), late_minutes=90 * (i % 3)) for i, d in enumerate(["1.90", "1.80", "1.70"] * 4)]
+    order = [7, 2, 9, 4, 11, 0, 5, 10, 1, 8, 3, 6]
+    land(spark, f"{scratch}/landing", [rows[i] for i in order])
+    expected = odds.history_table(spark.createDataFrame(rows, POLL_SCHEMA), "outcomes", landed_order=True)
+    for files in (1, 64):
+        tables = f"{scratch}/tables-{files}"
+        follow_history(spark, f"{scratch}/landing", tables, f"{scratch}/ckpt-{files}", files_per_trigger=files).awaitTermination()
+        got = odds.read_history(spark, tables, "outcomes").select(*expected.columns)
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+    late = [poll(20, price_coupon("1.60", None)), poll(21, price_coupon("1.90", None), minutes=0)]
+    land(spark, f"{scratch}/landing", late)
+    follow_history(spark, f"{scratch}/landing", tables, f"{scratch}/ckpt-64", files_per_trigger=1).awaitTermination()
+    after = odds.read_history(spark, tables, "outcomes").select(*expected.columns)
+    assert after.count() == expected.count() + 1 and after.intersect(expected).count() == expected.count()
