@@ -39,6 +39,12 @@ def utrim(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+def finite_number(c: Column | str) -> Column:
+    """Text as a double; NULL unless it is a finite number."""
+    value = (F.col(c) if isinstance(c, str) else c).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def strip_rank(c: Column | str) -> Column:
     """Trim, drop a final rank tag like ``(#12)``, trim again."""
     return utrim(F.regexp_replace(utrim(c), RANK_TAG, ""))

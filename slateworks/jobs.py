@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slateworks.plans import backfill, boards, fantasy, league, markets, odds, projections, reports, rosters, schedule
-from slateworks.runtime import run_folder
+from slateworks.plans import (
+    backfill, boards, fantasy, feeds, league, lineups, markets, odds, projections, reports, results, rosters, schedule,
+)
+from slateworks.runtime import run_folder, stored
 from slateworks.sources import catalog, html
 from slateworks.sources.landing import Archive
 from slateworks.sources.schemas import SALARY_DOCS_TABLE
+from slateworks.sources.sinks import overwrite_table
 from slateworks.streaming import odds_history as odds_stream
 from slateworks.streaming import salaries as salary_stream
 
@@ -158,7 +161,36 @@ def game_board(spark: SparkSession, root: str, dates=None) -> DataFrame:
 
 def game_line_history(spark: SparkSession, root: str) -> DataFrame:
     """Every price or handicap step of each linked game's full-game lines."""
-    return odds.game_line_history(_odds_polls(spark, root), event_game_links(spark, root))
+    a = Archive(spark, root)
+    events = odds.parsed_events(a.table("odds_polls"))
+    slate = boards.slate_games(schedule.schedule_games(a.table("schedule_docs")))
+    bridge, known = (odds.history_of(events, name) for name in ("event_competitors", "events"))
+    return odds.line_steps(odds.outcomes_of(events), boards.event_game_links(bridge, known, a.table("team_xref"), slate))
+
+
+def scoreboard_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games of every scoreboard fetch with status, teams and scores."""
+    return schedule.scoreboard(Archive(spark, root).table("scoreboard_docs"))["games"]
+
+
+def line_results(spark: SparkSession, root: str) -> DataFrame:
+    """Closing lines settled against final scores, stored with a season summary; returns the settled lines."""
+    out = run_folder(spark, "line_results")
+    overwrite_table(results.line_results(game_line_history(spark, root), scoreboard_games(spark, root)), f"{out}/line_results")
+    settled = spark.read.parquet(f"{out}/line_results")
+    overwrite_table(results.season_summary(settled), f"{out}/season_summary")
+    return settled
+
+
+def market_margins(spark: SparkSession, root: str) -> DataFrame:
+    """The sportsbook's margin per league, market, period and day."""
+    return markets.market_margins(_odds_polls(spark, root))
+
+
+def feed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the landed JSON feeds with its types, frequency and dates."""
+    a = Archive(spark, root)
+    return feeds.feed_fields({name: a.table(name) for name in feeds.JSON_SOURCES})
 
 
 def team_crosswalk(spark: SparkSession, root: str) -> DataFrame:
@@ -293,7 +325,8 @@ def salary_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_snapshot(a: Archive) -> DataFrame:
-    return fantasy.latest_salary_snapshot(fantasy.salary_snapshots(a.table("salary_docs"), a.table("slate_docs")))
+    lists = fantasy.main_slate_lists(a.table("salary_docs"), a.table("slate_docs"))
+    return fantasy.latest_salary_snapshot(fantasy.snapshot_rows(fantasy.newest_usable(lists, fantasy.snapshot_rows)))
 
 
 def latest_salary_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +376,11 @@ def fantasy_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _value_board(a: Archive) -> DataFrame:
-    salary_rows = projections.value_salaries(fantasy.draftable_rows(a.table("salary_docs"), with_competition=True))
+
+    def listed(docs: DataFrame) -> DataFrame:
+        return projections.value_salaries(fantasy.draftable_rows(docs, with_competition=True))
+
+    salary_rows = listed(fantasy.newest_usable(a.table("salary_docs"), listed))
     return projections.value_board(_points(a), salary_rows)
 
 
@@ -367,6 +404,14 @@ def team_value_ranks(spark: SparkSession, root: str, team: str | None = None) ->
     return projections.team_value_ranks(_value_board(Archive(spark, root)), team)
 
 
+def optimal_lineups(spark: SparkSession, root: str) -> DataFrame:
+    """The football lineup with the most projected points for every salary list."""
+    a = Archive(spark, root)
+    docs = a.table("projection_docs")
+    rows = fantasy.draftable_rows(a.table("salary_docs"), with_competition=True)
+    return lineups.optimal_lineups(stored(rows, "salary-rows"), docs, projections.player_projections(docs))
+
+
 def player_search(spark: SparkSession, root: str, pattern: str = "stone") -> DataFrame:
     """Projection rows whose player name matches a pattern, ignoring case."""
     return projections.player_search(projections.player_projections(Archive(spark, root).table("projection_docs")), pattern)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slateworks.functions.text import pair_key
+from slateworks.functions.text import finite_number, pair_key
 from slateworks.functions.time import business_date
 from slateworks.operators.relational import join_roles, translate_keys
 from slateworks.plans.odds import (
@@ -134,8 +134,8 @@ def event_lines(latest: DataFrame) -> DataFrame:
         "timestamp",
         "outcome_id",
         "price_id",
-        F.col("price_decimal").try_cast("double").alias("odds"),
-        F.col("price_handicap").try_cast("double").alias("handicap"),
+        finite_number("price_decimal").alias("odds"),
+        finite_number("price_handicap").alias("handicap"),
     )
     order = [F.col("timestamp").desc_nulls_last(), F.col("outcome_id").desc_nulls_last(), F.col("price_id").desc_nulls_last()]
     rows = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("event_id", "cell").orderBy(*order)))

@@ -8,7 +8,7 @@ is chosen inside its row too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -259,6 +259,20 @@ def latest_salary_snapshot(snapshots: DataFrame) -> DataFrame:
     return named.where(F.col("_ts") == newest).select(*CANDIDATE_COLUMNS).distinct()
 
 
+def newest_usable(docs: DataFrame, rows_of: Callable[[DataFrame], DataFrame], days: Sequence[int] = (1, 8, 64)) -> DataFrame:
+    """The newest of ``docs``, among them the last one for which ``rows_of`` gives rows.
+
+    Times are compared before any body is read: the last day is tried first, then
+    longer spans, and all documents only if none of these has a usable one.
+    """
+    newest = docs.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    for span in days if newest is not None else ():
+        recent = docs.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(newest - span * 86_400_000_000)))
+        if not rows_of(recent).isEmpty():
+            return recent
+    return docs
+
+
 def name_key(first: Column | str, last: Column | str) -> Column:
     """Normalised ``first last``."""
     first = F.col(first) if isinstance(first, str) else first

@@ -20,9 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slateworks.functions.text import finite_number
 from slateworks.functions.time import business_date
-from slateworks.plans.odds import CHANGE_IDENTITY, ODDS_PRICE_CHANGES_SQL
-from slateworks.sources.landing import parse_json, parse_status
+from slateworks.plans.odds import CHANGE_IDENTITY, EVENT_TYPE, ODDS_PRICE_CHANGES_SQL
+from slateworks.sources.landing import distinct_payloads, parse_json, parse_status
 
 # Only the ids of a coupon: events, and outcomes under groups and markets.
 COVERAGE_SCHEMA = (
@@ -35,6 +36,13 @@ MOVEMENT_COLUMNS = [
     "opening_decimal", "opening_handicap", "closing_decimal", "closing_handicap", "price_moves",
 ]
 
+#: Only what the margins need of a coupon.
+MARGIN_SCHEMA = (
+    "array<struct<path:array<struct<link:string>>, events:array<struct<type:string, live:boolean, displayGroups:array<struct<"
+    "markets:array<struct<key:string, period:struct<description:string>, "
+    "outcomes:array<struct<type:string, price:struct<decimal:string>>>>>>>>>>>"
+)
+
 # Kinds of ids counted per league and day.
 POLL, REJECTED, EVENT, OUTCOME = "poll", "rejected", "event", "outcome"
 
@@ -48,6 +56,41 @@ def _tagged(kind: str, ids: Column) -> Column:
     return F.transform(ids, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("id")))
 
 
+def market_margins(polls: DataFrame) -> DataFrame:
+    """The book sum of pre-game markets per league, market, period and business day of the poll.
+
+    A market's book sum is the sum of 1 / decimal price over its outcomes; what
+    exceeds 1 is the sportsbook's margin.  A market is priced if it has two
+    outcomes or more, each of another type and with a price above 1.  Sums are
+    taken inside the row, so only one row per market is grouped.
+    """
+    coupons = parse_json(distinct_payloads(polls), MARGIN_SCHEMA, array=True).select("fetched_at", F.explode("doc").alias("c"))
+    events = coupons.select("fetched_at", F.get("c.path", F.lit(0))["link"].alias("path_link"), F.explode("c.events").alias("e"))
+    groups = events.where((F.col("e.live") == F.lit(False)) & (F.col("e.type") == EVENT_TYPE)).select(
+        "fetched_at", "path_link", F.explode("e.displayGroups").alias("g")
+    )
+    markets = groups.select("fetched_at", "path_link", F.explode("g.markets").alias("m")).where(F.col("m").isNotNull())
+    outcomes = F.col("m.outcomes")
+    prices = F.transform(outcomes, lambda o: finite_number(o["price"]["decimal"]))
+    types = F.array_distinct(F.array_compact(F.transform(outcomes, lambda o: o["type"])))
+    good = (F.size(outcomes) >= 2) & (F.size(types) == F.size(outcomes)) & F.forall(prices, lambda p: F.coalesce(p > 1, F.lit(False)))
+    book = F.aggregate(prices, F.lit(0.0), lambda total, price: total + 1 / price)
+    rows = markets.select(
+        "path_link",
+        F.col("m.key").alias("market_key"),
+        F.col("m.period.description").alias("period_description"),
+        business_date("fetched_at").alias("poll_date"),
+        F.when(good, book).alias("book_sum"),
+    )
+    return rows.groupBy("path_link", "market_key", "period_description", "poll_date").agg(
+        F.count(F.lit(1)).alias("markets"),
+        F.count_if(F.col("book_sum").isNull()).alias("unpriced"),
+        F.avg("book_sum").alias("mean_book_sum"),
+        F.min("book_sum").alias("min_book_sum"),
+        F.max("book_sum").alias("max_book_sum"),
+    )
+
+
 def league_odds_coverage(polls: DataFrame) -> DataFrame:
     """Per league link asked for (``unit``) and business day of the poll: the
     polls seen, how many were rejected (NULL or unparseable body) and their

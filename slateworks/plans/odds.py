@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slateworks.functions.text import PERIOD_TAGS, canonical_matchup, local_id, strip_prefix, strip_rank, utrim
+from slateworks.functions.text import PERIOD_TAGS, canonical_matchup, finite_number, local_id, strip_prefix, strip_rank, utrim
 from slateworks.functions.time import epoch_ms, utc_format
 from slateworks.operators.history import changes_between_polls, first_landed, first_seen, latest_per_key
 from slateworks.operators.relational import union_all
@@ -434,13 +434,18 @@ def odds_history_tables(
     return {name: history_table(polls, name, league, landed_order) for name in HISTORY_TABLES}
 
 
+def parsed_events(polls: DataFrame, league: str | None = LEAGUE) -> DataFrame:
+    """Pre-game events of ``polls``, parsed once and written to the run's shared folder for several uses."""
+    return stored(_history_groups(pregame_events(polls, league)), "pregame-events")
+
+
 def parsed_history_tables(polls: DataFrame, league: str | None = LEAGUE) -> dict[str, DataFrame]:
     """:func:`odds_history_tables` for callers that need several of them.
 
     The polls are parsed once: their pre-game events are written to the run's
     shared folder, and each table reads the columns it needs from there.
     """
-    events = stored(_history_groups(pregame_events(polls, league)), "pregame-events")
+    events = parsed_events(polls, league)
     return {name: history_of(events, name) for name in HISTORY_TABLES}
 
 
@@ -484,9 +489,14 @@ LINE_IDENTITY = ["gameId", "event_id", "market", "side", "outcome_id"]
 
 
 def game_line_history(polls: DataFrame, links: DataFrame, league: str = LEAGUE) -> DataFrame:
+    """:func:`line_steps` of the linked games in ``polls``."""
+    return line_steps(outcome_rows(polls, league), links)
+
+
+def line_steps(outcomes: DataFrame, links: DataFrame) -> DataFrame:
     """Every step in price or handicap of each linked game's full-game lines.
 
-    ``links`` has ``gameId, event_id``.  A line has one row per price at its
+    ``outcomes`` has the priced outcomes of every poll; ``links`` has ``gameId, event_id``.  A line has one row per price at its
     first poll, and at each poll whose set of prices differs from that of the
     last poll before it; moves back to an earlier price are kept.  Prices that
     are not numbers are passed over.
@@ -496,12 +506,11 @@ def game_line_history(polls: DataFrame, links: DataFrame, league: str = LEAGUE)
     for name, (first_type, first, second) in LINE_SIDES.items():
         side = F.when((market == name) & kind.isNotNull(), F.when(kind == first_type, first).otherwise(second)).otherwise(side)
     lines = (
-        outcome_rows(polls, league)
-        .where((F.col("period_description") == "Game") & market.isin(*LINE_SIDES))
+        outcomes.where((F.col("period_description") == "Game") & market.isin(*LINE_SIDES))
         .select(
             "event_id", market.alias("market"), side.alias("side"), "outcome_id", "fetched_at",
-            F.expr("try_cast(price_decimal AS double)").alias("odds"),
-            F.expr("try_cast(price_handicap AS double)").alias("handicap"),
+            finite_number("price_decimal").alias("odds"),
+            finite_number("price_handicap").alias("handicap"),
         )
         .where("side IS NOT NULL AND odds IS NOT NULL")
         .join(links.select("gameId", "event_id").distinct(), "event_id")

@@ -116,21 +116,26 @@ def store_schedule(spark: SparkSession, docs: DataFrame, root: str) -> dict[str,
 def scoreboard(docs: DataFrame) -> dict[str, DataFrame]:
     """Daily scoreboard payloads: the date, the distinct teams and the games.
 
-    Returns ``{"dates", "teams", "games"}``; games carry ``homeTeamId`` and
-    ``awayTeamId``, teams are home and away sides together, de-duplicated.
+    Returns ``{"dates", "teams", "games"}``; games carry ``homeTeamId``,
+    ``awayTeamId``, status and scores, teams are home and away sides together, de-duplicated.
     """
     parsed = parse_json(docs, SCOREBOARD_SCHEMA).where(F.col("doc.scoreboard").isNotNull())
     boards = parsed.select(
         "payload_id",
+        "fetched_at",
         F.col("doc.scoreboard.gameDate").alias("gameDate"),
         F.col("doc.scoreboard.games").alias("_games"),
     )
-    games = boards.select("payload_id", "gameDate", F.explode("_games").alias("g")).select(
+    games = boards.select("payload_id", "fetched_at", "gameDate", F.explode("_games").alias("g")).select(
         "payload_id",
+        "fetched_at",
         "gameDate",
         F.col("g.gameId").alias("gameId"),
+        F.col("g.gameStatus").alias("gameStatus"),
         F.col("g.homeTeam.teamId").alias("homeTeamId"),
         F.col("g.awayTeam.teamId").alias("awayTeamId"),
+        F.col("g.homeTeam.score").alias("home_score"),
+        F.col("g.awayTeam.score").alias("away_score"),
         F.col("g.homeTeam").alias("_home"),
         F.col("g.awayTeam").alias("_away"),
     )

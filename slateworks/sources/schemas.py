@@ -45,9 +45,9 @@ SCHEDULE_SCHEMA = (
     f"homeTeam:{_SCHEDULE_TEAM}, awayTeam:{_SCHEDULE_TEAM}>>>>>>"
 )
 
-_SCOREBOARD_TEAM = "struct<teamId:string, teamName:string, teamCity:string, teamTricode:string>"
+_SCOREBOARD_TEAM = "struct<teamId:string, teamName:string, teamCity:string, teamTricode:string, score:bigint>"
 SCOREBOARD_SCHEMA = (
-    "struct<scoreboard:struct<gameDate:string, games:array<struct<gameId:string, "
+    "struct<scoreboard:struct<gameDate:string, games:array<struct<gameId:string, gameStatus:bigint, "
     f"homeTeam:{_SCOREBOARD_TEAM}, awayTeam:{_SCOREBOARD_TEAM}>>>>"
 )
 

@@ -21,7 +21,7 @@ LAZY = [
     "html_tables", "roster_html", "current_rosters", "roster_fetch_failures", "depth_slots", "depth_chart",
     "draft_groups", "main_slate", "draftables", "competitions", "salaries", "latest_salary_snapshot",
     "salary_changes", "player_name_keys", "player_match", "roster_board", "player_projections",
-    "fantasy_points", "value_board", "value_picks", "worst_values", "team_value_ranks", "player_search",
+    "market_margins", "scoreboard_games", "fantasy_points", "value_board", "value_picks", "worst_values", "team_value_ranks", "player_search",
 ]
 HTML_TABLES = ("roster_pages.parquet", "depth_pages.parquet")
 
@@ -72,7 +72,14 @@ def test_plan_shape(spark, data_dir, name):
         assert any(t in plan for t in HTML_TABLES)
 
 
-@pytest.mark.parametrize("name", ["game_board", "wide_lines"])
+def test_salary_boards_parse_the_newest_lists_only(spark, data_dir):
+    """The lists are filtered by fetch time in the scan, before any body is parsed."""
+    for name in ("latest_salary_snapshot", "player_match", "value_board"):
+        scans = re.findall(r"Location: \S+ \[\S*salary_docs\.parquet\]\n(.*)", plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
+        assert scans and all("GreaterThanOrEqual(fetched_at" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["game_board", "game_line_history", "wide_lines"])
 def test_boards_parse_polls_before_they_are_shared(spark, data_dir, name):
     """The tables of a board read parsed events; none goes back to the poll bodies."""
     assert "odds_polls.parquet" not in plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
