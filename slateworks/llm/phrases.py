@@ -84,15 +84,21 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]
 
 
 def _mine(texts: DataFrame, longest: int, least: int, shards: int) -> DataFrame:
-    """Keys of the phrases that occur ``least`` / ``shards`` times or more in one of the shards."""
+    """Keys of the phrases that occur ``least`` / ``shards`` times or more in one of the shards.
+
+    Five bytes of a key tell phrases apart well enough here: two that share them
+    can only make a candidate too many, and candidates are counted exactly.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, hashes, phrases, counts in _counted(batches, longest):
-            yield pa.RecordBatch.from_arrays([pa.array(phrase_keys(lang, hashes, phrases).view(np.int64)), pa.array(counts)], ["phrase", "found"])
+            keys = phrase_keys(lang, hashes, phrases) & np.uint64((1 << 40) - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["phrase", "found"])
 
     counted = texts.mapInArrow(count, "phrase long, found long").withColumn("shard", F.spark_partition_id() % shards)
     # Most phrases occur once in a task, so Spark need not look for repeats before the shuffle too.
-    return counted.repartition("phrase").groupBy("phrase", "shard").agg(F.sum("found").alias("found")).where(F.col("found") * shards >= least).select("phrase")
+    summed = counted.repartition("phrase").groupBy("phrase", "shard").agg(F.sum("found").alias("found"))
+    return summed.where(F.col("found") * shards >= least).select("phrase")
 
 
 def _filter_of(keys: DataFrame, bits: int) -> np.ndarray:
