@@ -173,6 +173,12 @@ def scoreboard_games(spark: SparkSession, root: str) -> DataFrame:
     return schedule.scoreboard(Archive(spark, root).table("scoreboard_docs"))["games"]
 
 
+def game_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Status, date and score changes of every game, as the schedule and scoreboard fetches show them."""
+    a = Archive(spark, root)
+    return schedule.game_changes(a.table("schedule_docs"), a.table("scoreboard_docs"))
+
+
 def line_results(spark: SparkSession, root: str) -> DataFrame:
     """Closing lines settled against final scores, stored with a season summary; returns the settled lines."""
     out = run_folder(spark, "line_results")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slateworks.functions.text import recode
 from slateworks.functions.time import parse_date_token
-from slateworks.operators.nested import unpivot_sides
-from slateworks.operators.relational import union_distinct
+from slateworks.operators.nested import unnest_struct, unpivot_sides
+from slateworks.operators.relational import union_distinct, union_fill
 from slateworks.runtime import stored
 from slateworks.sources.landing import parse_json
 from slateworks.sources.schemas import SCOREBOARD_SCHEMA, SCHEDULE_SCHEMA
@@ -22,6 +23,8 @@ GAME_COLUMNS = ["gameId", "gameCode", "gameStatus", "gameDate", "game_date", "ho
 MATCHUP_COLUMNS = [
     "gameId", "teamId", "teamName", "teamCity", "teamTricode", "teamSlug", "home_away_flag", "opponentId",
 ]
+#: Names of the feeds' game statuses.
+STATUS_NAMES = {"1": "scheduled", "2": "live", "3": "final"}
 
 
 def parsed_schedules(docs: DataFrame) -> DataFrame:
@@ -153,6 +156,65 @@ def scoreboard(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def game_changes(schedules: DataFrame, scoreboards: DataFrame) -> DataFrame:
+    """What changed about each game from one fetch of a feed to the next.
+
+    One row per game, feed (``schedule`` or ``scoreboard``) and fetch that shows
+    another status, date or score than that feed's fetch before; the first one
+    counts as a change from nothing.  ``before_*`` and ``after_*`` hold both
+    states.  Schedules tell no scores.  A game without an id cannot be followed
+    and is left out; of games listed twice in a fetch, the entries are compared
+    in order of their state.
+    """
+    listed = game_rows(parsed_schedules(schedules)).select("payload_id", "fetched_at", "gameId", "gameStatus", "game_date")
+    played = scoreboard(scoreboards)["games"].select(
+        "payload_id", "fetched_at", "gameId", "gameStatus", F.expr("try_cast(gameDate AS date)").alias("game_date"), "home_score", "away_score"
+    )
+    seen = union_fill([listed.withColumn("feed", F.lit("schedule")), played.withColumn("feed", F.lit("scoreboard"))])
+    status = recode(F.col("gameStatus").cast("string"), STATUS_NAMES).alias("status")
+    states = seen.dropna(subset=["gameId"]).withColumn("after", F.struct(status, "game_date", "home_score", "away_score"))
+    earlier = Window.partitionBy("gameId", "feed").orderBy("fetched_at", "payload_id", "after")
+    changed = states.withColumn("before", F.lag("after").over(earlier)).where(~F.col("before").eqNullSafe(F.col("after")))
+    return unnest_struct(changed.select("gameId", "feed", "fetched_at", "payload_id", "before", "after"))
+
+
+# DuckDB statement of the changes of games, over the landed ``schedule_docs``
+# and ``scoreboard_docs`` tables; used to check :func:`game_changes`.
+GAME_CHANGES_SQL = """
+WITH dates AS (
+  SELECT payload_id, fetched_at, unnest(CAST(json_extract(body, '$.leagueSchedule.gameDates') AS JSON[])) AS d
+  FROM schedule_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), listed AS (
+  SELECT payload_id, fetched_at, d->>'gameDate' AS day, unnest(CAST(d->'games' AS JSON[])) AS g FROM dates
+), played AS (
+  SELECT payload_id, fetched_at, body->'scoreboard'->>'gameDate' AS day,
+         unnest(CAST(json_extract(body, '$.scoreboard.games') AS JSON[])) AS g
+  FROM scoreboard_docs WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+), seen AS (
+  SELECT g->>'gameId' AS gameId, 'schedule' AS feed, fetched_at, payload_id, g->>'gameStatus' AS code,
+         CAST(try_strptime(split_part(day, ' ', 1), '%m/%d/%Y') AS DATE) AS game_date,
+         CAST(NULL AS BIGINT) AS home_score, CAST(NULL AS BIGINT) AS away_score FROM listed
+  UNION ALL
+  SELECT g->>'gameId', 'scoreboard', fetched_at, payload_id, g->>'gameStatus', TRY_CAST(day AS DATE),
+         TRY_CAST(g->'homeTeam'->>'score' AS BIGINT), TRY_CAST(g->'awayTeam'->>'score' AS BIGINT) FROM played
+), named AS (
+  SELECT * EXCLUDE (code), CASE code WHEN '1' THEN 'scheduled' WHEN '2' THEN 'live' WHEN '3' THEN 'final' ELSE code END AS status
+  FROM seen WHERE gameId IS NOT NULL
+), steps AS (
+  SELECT *, row_number() OVER w AS step, lag(status) OVER w AS old_status, lag(game_date) OVER w AS old_date,
+         lag(home_score) OVER w AS old_home, lag(away_score) OVER w AS old_away
+  FROM named
+  WINDOW w AS (PARTITION BY gameId, feed ORDER BY fetched_at, payload_id, status NULLS FIRST, game_date NULLS FIRST,
+               home_score NULLS FIRST, away_score NULLS FIRST)
+)
+SELECT gameId, feed, fetched_at, payload_id,
+       old_status AS before_status, old_date AS before_game_date, old_home AS before_home_score, old_away AS before_away_score,
+       status AS after_status, game_date AS after_game_date, home_score AS after_home_score, away_score AS after_away_score
+FROM steps
+WHERE step = 1 OR (old_status, old_date, old_home, old_away) IS DISTINCT FROM (status, game_date, home_score, away_score)
+"""
+
+
 # DuckDB statement of the current games table, over the landed
 # ``schedule_docs`` table; used to check :func:`schedule_games`.
 NEWEST_SCHEDULE_CTE = """

@@ -21,6 +21,7 @@ ORACLES = {
     "event_game_links": (jobs.event_game_links, boards.EVENT_GAME_LINKS_SQL),
     "wide_lines": (jobs.wide_lines, boards.WIDE_LINES_SQL),
     "game_board": (jobs.game_board, boards.GAME_BOARD_SQL),
+    "game_changes": (jobs.game_changes, schedule.GAME_CHANGES_SQL),
     "scoreboard_teams": (jobs.scoreboard_teams, boards.SCOREBOARD_TEAMS_SQL),
     "league_odds_coverage": (jobs.league_odds_coverage, markets.LEAGUE_ODDS_COVERAGE_SQL),
     "line_movement_by_day": (jobs.line_movement_by_day, markets.LINE_MOVEMENT_BY_DAY_SQL),
@@ -54,7 +55,7 @@ ORACLES = {
     "worst_values": (jobs.worst_values, projections.WORST_VALUES_SQL),
     "team_value_ranks": (jobs.team_value_ranks, projections.TEAM_VALUE_RANKS_SQL),
 }
-TABLES = ["odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs", "depth_pages"]
+TABLES = ["scoreboard_docs", "odds_polls", "schedule_docs", "slate_docs", "team_xref", "projection_docs", "roster_docs", "salary_docs", "depth_pages"]
 
 
 def normal(value):

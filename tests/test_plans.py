@@ -21,7 +21,7 @@ LAZY = [
     "html_tables", "roster_html", "current_rosters", "roster_fetch_failures", "depth_slots", "depth_chart",
     "draft_groups", "main_slate", "draftables", "competitions", "salaries", "latest_salary_snapshot",
     "salary_changes", "player_name_keys", "player_match", "roster_board", "player_projections",
-    "market_margins", "scoreboard_games", "fantasy_points", "value_board", "value_picks", "worst_values", "team_value_ranks", "player_search",
+    "market_margins", "scoreboard_games", "game_changes", "fantasy_points", "value_board", "value_picks", "worst_values", "team_value_ranks", "player_search",
 ]
 HTML_TABLES = ("roster_pages.parquet", "depth_pages.parquet")
 
