@@ -25,6 +25,8 @@ from slateworks.llm.common import stored
 UNKNOWN = "und"
 #: Words counted and letters split at a time, which bounds a task's memory; a longer text is split alone.
 WORDS, LETTERS = 1 << 18, 1 << 22
+#: Parts in which the phrases of a language are ranked before the best of each are ranked together.
+PARTS = 64
 _PIECE_END = "\n"
 _hash = partial(xxhash.xxh64_intdigest, seed=42)
 
@@ -182,7 +184,10 @@ def collocations(
 
     alone = scored.join(longer, (F.col("lang") == F.col("of")) & (F.col("phrase") == F.col("part")), "left")
     alone = alone.where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * F.lit(round(100 * covered)))).select("lang", "phrase", "a", "worst.*")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = alone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each part of a language first, so that no task has to sort all phrases of a large language.
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    best = alone.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in (("lang", "part"), ("lang",)):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
     totals = frequent.where("size = 0").select("lang", F.col("found").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

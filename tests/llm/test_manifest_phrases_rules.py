@@ -119,6 +119,15 @@ def test_large_counts_are_scored_exactly(spark, monkeypatch):
     assert phrases.collocations(counted).first()["score"] == 10**6 * a * a // (left * right)
 
 
+def test_phrases_ranked_in_parts(spark, monkeypatch):
+    # Twelve pairs of words with equal scores and occurrences: ties go by phrase, whichever part ranks it first.
+    frame = docs(spark, *[f"a{i} b{i}." for i in range(12)] * 5)
+    monkeypatch.setattr(phrases, "PARTS", 3)
+    got = phrases.collocations(frame, least=4, top=7).orderBy("rank").collect()
+    assert [row["phrase"] for row in got] == sorted(f"a{i} b{i}" for i in range(12))[:7]
+    assert [row["rank"] for row in got] == list(range(1, 8))
+
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
