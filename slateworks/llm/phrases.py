@@ -9,8 +9,9 @@ documents.  Both passes count inside the tasks before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from slateworks.llm.common import stored
 UNKNOWN = "und"
 #: Words counted and letters split at a time, which bounds a task's memory; a longer text is split alone.
 WORDS, LETTERS = 1 << 18, 1 << 22
+#: Phrase keys summed at a time before they are sent.
+KEYS = 1 << 21
 #: Parts in which the phrases of a language are ranked before the best of each are ranked together.
 PARTS = 64
 _PIECE_END = "\n"
@@ -85,6 +88,35 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]
                     yield lang.as_py(), known, hashes, phrases, counts
 
 
+def _sum_repeats(packed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Different keys and their summed counts, which take the last 24 bits of each number; sorts ``packed``."""
+    packed.sort()
+    shift = np.uint64(24)
+    for part in np.split(packed, np.searchsorted(packed, np.arange(1, 8, dtype=np.uint64) << np.uint64(61))):
+        keys = part >> shift
+        starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        keys, sums = keys[starts], np.add.reduceat(part & np.uint64((1 << 24) - 1), starts)
+        order = np.argsort(sums > 1, kind="stable")
+        yield keys[order], sums[order]
+
+
+def sum_keys(counted: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of 40-bit keys and counts, with repeated keys summed over up to ``KEYS`` pairs at a time.
+
+    They come in eight ranges of keys, each sorted and with keys that occur once
+    first: rows then differ little from the one before and compress well.  A run
+    of words is too short for its counts to need more than 24 bits.
+    """
+    packed, size = np.empty(KEYS, np.uint64), 0
+    for keys, counts in counted:
+        if size + len(keys) > KEYS:
+            yield from _sum_repeats(packed[:size])
+            size = 0
+        packed[size : size + len(keys)] = keys << np.uint64(24) | counts.astype(np.uint64)
+        size += len(keys)
+    yield from _sum_repeats(packed[:size])
+
+
 def _mine(texts: DataFrame, longest: int, least: int, shards: int) -> DataFrame:
     """Keys of the phrases that occur ``least`` / ``shards`` times or more in one of the shards.
 
@@ -93,12 +125,12 @@ def _mine(texts: DataFrame, longest: int, least: int, shards: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, _, hashes, phrases, counts in _counted(batches, longest):
-            keys = phrase_keys(lang, hashes, phrases) & np.uint64((1 << 40) - 1)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["phrase", "found"])
+        keyed = ((phrase_keys(lang, hashes, phrases) & np.uint64((1 << 40) - 1), counts) for lang, _, hashes, phrases, counts in _counted(batches, longest))
+        for keys, sums in sum_keys(keyed):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums.view(np.int64))], ["phrase", "found"])
 
     counted = texts.mapInArrow(count, "phrase long, found long").withColumn("shard", F.spark_partition_id() % shards)
-    # Most phrases occur once in a task, so Spark need not look for repeats before the shuffle too.
+    # Repeats within a task are summed already, so Spark need not look for them before the shuffle too.
     summed = counted.repartition("phrase").groupBy("phrase", "shard").agg(F.sum("found").alias("found"))
     return summed.where(F.col("found") * shards >= least).select("phrase")
 

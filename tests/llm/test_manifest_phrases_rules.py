@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -128,6 +129,20 @@ def test_phrases_ranked_in_parts(spark, monkeypatch):
     assert [row["rank"] for row in got] == list(range(1, 8))
 
 
+def test_key_counts_are_summed(monkeypatch):
+    monkeypatch.setattr(phrases, "KEYS", 500)
+    rng, sent, want = np.random.default_rng(1), Counter(), Counter()
+    runs = [(rng.choice([0, 7, 2**39, 2**40 - 1, *range(2**35, 2**35 + 99)], 90).astype(np.uint64), rng.integers(1, 2**18, 90)) for _ in range(40)]
+    pairs = [(key, count) for found in phrases.sum_keys(runs) for key, count in zip(*(x.tolist() for x in found))]
+    for key, count in pairs:
+        sent[key] += count
+    for keys, counts in runs:
+        for key, count in zip(keys.tolist(), counts.tolist()):
+            want[key] += count
+    assert sent == want and len(pairs) < 40 * 90 / 2
+    assert not any(len(keys) for keys, _ in phrases.sum_keys([]))
+
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
