@@ -25,7 +25,7 @@ from slateworks.llm.common import stored
 #: Language of texts without one.
 UNKNOWN = "und"
 #: Words counted and letters split at a time, which bounds a task's memory; a longer text is split alone.
-WORDS, LETTERS = 1 << 18, 1 << 22
+WORDS, LETTERS = 1 << 17, 1 << 20
 #: Phrase keys summed at a time before they are sent.
 KEYS = 1 << 21
 #: Parts in which the phrases of a language are ranked before the best of each are ranked together.
@@ -86,6 +86,7 @@ def _counted(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]
                     if known is not last:
                         last, hashes = known, np.fromiter(map(_hash, known.to_pylist()), np.uint64, len(known))
                     yield lang.as_py(), known, hashes, phrases, counts
+        pa.default_memory_pool().release_unused()
 
 
 def _sum_repeats(packed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
