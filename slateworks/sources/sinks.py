@@ -66,14 +66,16 @@ def unseen_rows(
     what the batch touches, not the whole table.  The distinct values are a
     small table that adaptive execution broadcasts when it measures it small.
     If the table is split into ``parts`` by that column, only the parts that the
-    batch touches are read; their numbers are all that reaches the driver.
+    batch touches are read; their numbers are all that reaches the driver.  The
+    table may have been written with a multiple of ``parts``.
     """
     if not path_exists(spark, path):
         return batch
     if narrow_by and parts:
         part = key_part(narrow_by, parts)
         touched = [row[0] for row in batch.select(part).distinct().collect()]
-        history = spark.read.schema(batch.select(*keys, part).schema).parquet(path).where(F.col(KEY_PART).isin(touched))
+        stored = spark.read.schema(batch.select(*keys, part).schema).parquet(path)
+        history = stored.where(F.pmod(KEY_PART, F.lit(parts)).isin(touched))
     else:
         history = spark.read.schema(batch.select(*keys).schema).parquet(path)
     history = history.select(*keys)
@@ -96,17 +98,25 @@ def append_new(
 
     Only history's key columns are read (see :func:`unseen_rows` for
     ``narrow_by``).  With ``parts`` the table is also partitioned by a hash of
-    that column, so that later appends read only what they touch.  The new rows are rebalanced by ``partition_by``, so a table
-    partition gets few files, and a hot one is still split over several tasks.
+    that column, so that later appends read only what they touch.  Such a table
+    has many small partitions, and opening their files takes longer than filling
+    them: they are dealt over all shuffle partitions, however few bytes they
+    hold, and each is written whole by one task.  Without ``parts`` the new rows
+    are rebalanced by ``partition_by``, so a table partition gets few files, and
+    a hot one is still split over several tasks.
     Assumes one writer per table.
     """
     delta = unseen_rows(spark, batch, path, keys, narrow_by, parts)
     if narrow_by and parts:
-        delta, partition_by = delta.withColumn(KEY_PART, key_part(narrow_by, parts)), [*partition_by, KEY_PART]
-    if not partition_by:
-        delta.write.mode("append").parquet(path)
-        return
-    delta.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+        partition_by = [*partition_by, KEY_PART]
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        delta = delta.withColumn(KEY_PART, key_part(narrow_by, parts)).repartition(tasks, *partition_by)
+    elif partition_by:
+        delta = delta.hint("rebalance", *partition_by)
+    writer = delta.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def export_report(tables: Mapping[str, DataFrame], root: str, report_id: str) -> str:

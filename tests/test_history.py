@@ -215,3 +215,19 @@ def test_a_small_append_reads_only_the_parts_it_touches(spark, scratch):
         os.path.exists(crc := f"{os.path.dirname(file)}/.{os.path.basename(file)}.crc") and os.remove(crc)
     new = unseen_rows(spark, batch, path, keys, "event_id", 16).collect()
     assert [tuple(row) for row in new] == [("e7", "1.6")]
+
+
+def test_small_parts_are_written_by_many_tasks(spark, scratch):
+    rows = spark.createDataFrame([(f"e{i}", "1.5") for i in range(400)], "event_id string, price string")
+    append_new(spark, rows, f"{scratch}/h", ["event_id", "price"], narrow_by="event_id", parts=64)
+    files = glob.glob(f"{scratch}/h/key_part=*/*.parquet")
+    assert len(files) == len({os.path.dirname(file) for file in files}) > 50  # one file a part
+    assert len({os.path.basename(file).split("-")[1] for file in files}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_append_finds_keys_in_a_table_of_more_parts(spark, scratch):
+    schema, keys = "event_id string, price string", ["event_id", "price"]
+    rows = spark.createDataFrame([(f"e{i}", "1.5") for i in range(100)] + [(None, "1.5")], schema)
+    append_new(spark, rows, f"{scratch}/h", keys, narrow_by="event_id", parts=64)
+    batch = rows.union(spark.createDataFrame([("e7", "1.6")], schema))
+    assert [tuple(row) for row in unseen_rows(spark, batch, f"{scratch}/h", keys, "event_id", 16).collect()] == [("e7", "1.6")]
