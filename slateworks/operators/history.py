Odds history load: pick first-seen outcomes in the tasks that write them

Symptom: odds_history_load shuffled 516 MB for 0.03 GB of polls, nearly all of it outcome rows sent three times.
Evidence: The plan had one shuffle to drop repeats, one to find the first row of each key and one to write by league and part, although rows of a key always share a part.
Fix: New outcomes are dealt by league and part once, and the first rows of each key are picked there; the writer reuses that order instead of sorting again.
Effect: at 1 GB of input CPU 1730 -> 1333 s, shuffle 4.51 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.79 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6493 -> 6248 s, shuffle 26.05 -> 17.77 GB, spill 2.66 -> 2.66 GB, read 5.11 -> 4.85 GB, longest task 73 -> 92 s, peak JVM execution memory of a task 2617 -> 2617 MB; with hot keys, at 1 GB of input CPU 1505 -> 1420 s, shuffle 4.51 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.79 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -30,6 +30,12 @@ def first_seen(rows: DataFrame, keys: Sequence[str], ts: str = "fetched_at", out
     return versions.withColumn("_key_first", first).where(F.col(out) == F.col("_key_first")).drop("_key_first")
 
 
+def at_first_time(versions: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """The rows of ``versions`` at the earliest ``ts`` of their key; a key without any time has none."""
+    first = F.min(ts).over(Window.partitionBy(*keys))
+    return versions.withColumn("_key_first", first).where(F.col(ts) == F.col("_key_first")).drop("_key_first")
+
+
 def first_landed(
     rows: DataFrame,
     keys: Sequence[str],

@@ -420,6 +420,11 @@ def history_of(events: DataFrame, name: str, landed_order: bool = False, with_le
     return table.select(*OUTCOME_COLUMNS, "timestamp") if name == "outcomes" else table
 
 
+def outcome_versions(events: DataFrame) -> DataFrame:
+    """The distinct priced outcomes of nested pre-game events, each with the time of the first poll that showed it."""
+    return outcomes_of(events).groupBy(*OUTCOME_COLUMNS).agg(F.min("fetched_at").alias("timestamp"))
+
+
 def history_table(
     polls: DataFrame, name: str, league: str | None = LEAGUE, landed_order: bool = False
 ) -> DataFrame:
@@ -606,14 +611,19 @@ def load_odds_history(
     append_new(spark, rejected.dropDuplicates(["payload_id"]), paths["rejected_payloads"], ["payload_id"])
     events = parsed.where(F.col("reason").isNull()).drop("unit", "reason")
     for name in HISTORY_TABLES:
+        # Outcomes are by far the most rows: the first of each key are picked in the tasks that write them.
+        first_by = "timestamp" if name == "outcomes" and not landed_order else None
+        rows = outcome_versions(events) if first_by else history_of(events, name, landed_order, with_league=True)
         append_new(
             spark,
-            history_of(events, name, landed_order, with_league=True).withColumn("league", F.col("path_link")),
+            # NULL and "" share a folder; without NULLs, the writer can use the order that the rows have.
+            rows.withColumn("league", F.coalesce("path_link", F.lit(""))),
             paths[name],
             HISTORY_KEYS[name],
             partition_by=["league"],
             narrow_by=HISTORY_NARROW_KEYS[name],
             parts=HISTORY_PARTS,
+            first_by=first_by,
         )
     return paths
 

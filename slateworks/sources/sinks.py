@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slateworks.operators.history import at_first_time
 from slateworks.sources.catalog import path_exists
 
 
@@ -85,6 +86,27 @@ def unseen_rows(
     return null_safe_anti_join(batch, history, keys)
 
 
+def laid_out(
+    rows: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    narrow_by: str | None = None,
+    parts: int = 0,
+    first_by: str | None = None,
+) -> tuple[DataFrame, list[str]]:
+    """``rows`` dealt over tasks as :func:`append_new` writes them, and the partition columns of the table."""
+    partition_by = list(partition_by)
+    if narrow_by and parts:
+        partition_by.append(KEY_PART)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.withColumn(KEY_PART, key_part(narrow_by, parts)).repartition(tasks, *partition_by)
+    if first_by:
+        rows = at_first_time(rows, [*partition_by, *keys], first_by)
+    if partition_by and not (narrow_by and parts):
+        rows = rows.hint("rebalance", *partition_by)
+    return rows, partition_by
+
+
 def append_new(
     spark: SparkSession,
     batch: DataFrame,
@@ -93,6 +115,7 @@ def append_new(
     partition_by: Sequence[str] = (),
     narrow_by: str | None = None,
     parts: int = 0,
+    first_by: str | None = None,
 ) -> None:
     """Append the rows of ``batch`` whose key is not in the history at ``path``.
 
@@ -104,15 +127,14 @@ def append_new(
     hold, and each is written whole by one task.  Without ``parts`` the new rows
     are rebalanced by ``partition_by``, so a table partition gets few files, and
     a hot one is still split over several tasks.
+
+    With ``first_by`` only the rows with the earliest value of that column are
+    stored for a key.  Rows of a key must then agree in ``partition_by``: they
+    meet in the task that writes their partition, without a shuffle of their own.
     Assumes one writer per table.
     """
     delta = unseen_rows(spark, batch, path, keys, narrow_by, parts)
-    if narrow_by and parts:
-        partition_by = [*partition_by, KEY_PART]
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        delta = delta.withColumn(KEY_PART, key_part(narrow_by, parts)).repartition(tasks, *partition_by)
-    elif partition_by:
-        delta = delta.hint("rebalance", *partition_by)
+    delta, partition_by = laid_out(delta, keys, partition_by, narrow_by, parts, first_by)
     writer = delta.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coupons import POLL_SCHEMA, poll, price_coupon, worked_coupon
 from slateworks.operators.history import changes_between_polls
 from slateworks.plans import odds
-from slateworks.sources.sinks import append_new, key_part, unseen_rows
+from slateworks.sources.sinks import append_new, key_part, laid_out, unseen_rows
 
 # One outcome polled five times with the same price id (prices made up).
 MOVES = [("1.90", "-4.5"), ("1.90", "-4.5"), ("1.90", "-5.5"), ("1.80", "-5.5"), ("1.90", "-5.5")]
@@ -231,3 +231,26 @@ def test_append_finds_keys_in_a_table_of_more_parts(spark, scratch):
     append_new(spark, rows, f"{scratch}/h", keys, narrow_by="event_id", parts=64)
     batch = rows.union(spark.createDataFrame([("e7", "1.6")], schema))
     assert [tuple(row) for row in unseen_rows(spark, batch, f"{scratch}/h", keys, "event_id", 16).collect()] == [("e7", "1.6")]
+
+
+def test_first_rows_are_picked_where_they_are_written(spark, scratch):
+    schema = "league string, event_id string, price string, seen int"
+    rows = [("a", "e1", "1.5", 2), ("a", "e1", "1.6", 1), ("a", "e1", "1.7", 1), ("c", None, "1.5", 3), ("c", None, "1.6", 4), ("b", "e1", "1.5", None)]
+    batch, keys = spark.createDataFrame(rows, schema), ["league", "event_id"]
+    ready, partition_by = laid_out(batch, keys, ["league"], "event_id", 16, first_by="seen")
+    assert partition_by == ["league", "key_part"]
+    assert ready._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    for _ in range(2):  # a rerun adds nothing
+        append_new(spark, batch, f"{scratch}/h", keys, ["league"], "event_id", 16, first_by="seen")
+    stored = spark.read.parquet(f"{scratch}/h").select("event_id", "price", "seen").collect()
+    assert sorted(map(tuple, stored), key=str) == [("e1", "1.6", 1), ("e1", "1.7", 1), (None, "1.5", 3)]
+
+
+def test_stored_outcomes_keep_all_rows_of_the_first_poll(spark, scratch):
+    # Made-up prices: one key with two handicaps in its first poll, and another handicap and a repeat later.
+    rows = [poll(2, price_coupon("1.90", "-5.5", None)), poll(1, price_coupon("1.90", "-4.5", None)), poll(1, price_coupon("1.90", None, None))]
+    polls = spark.createDataFrame(rows + rows[:2], POLL_SCHEMA)
+    odds.load_odds_history(spark, polls, scratch)
+    columns = [*odds.OUTCOME_COLUMNS, "timestamp"]
+    stored, expected = (sorted(map(tuple, df.select(columns).collect()), key=str) for df in (odds.read_history(spark, scratch, "outcomes"), odds.odds_outcomes(polls)))
+    assert stored == expected and len(stored) == 2
